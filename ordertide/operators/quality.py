@@ -32,6 +32,15 @@ def unknown_field_census(records: DataFrame, declared=tuple(ORDER_FIELDS)) -> Da
     )
 
 
+def _element_mismatch(key: str):
+    # Sent element has the key with a value; the typed element at the same
+    # position lacks it.
+    def mismatch(sent, typed):
+        return _json_present(F.try_variant_get(sent, f"$.{key}", "variant")) & typed[key].isNull()
+
+    return mismatch
+
+
 def type_mismatch_report(records: DataFrame) -> DataFrame:
     """Per declared field: order messages whose sent value the typed parse nulled.
 
@@ -46,15 +55,9 @@ def type_mismatch_report(records: DataFrame) -> DataFrame:
     sent_items = F.try_variant_get("doc", "$.items", "array<variant>")
     typed_items = F.coalesce(F.col("_typed.items"), F.array())
     for item in ITEM_SCHEMA.fields:
-        key = item.name
-        flags[f"items.{key}"] = F.coalesce(
+        flags[f"items.{item.name}"] = F.coalesce(
             F.exists(
-                F.zip_with(
-                    sent_items,
-                    typed_items,
-                    lambda s, t, k=key: _json_present(F.try_variant_get(s, f"$.{k}", "variant"))
-                    & t[k].isNull(),
-                ),
+                F.zip_with(sent_items, typed_items, _element_mismatch(item.name)),
                 lambda m: F.coalesce(m, F.lit(False)),
             ),
             F.lit(False),

@@ -70,6 +70,31 @@ def table_exists_at(spark: SparkSession, path: str, *, fmt: str = "parquet") ->
         raise
 
 
+def _normal_path(p: str) -> str:
+    for prefix in ("file://", "file:"):
+        if p.startswith(prefix):
+            p = p[len(prefix):]
+            break
+    return p.rstrip("/")
+
+
+def registered_location(spark: SparkSession, name: str) -> str | None:
+    """Where catalog table ``name`` keeps its data, or None when it is not registered."""
+    ident = quote_identifier(name)
+    if not spark.catalog.tableExists(ident):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def registered_over(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether ``name`` is registered as a table over ``path``."""
+    loc = registered_location(spark, name)
+    return loc is not None and _normal_path(loc) == _normal_path(path)
+
+
 def resolve_order_table(
     spark: SparkSession,
     name: str,
@@ -78,9 +103,13 @@ def resolve_order_table(
     fmt: str = "parquet",
     missing_ok: bool = False,
 ) -> DataFrame:
-    """The order table through catalog name ``name`` if registered, else at ``path``."""
+    """The order table through catalog name ``name`` if registered over ``path``, else by path.
+
+    A name registered over another location names a different table, so
+    the path is read instead.
+    """
     ident = quote_identifier(name)
-    if spark.catalog.tableExists(ident):
+    if registered_over(spark, name, path):
         # Files appended since registration become visible after a refresh.
         spark.catalog.refreshTable(ident)
         return _conform(spark.table(ident), ORDER_TABLE_SCHEMA)
