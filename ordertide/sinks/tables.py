@@ -13,13 +13,17 @@ def register_external_table(
 ) -> str:
     """Register ``name`` as an external table over ``path`` unless it exists.
 
-    The name is quoted as one identifier and the path is passed as a value,
-    never spliced into SQL text, so quotes and spaces in either are safe.
-    Returns the quoted identifier.
+    The name and the path are bound as SQL parameters, never spliced into
+    the statement, so quotes and spaces in either are safe.  ``fmt`` must be
+    a plain data source name.  Returns the quoted identifier.
     """
+    if not fmt.replace("_", "").isalnum():
+        raise ValueError(f"not a data source name: {fmt!r}")
     ident = quote_identifier(name)
-    if not spark.catalog.tableExists(ident):
-        spark.catalog.createTable(ident, path=path, source=fmt)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING {fmt} LOCATION :path",
+        args={"name": ident, "path": path},
+    )
     return ident
 
 

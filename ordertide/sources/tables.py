@@ -11,8 +11,14 @@ from ordertide.schemas import ORDER_TABLE_SCHEMA
 
 
 def quote_identifier(name: str) -> str:
-    """A table name as one backquoted SQL identifier, whatever it contains."""
-    return "`" + name.replace("`", "``") + "`"
+    """A table name as a quoted SQL identifier.
+
+    Each dot-separated part (``db.table``) is backquoted, with backquotes
+    inside doubled; a name that already holds backquotes is taken as quoted.
+    """
+    if "`" in name:
+        return name
+    return ".".join("`" + part + "`" for part in name.split("."))
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -83,7 +89,7 @@ def registered_location(spark: SparkSession, name: str) -> str | None:
     ident = quote_identifier(name)
     if not spark.catalog.tableExists(ident):
         return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect():
+    for row in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": ident}).collect():
         if row["col_name"] == "Location":
             return row["data_type"]
     return None

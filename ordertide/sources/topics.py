@@ -81,11 +81,19 @@ class TopicLog:
         return self.kafka is not None
 
     # -- bounded reads -------------------------------------------------
-    def read(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        topics: Sequence[str] | None = None,
+        *,
+        tolerate_missing: bool = False,
+    ) -> DataFrame:
         """Every retained record of ``topics`` (all topics when None), as a batch.
 
         The read is bounded by the offsets present when it starts and
         stores no consumer position, so it can be repeated.
+        ``tolerate_missing`` skips records that expire (Kafka) or files that
+        are removed between planning and reading.
         """
         if self.is_kafka:
             if not topics:
@@ -96,10 +104,15 @@ class TopicLog:
                 .option("subscribe", ",".join(topics))
                 .option("startingOffsets", "earliest")
                 .option("endingOffsets", "latest")
+                .option("failOnDataLoss", "false" if tolerate_missing else "true")
                 .load()
             )
             return df.select(*ENVELOPE_COLUMNS)
-        df = spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path)
+        df = (
+            spark.read.schema(ENVELOPE_SCHEMA)
+            .option("ignoreMissingFiles", "true" if tolerate_missing else "false")
+            .parquet(self.path)
+        )
         if topics:
             df = df.where(F.col("topic").isin(list(topics)))
         return df.select(*ENVELOPE_COLUMNS)
