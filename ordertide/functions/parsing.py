@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from ordertide.schemas import ORDER_SCHEMA
 
-# Spark's permissive JSON reader: single quotes and bare NaN/Infinity are
-# accepted, text after the first value is ignored, unknown fields are
-# dropped, and a field that does not fit its type becomes null while the
-# other fields are kept.
-LENIENT_JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
+# Spark's permissive JSON reading.  Naming the (default) mode also keeps
+# Spark from narrowing a parse to the fields one query reads: on cut-off
+# text a narrowed parse can disagree with the whole-record parse that the
+# order table stores, so every reader sees the same typed values.
+LENIENT_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,9 +25,13 @@ def _col(c: Column | str) -> Column:
 def parse_order_json(text: Column | str) -> Column:
     """Parse JSON text leniently into the fixed order record.
 
-    Null, empty, blank, unreadable or non-object text gives a null record
-    or a record of nulls.  Names are case-sensitive and a repeated name
-    keeps its last value.
+    This is Spark's permissive JSON reading with its default options:
+    single quotes and bare NaN/Infinity are accepted, text after the first
+    value is ignored, unknown fields are dropped, and a field that does not
+    fit its type becomes null while the other fields are kept.  Null,
+    empty, blank, unreadable or non-object text gives a null record or a
+    record of nulls.  Names are case-sensitive and a repeated name keeps its
+    last value.
     """
     return F.from_json(_col(text), ORDER_SCHEMA, LENIENT_JSON_OPTIONS)
 

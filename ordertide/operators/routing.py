@@ -27,13 +27,25 @@ from ordertide.functions.text import decode_utf8, is_valid_utf8, payload_preview
 ROUTES = ("tombstone", "invalid_utf8", "invalid_json", "non_object", "not_order", "order")
 
 
+def computed_once(df: DataFrame, **columns: F.Column) -> DataFrame:
+    """Add costly columns, each computed once per row.
+
+    Spark would otherwise copy a column's expression into every filter and
+    projection that uses it (and push such filters below a repartition).
+    A one-element ``inline`` is a generator, which filters above it cannot
+    pass, so each parse runs once, where it is written.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def classify_messages(records: DataFrame) -> DataFrame:
     """Add ``text`` (decoded value), ``doc`` (strict VARIANT parse) and ``route``.
 
     ``doc`` is null unless the text is exactly one strict JSON value.
     """
-    with_text = records.withColumn("text", decode_utf8("value"))
-    with_doc = with_text.withColumn("doc", parse_document_json("text"))
+    with_text = computed_once(records, text=decode_utf8("value"))
+    with_doc = computed_once(with_text, doc=parse_document_json("text"))
     order_id = json_field("doc", "order_id")
     healthcheck = json_field("doc", "healthcheck")
     route = (
@@ -44,7 +56,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
         .when(~truthy(order_id) | truthy(healthcheck), F.lit("not_order"))
         .otherwise(F.lit("order"))
     )
-    return with_doc.withColumn("route", route)
+    return computed_once(with_doc, route=route)
 
 
 def route_messages(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ordertide.config import prepare_session
 from ordertide.sources.commits import read_commits
 from ordertide.sources.documents import read_documents
 from ordertide.sources.tables import read_order_table
-from ordertide.sources.topics import TopicLog
+from ordertide.sources.topics import TopicLog, spread_for_parsing
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,9 +19,13 @@ def topic_log(data_dir: str) -> TopicLog:
     return TopicLog(path=table_path(data_dir, "topic_messages"))
 
 
-def topic_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def topic_records(
+    spark: SparkSession, data_dir: str, topic: str | None = None, *, parse: bool = False
+) -> DataFrame:
+    """The log's records (of one topic if given); ``parse`` when the job parses payloads."""
     prepare_session(spark)
-    return topic_log(data_dir).read(spark, [topic] if topic else None)
+    records = topic_log(data_dir).read(spark, [topic] if topic else None)
+    return spread_for_parsing(records) if parse else records
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

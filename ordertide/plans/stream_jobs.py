@@ -29,6 +29,10 @@ from ordertide.streaming import ingest, live, resume
 from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _folders(spark: SparkSession, label: str, *names: str) -> list[str]:
     root = work_dir(spark, label)
     return [f"{root}/{n}" for n in names]
@@ -60,7 +64,9 @@ def ingest_to_documents(spark: SparkSession, data_dir: str, topic: str = DEFAULT
     """Stream the topic into a new document collection (orders only) and quarantine."""
     docs, quarantine, checkpoint = _folders(spark, "ingest-docs", "documents", "quarantine", "checkpoint")
     await_query(
-        ingest.start_document_ingest(spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True)
+        ingest.start_document_ingest(
+            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+        )
     )
     return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")
 
@@ -72,7 +78,8 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
     )
     await_query(
         ingest.start_both_paths(
-            spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True
+            spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
+            parallelism=_cores(spark),
         )
     )
     return spark.read.parquet(ledger).select(
@@ -86,7 +93,8 @@ def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
         spark, "progress", "table", "documents", "quarantine", "ledger", "checkpoint"
     )
     q = ingest.start_both_paths(
-        spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True
+        spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
+        parallelism=_cores(spark),
     )
     await_query(q)
     rows = []

@@ -80,14 +80,14 @@ def decode_value(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 
 def parse_order_json(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record's value parsed leniently into the fixed order record."""
-    return topic_records(spark, data_dir, topic).select(
+    return topic_records(spark, data_dir, topic, parse=True).select(
         *_ID, _parse_order(decode_utf8("value")).alias("order")
     )
 
 
 def flatten_order(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The parsed order record lifted to eight columns plus the record timestamp."""
-    parsed = topic_records(spark, data_dir, topic).select(
+    parsed = topic_records(spark, data_dir, topic, parse=True).select(
         *_ID, _parse_order(decode_utf8("value")).alias("o"), "timestamp"
     )
     return parsed.select(*_ID, *[F.col(f"o.{f}").alias(f) for f in ORDER_FIELDS], "timestamp")
@@ -95,9 +95,8 @@ def flatten_order(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
 
 def parse_document_json(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records whose text is exactly one strict JSON value, as that value's JSON text."""
-    with_doc = topic_records(spark, data_dir, topic).select(
-        *_ID, _parse_document(decode_utf8("value")).alias("doc"), "value"
-    )
+    records = topic_records(spark, data_dir, topic, parse=True)
+    with_doc = routing.computed_once(records, doc=_parse_document(decode_utf8("value")))
     # Text with invalid UTF-8 is not JSON, even where the repaired text would parse.
     valid = with_doc.where(F.col("doc").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))
     return valid.select(*_ID, F.to_json("doc").alias("doc"))
@@ -105,27 +104,27 @@ def parse_document_json(spark: SparkSession, data_dir: str, topic: str = DEFAULT
 
 def filter_order_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records the document path keeps as orders."""
-    return routing.filter_order_events(topic_records(spark, data_dir, topic)).select(*_ID)
+    return routing.filter_order_events(topic_records(spark, data_dir, topic, parse=True)).select(*_ID)
 
 
 def route_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every record with its single route."""
-    return routing.route_messages(topic_records(spark, data_dir, topic))
+    return routing.route_messages(topic_records(spark, data_dir, topic, parse=True))
 
 
 def route_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages per route."""
-    return routing.route_counts(topic_records(spark, data_dir, topic))
+    return routing.route_counts(topic_records(spark, data_dir, topic, parse=True))
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every record the document path rejects, with its reason and a preview."""
-    return routing.rejected_messages(topic_records(spark, data_dir, topic))
+    return routing.rejected_messages(topic_records(spark, data_dir, topic, parse=True))
 
 
 def path_reconciliation(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per route: messages, what the table path keeps and what the document path keeps."""
-    c = routing.classify_messages(topic_records(spark, data_dir, topic))
+    c = routing.classify_messages(topic_records(spark, data_dir, topic, parse=True))
     typed = c.withColumn("_oid", _parse_order("text")["order_id"])
     return typed.groupBy("route").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -179,12 +178,12 @@ FROM totals t LEFT JOIN ranked r ON t.topic = r.topic AND t."partition" = r."par
 
 def unknown_field_census(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Undeclared top-level fields in order messages and how often they carry a value."""
-    return quality.unknown_field_census(topic_records(spark, data_dir, topic))
+    return quality.unknown_field_census(topic_records(spark, data_dir, topic, parse=True))
 
 
 def type_mismatch_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per declared field: order messages whose value the typed table stores as null."""
-    return quality.type_mismatch_report(topic_records(spark, data_dir, topic))
+    return quality.type_mismatch_report(topic_records(spark, data_dir, topic, parse=True))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -203,12 +202,12 @@ GROUP BY value HAVING count(*) >= 2
 
 def late_messages(spark: SparkSession, data_dir: str, threshold_seconds: float = 300.0) -> DataFrame:
     """Order messages on any topic whose record time lags event time by more than the threshold."""
-    return quality.late_messages(topic_records(spark, data_dir), threshold_seconds)
+    return quality.late_messages(topic_records(spark, data_dir, parse=True), threshold_seconds)
 
 
 def last_heartbeat(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Heartbeats per partition and when the last one arrived."""
-    return quality.last_heartbeat(topic_records(spark, data_dir, topic))
+    return quality.last_heartbeat(topic_records(spark, data_dir, topic, parse=True))
 
 
 def topic_replay(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -126,6 +126,7 @@ class TopicLog:
         starting_offsets: str = "earliest",
         max_per_trigger: int | None = None,
         tolerate_missing: bool = True,
+        parallelism: int | None = None,
     ) -> DataFrame:
         """The topics as an unbounded stream of records, oldest first.
 
@@ -134,6 +135,9 @@ class TopicLog:
         With files, new files in the folder are new records, and
         ``max_per_trigger`` caps files per batch.  ``tolerate_missing``
         skips data that expired (Kafka) or files removed after listing.
+        ``parallelism`` asks for at least that many tasks per micro-batch:
+        Kafka splits partitions by offset range (``minPartitions``); a file
+        log with fewer files than that spreads each batch round-robin.
         """
         if self.is_kafka:
             if not topics:
@@ -147,6 +151,8 @@ class TopicLog:
             )
             if max_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+            if parallelism:
+                reader = reader.option("minPartitions", str(parallelism))
             return reader.load().select(*ENVELOPE_COLUMNS)
         folder, pattern = _folder_and_filter(self.path)
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
@@ -158,6 +164,8 @@ class TopicLog:
         df = reader.load(folder)
         if topics:
             df = df.where(F.col("topic").isin(list(topics)))
+        if parallelism:
+            df = df.repartition(parallelism)
         return df.select(*ENVELOPE_COLUMNS)
 
 
@@ -174,6 +182,19 @@ def _folder_and_filter(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy parsing, if the scan is coarser.
+
+    A large log already scans as far more splits than cores, so this only
+    adds a (round-robin) shuffle for small inputs such as a single-row-group
+    file, where it keeps the parse from running in one or two tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def require_records(df: DataFrame, topic: str) -> DataFrame:
     """Fail when ``df`` holds no record: the topic or its partitions are missing."""
     if not df.select("partition").limit(1).collect():

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordertide.config import prepare_session
-from ordertide.functions.parsing import parse_order_json
+from ordertide.functions.parsing import LENIENT_JSON_OPTIONS, parse_order_json
 from ordertide.functions.text import decode_utf8, payload_preview
 from ordertide.operators.routing import ROUTES, classify_messages, document_id
 from ordertide.schemas import DEFAULT_TOPIC, ORDER_SCHEMA
@@ -39,7 +39,7 @@ def table_rows(records: DataFrame, declared: StructType = ORDER_SCHEMA) -> DataF
     parsed = records.select(
         parse_order_json(decode_utf8("value")).alias("_o")
         if declared is ORDER_SCHEMA
-        else F.from_json(decode_utf8("value"), declared, {"mode": "PERMISSIVE"}).alias("_o"),
+        else F.from_json(decode_utf8("value"), declared, LENIENT_JSON_OPTIONS).alias("_o"),
         "timestamp",
     )
     return parsed.select(*[F.col(f"_o.{f.name}").alias(f.name) for f in declared.fields], "timestamp")
@@ -56,9 +56,10 @@ def start_table_ingest(
     once: bool = False,
     declared: StructType = ORDER_SCHEMA,
     max_per_trigger: int | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Start streaming ``topic`` from its earliest offsets into the order table."""
-    stream = log.stream(spark, [topic], max_per_trigger=max_per_trigger)
+    stream = log.stream(spark, [topic], max_per_trigger=max_per_trigger, parallelism=parallelism)
     counted = stream.observe(INGEST_METRIC, F.count(F.lit(1)).alias("records"))
     return start_stream_append(
         table_rows(counted, declared), table_path, checkpoint, fmt=fmt, trigger=trigger_for(once)
@@ -179,6 +180,7 @@ def start_document_ingest(
     mongo: dict[str, str] | None = None,
     observe: bool = False,
     starts: DataFrame | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Start streaming ``topic`` into the document collection and quarantine.
 
@@ -188,7 +190,7 @@ def start_document_ingest(
     prepare_session(spark)
     if mongo is not None and not mongo:
         raise ValueError("MongoDB settings are empty")
-    stream = log.stream(spark, [topic])
+    stream = log.stream(spark, [topic], parallelism=parallelism)
     if starts is not None:
         stream = _from_starts(stream, starts)
     classified = classify_stream(stream)
@@ -215,13 +217,14 @@ def start_both_paths(
     topic: str = DEFAULT_TOPIC,
     once: bool = False,
     observe: bool = True,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """One read of ``topic`` feeding the order table, documents, quarantine and a route ledger.
 
     Each micro-batch is parsed once and cached while the sinks are written.
     """
     prepare_session(spark)
-    stream = log.stream(spark, [topic])
+    stream = log.stream(spark, [topic], parallelism=parallelism)
     classified = classify_stream(stream, with_typed=True)
     if observe:
         classified = route_observer(classified)
