@@ -223,3 +223,23 @@ def tail_records(records: DataFrame, instant) -> DataFrame:
         .where(F.col("offset") >= F.col("start_offset"))
         .drop("start_offset")
     )
+
+
+def commit_rewinds(commits: DataFrame) -> DataFrame:
+    """Commits that moved a group's position backwards on a partition.
+
+    Commits are ordered by time (ties: smaller offset first) within each
+    (group, topic, partition); a commit below the one before it is a
+    rewind, as after a consumer reset.  The window groups one partition's
+    commit history for one group, which is small next to the log.
+    """
+    key = ["group_id", "topic", "partition"]
+    w = Window.partitionBy(*key).orderBy("commit_time", "committed_offset")
+    with_prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    return with_prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
+        *key,
+        "commit_time",
+        "committed_offset",
+        "previous_offset",
+        (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_by"),
+    )

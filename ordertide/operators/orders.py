@@ -139,3 +139,17 @@ def event_time_instants(rows: DataFrame) -> DataFrame:
     return rows.select(
         "order_id", "timestamp", "event_time", event_time_instant("event_time").alias("event_instant")
     )
+
+
+def sku_sales(rows: DataFrame) -> DataFrame:
+    """Lines, units and revenue per SKU over stored orders (non-null order_id).
+
+    Revenue sums each line's rounded amount; lines missing a price or a
+    quantity count as lines but add no units or revenue where unknown.
+    """
+    lines = order_lines(_stored_orders(rows))
+    return lines.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty").alias("units"),
+        F.sum("line_amount").alias("revenue"),
+    )

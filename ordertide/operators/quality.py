@@ -152,6 +152,47 @@ def late_messages(records: DataFrame, threshold_seconds: float = 300.0) -> DataF
     )
 
 
+_HOUR_MICROS = 3_600_000_000
+
+
+def partition_throughput(records: DataFrame) -> DataFrame:
+    """Records and payload bytes per partition and UTC hour of record time."""
+    micros = F.unix_micros("timestamp")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MICROS)))
+    return records.groupBy("topic", "partition", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
+    )
+
+
+def json_type(v: F.Column) -> F.Column:
+    """The JSON type of a VARIANT value: null, boolean, string, number, array or object."""
+    kind = F.schema_of_variant(v)
+    return (
+        F.when(kind == "VOID", F.lit("null"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def document_field_types(docs: DataFrame) -> DataFrame:
+    """Stored documents per top-level field and JSON type of its value.
+
+    A field held with more than one type (an amount stored as text, a
+    numeric order_id) shows up as several rows.
+    """
+    from ordertide.operators.routing import computed_once
+
+    parsed = computed_once(docs, _v=F.try_parse_json("doc"))
+    fields = parsed.select(F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "value"))
+    return fields.groupBy("field", json_type(F.col("value")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("documents")
+    )
+
+
 def last_heartbeat(records: DataFrame) -> DataFrame:
     """Heartbeats per partition and the record time of the last one."""
     c = classify_messages(records).where(F.col("route").isin("not_order", "order"))

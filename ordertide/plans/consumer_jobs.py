@@ -105,3 +105,18 @@ SELECT plan.*, (SELECT count(*) FROM topic_messages m WHERE m.topic = 'orders.ev
                 AND m."partition" = plan."partition" AND m."offset" >= plan.start_offset) AS rows_read
 FROM plan
 """
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that moved a consumer group backwards, with how far."""
+    return offsets.commit_rewinds(commits(spark, data_dir))
+
+
+COMMIT_REWINDS_SQL = """
+SELECT group_id, topic, "partition", commit_time, committed_offset, previous_offset,
+       previous_offset - committed_offset AS rewound_by
+FROM (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                            ORDER BY commit_time, committed_offset) AS previous_offset
+      FROM group_offsets)
+WHERE committed_offset < previous_offset
+"""

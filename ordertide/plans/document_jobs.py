@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.config import work_dir
+from ordertide.config import prepare_session, work_dir
 from ordertide.operators import quality
 from ordertide.plans.layout import order_docs
 from ordertide.sinks.documents import insert_probe_document
@@ -53,3 +53,9 @@ def document_probe(spark: SparkSession, data_dir: str, **probe) -> DataFrame:
 
 
 DOCUMENT_PROBE_SQL = "SELECT count(*) + 1 AS documents FROM order_docs"
+
+
+def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents per top-level field and JSON type of its value."""
+    prepare_session(spark)
+    return quality.document_field_types(order_docs(spark, data_dir))

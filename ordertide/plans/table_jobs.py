@@ -193,3 +193,16 @@ def inspect_order_table(
     if table_exists_at(spark, path):
         register_external_table(spark, name, path)
     return latest
+
+
+def sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, units and revenue per SKU."""
+    return ops.sku_sales(order_rows(spark, data_dir))
+
+
+SKU_SALES_SQL = """
+SELECT item.sku AS sku, count(*) AS lines, sum(item.qty) AS units,
+       sum(round(item.unit_price * item.qty, 2)) AS revenue
+FROM (SELECT unnest(items) AS item FROM order_rows WHERE order_id IS NOT NULL)
+GROUP BY item.sku
+"""

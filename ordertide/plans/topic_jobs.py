@@ -262,3 +262,15 @@ def tail_message_count(
     """Messages that arrived after subscribing (zero is a valid answer)."""
     tail = offsets.tail_records(topic_records(spark, data_dir, topic), F.lit(subscribed_at))
     return tail.agg(F.count(F.lit(1)).alias("messages"))
+
+
+def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and payload bytes per topic partition and hour: the producers' pace."""
+    return quality.partition_throughput(topic_records(spark, data_dir))
+
+
+PARTITION_THROUGHPUT_SQL = """
+SELECT topic, "partition", time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start,
+       count(*) AS records, coalesce(sum(octet_length(value)), 0) AS payload_bytes
+FROM topic_messages GROUP BY ALL
+"""

@@ -40,6 +40,9 @@ CHECKED = [
     (stream_jobs.stream_trigger, stream_jobs.STREAM_TRIGGER_SQL),
     (stream_jobs.topic_stream_read, stream_jobs.TOPIC_STREAM_READ_SQL),
     (stream_jobs.table_stream_append, table_jobs.ORDER_TABLE_SQL),
+    (consumer_jobs.commit_rewinds, consumer_jobs.COMMIT_REWINDS_SQL),
+    (table_jobs.sku_sales, table_jobs.SKU_SALES_SQL),
+    (topic_jobs.partition_throughput, topic_jobs.PARTITION_THROUGHPUT_SQL),
 ]
 
 TABLES = ["topic_messages", "order_rows", "order_docs", "group_offsets"]
