@@ -31,6 +31,17 @@ def latest_orders_by_instant(spark: SparkSession, data_dir: str, k: int = 20) ->
     return ops.latest_orders_by_instant(order_rows(spark, data_dir), k)
 
 
+LATEST_ORDERS_BY_INSTANT_SQL = """
+SELECT * EXCLUDE (event_instant) FROM (
+  SELECT *, CASE WHEN regexp_full_match(event_time,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+            THEN try_cast(event_time AS TIMESTAMPTZ) END AS event_instant
+  FROM order_rows)
+ORDER BY event_instant DESC NULLS LAST, order_id DESC NULLS LAST, "timestamp" DESC NULLS LAST
+LIMIT 20
+"""
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A handful of order-table rows, in no set order."""
     return ops.preview_rows(order_rows(spark, data_dir), n)
@@ -70,6 +81,17 @@ def build_order_event(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BUILD_ORDER_EVENT_SQL = """
+SELECT "timestamp",
+       struct_pack(order_id := order_id, customer_id := customer_id,
+                   amount := round(items[1].unit_price * items[1].qty, 2), currency := 'BRL',
+                   status := status, source := source, event_time := event_time,
+                   items := [struct_pack(sku := items[1].sku, qty := items[1].qty,
+                                         unit_price := items[1].unit_price)]) AS "order"
+FROM order_rows WHERE order_id IS NOT NULL AND len(items) = 1
+"""
+
+
 def encode_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row encoded as UTF-8 JSON message bytes."""
     rows = order_rows(spark, data_dir)

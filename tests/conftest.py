@@ -33,12 +33,3 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_tiny(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def data_dirs():
-    root = os.environ["TEST_DATA_DIR"]
-    dirs = [os.path.join(root, "sf0.01")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs

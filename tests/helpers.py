@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
 from datetime import datetime, timezone
 
@@ -94,3 +95,13 @@ def utc(ts: datetime | None) -> datetime | None:
     if ts.tzinfo is None:
         return ts.replace(tzinfo=timezone.utc)
     return ts.astimezone(timezone.utc)
+
+
+def data_dirs() -> list[str]:
+    """The scales the brute-force tests run on: sf0.01, and the odd copy when present."""
+    root = os.environ["TEST_DATA_DIR"]
+    dirs = [os.path.join(root, "sf0.01")]
+    odd = os.path.join(root, "odd")
+    if os.path.isdir(odd):
+        dirs.append(odd)
+    return dirs

@@ -1,8 +1,7 @@
 """The two readings of a message: typed (table path) and routed (document path)."""
 
 import pytest
-from conftest import data_dirs
-from helpers import load_rows, route, same_json, strict_json
+from helpers import data_dirs, load_rows, route, same_json, strict_json
 import json
 
 from pyspark.sql import functions as F

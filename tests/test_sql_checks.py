@@ -5,8 +5,8 @@ import decimal
 import math
 
 import duckdb
+from helpers import data_dirs
 import pytest
-from conftest import data_dirs
 
 from ordertide.plans import consumer_jobs, document_jobs, stream_jobs, table_jobs, topic_jobs
 
@@ -40,6 +40,8 @@ CHECKED = [
     (stream_jobs.stream_trigger, stream_jobs.STREAM_TRIGGER_SQL),
     (stream_jobs.topic_stream_read, stream_jobs.TOPIC_STREAM_READ_SQL),
     (stream_jobs.table_stream_append, table_jobs.ORDER_TABLE_SQL),
+    (table_jobs.latest_orders_by_instant, table_jobs.LATEST_ORDERS_BY_INSTANT_SQL),
+    (table_jobs.build_order_event, table_jobs.BUILD_ORDER_EVENT_SQL),
     (consumer_jobs.commit_rewinds, consumer_jobs.COMMIT_REWINDS_SQL),
     (table_jobs.sku_sales, table_jobs.SKU_SALES_SQL),
     (topic_jobs.partition_throughput, topic_jobs.PARTITION_THROUGHPUT_SQL),
