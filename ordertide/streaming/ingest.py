@@ -188,8 +188,10 @@ def start_document_ingest(
     point on file-backed logs.
     """
     prepare_session(spark)
-    if mongo is not None and not mongo:
-        raise ValueError("MongoDB settings are empty")
+    if mongo is not None and not mongo.get("connection.uri"):
+        raise ValueError("missing MongoDB connection URI (see sinks.documents.mongo_options)")
+    if mongo is None and not documents_path:
+        raise ValueError("the document path needs a collection folder or MongoDB options")
     stream = log.stream(spark, [topic], parallelism=parallelism)
     if starts is not None:
         stream = _from_starts(stream, starts)
