@@ -111,3 +111,16 @@ def test_consumer_lag(spark):
     c = _commits(spark, [("g", "t", 0, 90, T0, None), ("g", "t", 3, 5, T0, None)])
     got = {r["partition"]: (r["lag"], r["lost_offsets"]) for r in offsets.consumer_lag(c, log).collect()}
     assert got == {0: (20, 10), 3: (None, None)}
+
+
+def test_strict_resume_fails_on_expired_positions(spark, sf_small):
+    from ordertide.plans import consumer_jobs
+
+    plan = consumer_jobs.tolerate_data_loss(spark, sf_small).collect()
+    assert plan and all(r["start_offset"] == max(r["committed_offset"], r["first_offset"] or 0) for r in plan)
+    if any(r["lost_offsets"] > 0 for r in plan):
+        with pytest.raises(RuntimeError):
+            consumer_jobs.tolerate_data_loss(spark, sf_small, strict=True)
+    current = consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer").collect()
+    if all(r["lost_offsets"] == 0 for r in current):
+        consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer", strict=True).collect()

@@ -80,3 +80,8 @@ def test_probe_adds_one_document_each_time(spark, sf_small):
     n = len(load_rows(sf_small, "order_docs"))
     assert document_jobs.document_probe(spark, sf_small).first()["documents"] == n + 1
     assert document_jobs.document_probe(spark, sf_small, order_id="ord_test_2").first()["documents"] == n + 1
+
+
+def test_table_resolve_reports_whether_the_path_exists(spark, sf_small):
+    assert table_jobs.order_table_exists(spark, sf_small)
+    assert not table_jobs.order_table_exists(spark, f"{work_dir(spark, 'absent')}")
