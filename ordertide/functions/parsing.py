@@ -39,23 +39,23 @@ def parse_order_json(text: Column | str) -> Column:
 def parse_document_json(text: Column | str) -> Column:
     """Parse text as exactly one strict JSON value, to a VARIANT.
 
-    ``try_parse_json`` already rejects single quotes, NaN, Infinity, control
-    characters and cut-off text, but it stops after the first value and so
-    accepts trailing text.  The text is a single value exactly when it also
-    parses wrapped as an array element and as an object member: any text
-    after the first value must continue with ``,`` or close with ``]`` in
-    the first wrapping and with ``, "name":`` or ``}`` in the second, and
-    nothing satisfies both.  The wrappings are only tried when the plain
-    parse succeeds.  Requires ``spark.sql.variant.allowDuplicateKeys`` (see
-    ``ordertide.config.prepare_session``) so a repeated name keeps its last value.
+    ``try_parse_json`` rejects single quotes, NaN, Infinity, control
+    characters and cut-off text, but stops after the first value and so
+    accepts trailing text.  The text is exactly one value when it parses
+    both as an object member (``{"v":text}``) and as an array element
+    (``[text]``): text after the first value would have to continue with
+    ``, "name":`` or ``}`` in the first wrapping and with ``,`` or ``]`` in
+    the second, and nothing does both.  The value is taken out of the
+    member parse, so a message costs at most two parses (text that fails
+    the element parse is not parsed again).  Requires
+    ``spark.sql.variant.allowDuplicateKeys`` (``config.prepare_session``)
+    so that a repeated name keeps its last value.
     """
     t = _col(text)
-    doc = F.try_parse_json(t)
-    single_value = (
-        F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
-    )
-    return F.when(doc.isNotNull() & single_value, doc)
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    element_ok = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    # Taking "v" out of a failed (null) member parse gives null.
+    return F.when(element_ok, F.try_variant_get(member, "$.v", "variant"))
 
 
 def is_json_object_text(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.instants import event_time_instant
 from ordertide.functions.parsing import json_field, parse_order_json, truthy
-from ordertide.operators.routing import classify_messages
+from ordertide.operators.routing import classify_messages, computed_once
 from ordertide.schemas import ITEM_SCHEMA, ORDER_FIELDS
 
 
@@ -104,27 +104,26 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
 def key_skew(records: DataFrame) -> DataFrame:
     """Records, keyed records, distinct keys and the hottest key per partition.
 
-    Keys are counted per (partition, key) first, combined map-side, so a hot
-    key never gathers its records into one task.
+    One pass: records are counted per (partition, key), the null key
+    included, combined map-side so a hot key never gathers its records into
+    one task; the per-partition figures then come from that small table.
     """
     part = ["topic", "partition"]
-    totals = records.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("records"), F.count("key").alias("keyed_records")
-    )
-    per_key = records.where(F.col("key").isNotNull()).groupBy(*part, "key").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+    per_key = records.groupBy(*part, "key").agg(F.count(F.lit(1)).alias("_c"))
+    keyed = F.col("key").isNotNull()
     # The most records first, then the smallest key (binary compares unsigned).
-    top = per_key.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.min(F.struct((-F.col("_c")).alias("neg"), F.col("key").alias("key"))).alias("_top"),
+    ranked = F.when(keyed, F.struct((-F.col("_c")).alias("neg"), F.col("key").alias("key")))
+    out = per_key.groupBy(*part).agg(
+        F.sum("_c").alias("records"),
+        F.coalesce(F.sum(F.when(keyed, F.col("_c"))), F.lit(0)).alias("keyed_records"),
+        F.count_if(keyed).alias("distinct_keys"),
+        F.min(ranked).alias("_top"),
     )
-    out = totals.join(top, part, "left")
     return out.select(
         *part,
-        "records",
-        "keyed_records",
-        F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
+        F.col("records").cast("long").alias("records"),
+        F.col("keyed_records").cast("long").alias("keyed_records"),
+        F.col("distinct_keys").cast("long").alias("distinct_keys"),
         F.col("_top.key").alias("top_key"),
         (-F.col("_top.neg")).alias("top_key_records"),
     )
@@ -132,13 +131,11 @@ def key_skew(records: DataFrame) -> DataFrame:
 
 def late_messages(records: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:
     """Order messages whose record time exceeds their event time by more than the threshold."""
-    parsed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        parse_order_json(F.make_valid_utf8(F.col("value").cast("string"))).alias("o"),
-    ).where(F.col("o.order_id").isNotNull())
+    typed = computed_once(
+        records.select("topic", "partition", "offset", "timestamp", "value"),
+        o=parse_order_json(F.make_valid_utf8(F.col("value").cast("string"))),
+    )
+    parsed = typed.where(F.col("o.order_id").isNotNull())
     with_instant = parsed.withColumn("event_instant", event_time_instant("o.event_time"))
     delay_us = F.unix_micros("timestamp") - F.unix_micros("event_instant")
     late = with_instant.where(delay_us > F.lit(int(round(threshold_seconds * 1_000_000))))
@@ -184,8 +181,6 @@ def document_field_types(docs: DataFrame) -> DataFrame:
     A field held with more than one type (an amount stored as text, a
     numeric order_id) shows up as several rows.
     """
-    from ordertide.operators.routing import computed_once
-
     parsed = computed_once(docs, _v=F.try_parse_json("doc"))
     fields = parsed.select(F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "value"))
     return fields.groupBy("field", json_type(F.col("value")).alias("json_type")).agg(

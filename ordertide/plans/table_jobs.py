@@ -197,8 +197,9 @@ def order_table_exists(spark: SparkSession, data_dir: str) -> bool:
 
 def table_register(spark: SparkSession, data_dir: str, name: str = DEFAULT_TABLE_NAME) -> DataFrame:
     """Register the order table's path under a catalog name (if absent), then read it by name."""
-    ident = register_external_table(spark, name, table_path(data_dir, "order_rows"))
-    return resolve_order_table(spark, name, table_path(data_dir, "order_rows")) if ident else None
+    path = table_path(data_dir, "order_rows")
+    register_external_table(spark, name, path)
+    return resolve_order_table(spark, name, path)
 
 
 def inspect_order_table(
