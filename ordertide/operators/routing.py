@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.config import prepare_session
 from ordertide.functions.parsing import (
     is_json_object_text,
     json_field,
@@ -44,6 +45,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
 
     ``doc`` is null unless the text is exactly one strict JSON value.
     """
+    prepare_session(records.sparkSession)
     with_text = computed_once(records, text=decode_utf8("value"))
     with_doc = computed_once(with_text, doc=parse_document_json("text"))
     order_id = json_field("doc", "order_id")
