@@ -31,7 +31,7 @@ def test_latest_orders_is_a_distributed_top_k(spark, sf_small, plan):
 @pytest.mark.parametrize("job", [topic_jobs.route_counts, topic_jobs.filter_order_events, topic_jobs.last_heartbeat])
 def test_strict_parse_runs_twice_per_message_at_most(spark, sf_small, plan, job):
     text = plan(job(spark, sf_small), "simple")
-    assert 1 <= text.count("parse_json") <= 2
+    assert 1 <= text.count("parse_json") + text.count("parseJson") <= 2
 
 
 def test_typed_parse_is_planned_once(spark, sf_small, plan):
