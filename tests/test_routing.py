@@ -113,3 +113,32 @@ def test_documents_are_the_sent_objects(spark, data_dir):
         got = docs[(r["topic"], r["partition"], r["offset"])]
         assert same_json(json.loads(got["doc"]), strict_json(r["value"])[1])
     assert len({d["_id"] for d in docs.values()}) == len(docs)
+
+
+# Typed parse of values that do not fit: (text, expected order_id, amount, items).
+TYPED_EDGES = [
+    ('{"order_id":"a","items":[1]}', "a", None, None),
+    ('{"order_id":"a","items":[{"sku":"x"},5]}', "a", None, None),
+    ('{"order_id":"a","items":{"sku":"x"}}', "a", None, None),
+    ('{"order_id":"a","items":[[1]]}', "a", None, None),
+    ('{"order_id":"a","items":[{"sku":"x","qty":1e2}]}', "a", None, [("x", None, None)]),
+    ('{"order_id":"a","items":[{"qty":3000000000}]}', "a", None, [(None, None, None)]),
+    ('{"order_id":"a","items":[{"sku":5}]}', "a", None, [("5", None, None)]),
+    ('{"order_id":"a","amount":"+INF"}', "a", float("inf"), None),
+    ('{"order_id":"a","amount":"-Infinity"}', "a", float("-inf"), None),
+    ('{"order_id":"a","amount":"1e3"}', "a", None, None),
+    ('{"order_id":"a","amount":1E3}', "a", 1000.0, None),
+    ('{"order_id":"a","amount":true}', "a", None, None),
+    ('{"order_id":true}', "true", None, None),
+    ('{"order_id":{"b": [1, 2]}}', '{"b":[1,2]}', None, None),
+    ('{"order_id":"a","x":[1,2}', None, None, None),
+]
+
+
+@pytest.mark.parametrize("text,order_id,amount,items", TYPED_EDGES)
+def test_typed_parse_nulls_what_does_not_fit(spark, text, order_id, amount, items):
+    o = spark.createDataFrame([(text,)], "t string").select(parse_order_json("t").alias("o")).first()["o"]
+    assert o["order_id"] == order_id
+    assert o["amount"] == amount
+    got_items = None if o["items"] is None else [tuple(i) for i in o["items"]]
+    assert got_items == items
