@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.instants import event_time_instant, utc_day
-from ordertide.functions.orders import order_amount
+from ordertide.functions.orders import format_customer_id, format_order_id, order_amount
 
 # Valid ids as the producer writes them: ord_ and 5+ ASCII digits,
 # cust_ and 3+ ASCII digits, nothing around them.
@@ -153,3 +153,32 @@ def sku_sales(rows: DataFrame) -> DataFrame:
         F.sum("qty").alias("units"),
         F.sum("line_amount").alias("revenue"),
     )
+
+
+# A stored id that still carries a producer counter: optional prefix in any
+# case, then digits, with surrounding spaces.
+ORDER_COUNTER_PATTERN = r"\A(?i:ord_)?[0-9]+\z"
+CUSTOMER_COUNTER_PATTERN = r"\A(?i:cust_)?[0-9]+\z"
+
+
+def _canonical(ids: F.Column, pattern: str, formatter) -> F.Column:
+    trimmed = F.trim(ids)
+    counter = F.regexp_extract(trimmed, r"([0-9]+)\z", 1).try_cast("long")
+    return F.when(trimmed.rlike(pattern), formatter(counter))
+
+
+def canonical_ids(rows: DataFrame) -> DataFrame:
+    """Stored orders with their ids rewritten in the producer's format.
+
+    ``" CUST_7 "`` becomes ``cust_007`` and a numeric order id ``78787``
+    becomes ``ord_78787``; ids that carry no counter (or one too large for
+    a long) give null.  Lets orders be matched across sources that mangled
+    the ids differently.
+    """
+    return _stored_orders(rows).select(
+        "order_id",
+        "customer_id",
+        "timestamp",
+        _canonical(F.col("order_id"), ORDER_COUNTER_PATTERN, format_order_id).alias("canonical_order_id"),
+        _canonical(F.col("customer_id"), CUSTOMER_COUNTER_PATTERN, format_customer_id).alias("canonical_customer_id"),
+    )

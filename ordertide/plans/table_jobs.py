@@ -229,3 +229,22 @@ SELECT item.sku AS sku, count(*) AS lines, sum(item.qty) AS units,
 FROM (SELECT unnest(items) AS item FROM order_rows WHERE order_id IS NOT NULL)
 GROUP BY item.sku
 """
+
+
+def format_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders with order and customer ids rewritten in the producer's format."""
+    return ops.canonical_ids(order_rows(spark, data_dir))
+
+
+FORMAT_IDS_SQL = """
+SELECT order_id, customer_id, "timestamp",
+       CASE WHEN regexp_full_match(trim(order_id), '(?i:ord_)?[0-9]+')
+                 AND try_cast(regexp_extract(trim(order_id), '([0-9]+)$', 1) AS BIGINT) IS NOT NULL
+            THEN printf('ord_%05d', CAST(regexp_extract(trim(order_id), '([0-9]+)$', 1) AS BIGINT)) END
+         AS canonical_order_id,
+       CASE WHEN regexp_full_match(trim(customer_id), '(?i:cust_)?[0-9]+')
+                 AND try_cast(regexp_extract(trim(customer_id), '([0-9]+)$', 1) AS BIGINT) IS NOT NULL
+            THEN printf('cust_%03d', CAST(regexp_extract(trim(customer_id), '([0-9]+)$', 1) AS BIGINT)) END
+         AS canonical_customer_id
+FROM order_rows WHERE order_id IS NOT NULL
+"""

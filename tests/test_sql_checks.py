@@ -44,6 +44,7 @@ CHECKED = [
     (table_jobs.build_order_event, table_jobs.BUILD_ORDER_EVENT_SQL),
     (consumer_jobs.commit_rewinds, consumer_jobs.COMMIT_REWINDS_SQL),
     (table_jobs.sku_sales, table_jobs.SKU_SALES_SQL),
+    (table_jobs.format_ids, table_jobs.FORMAT_IDS_SQL),
     (topic_jobs.partition_throughput, topic_jobs.PARTITION_THROUGHPUT_SQL),
 ]
 
