@@ -243,3 +243,18 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
         "previous_offset",
         (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_by"),
     )
+
+
+def commit_cadence(commits: DataFrame) -> DataFrame:
+    """How often each group commits on each partition, and its longest silence."""
+    key = ["group_id", "topic", "partition"]
+    w = Window.partitionBy(*key).orderBy("commit_time", "committed_offset")
+    gap = (F.unix_micros("commit_time") - F.unix_micros(F.lag("commit_time").over(w))) / F.lit(1_000_000.0)
+    gaps = commits.withColumn("_gap", gap)
+    return gaps.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.min("commit_time").alias("first_commit"),
+        F.max("commit_time").alias("last_commit"),
+        F.max("_gap").alias("longest_gap_seconds"),
+        F.avg("_gap").alias("mean_gap_seconds"),
+    )

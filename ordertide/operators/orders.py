@@ -182,3 +182,10 @@ def canonical_ids(rows: DataFrame) -> DataFrame:
         _canonical(F.col("order_id"), ORDER_COUNTER_PATTERN, format_order_id).alias("canonical_order_id"),
         _canonical(F.col("customer_id"), CUSTOMER_COUNTER_PATTERN, format_customer_id).alias("canonical_customer_id"),
     )
+
+
+def order_status_by_day(rows: DataFrame) -> DataFrame:
+    """Stored orders and their value per UTC day of record time and status as stored."""
+    return _stored_orders(rows).groupBy(utc_day("timestamp").alias("day"), "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount_sum")
+    )

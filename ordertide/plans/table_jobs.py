@@ -248,3 +248,14 @@ SELECT order_id, customer_id, "timestamp",
          AS canonical_customer_id
 FROM order_rows WHERE order_id IS NOT NULL
 """
+
+
+def order_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders and their value per UTC day and status."""
+    return ops.order_status_by_day(order_rows(spark, data_dir))
+
+
+ORDER_STATUS_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, status, count(*) AS orders, sum(amount) AS amount_sum
+FROM order_rows WHERE order_id IS NOT NULL GROUP BY ALL
+"""

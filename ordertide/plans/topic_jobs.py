@@ -274,3 +274,4 @@ SELECT topic, "partition", time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_sta
        count(*) AS records, coalesce(sum(octet_length(value)), 0) AS payload_bytes
 FROM topic_messages GROUP BY ALL
 """
+

@@ -45,6 +45,8 @@ CHECKED = [
     (consumer_jobs.commit_rewinds, consumer_jobs.COMMIT_REWINDS_SQL),
     (table_jobs.sku_sales, table_jobs.SKU_SALES_SQL),
     (table_jobs.format_ids, table_jobs.FORMAT_IDS_SQL),
+    (table_jobs.order_status_by_day, table_jobs.ORDER_STATUS_BY_DAY_SQL),
+    (consumer_jobs.commit_cadence, consumer_jobs.COMMIT_CADENCE_SQL),
     (topic_jobs.partition_throughput, topic_jobs.PARTITION_THROUGHPUT_SQL),
 ]
 
