@@ -270,7 +270,7 @@ def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTITION_THROUGHPUT_SQL = """
-SELECT topic, "partition", time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start,
+SELECT topic, "partition", to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour_start,
        count(*) AS records, coalesce(sum(octet_length(value)), 0) AS payload_bytes
 FROM topic_messages GROUP BY ALL
 """

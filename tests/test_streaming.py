@@ -214,3 +214,16 @@ def test_lost_input_is_skipped_when_tolerant(spark, tmp_path):
     assert tolerant.count() == 200
     with pytest.raises(Exception):
         strict.count()
+
+
+def test_minute_counts_with_a_watermark_drop_records_past_it(spark):
+    root = work_dir(spark, "minute-watermark")
+    log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
+    log = TopicLog(path=log_dir)
+    spark.createDataFrame(_rows([_order(1, 5.0)], 0) + _rows([_order(2, 1.0)], 7200), SCHEMA).write.parquet(log_dir)
+    await_query(live.start_minute_counts(spark, log, out, ckpt, once=True, late_tolerance="10 minutes"))
+    # Two hours late for a watermark of ten minutes: dropped.
+    spark.createDataFrame(_rows([_order(3, 9.0)], 1), SCHEMA).write.mode("append").parquet(log_dir)
+    await_query(live.start_minute_counts(spark, log, out, ckpt, once=True, late_tolerance="10 minutes"))
+    rows = sorted((r["messages"], r["amount_sum"]) for r in live.read_minute_counts(spark, out).collect())
+    assert rows == [(1, 1.0), (1, 5.0)]
