@@ -77,6 +77,18 @@ def filter_order_events(records: DataFrame) -> DataFrame:
     return classify_messages(records).where(F.col("route") == "order")
 
 
+def routed_records(records: DataFrame, preview_chars: int = 100) -> DataFrame:
+    """Every record with its route, a readable preview and its record time."""
+    return classify_messages(records).select(
+        "topic",
+        "partition",
+        "offset",
+        "route",
+        payload_preview("value", preview_chars).alias("preview"),
+        "timestamp",
+    )
+
+
 def rejected_messages(records: DataFrame, preview_chars: int = 100) -> DataFrame:
     """Every record the document path does not store, with its route and a preview."""
     c = classify_messages(records).where(F.col("route") != "order")

@@ -12,7 +12,9 @@ from ordertide.functions.parsing import parse_document_json as _parse_document
 from ordertide.functions.parsing import parse_order_json as _parse_order
 from ordertide.functions.text import decode_utf8, payload_preview as _preview
 from ordertide.operators import offsets, quality, routing
+from ordertide.config import work_dir
 from ordertide.plans.layout import topic_records
+from ordertide.sinks.tables import store_by_route
 from ordertide.schemas import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ORDER_FIELDS
 from ordertide.sources.topics import require_records
 
@@ -108,8 +110,13 @@ def filter_order_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT
 
 
 def route_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every record with its single route."""
-    return routing.route_messages(topic_records(spark, data_dir, topic, parse=True))
+    """Every record with its single route, stored in a table partitioned by route.
+
+    The rejects are the table's partitions other than ``route=order``.
+    """
+    routed = routing.routed_records(topic_records(spark, data_dir, topic, parse=True))
+    stored = store_by_route(routed, f"{work_dir(spark, 'routes')}/routed")
+    return stored.select("topic", "partition", "offset", "route")
 
 
 def route_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -118,8 +125,9 @@ def route_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every record the document path rejects, with its reason and a preview."""
-    return routing.rejected_messages(topic_records(spark, data_dir, topic, parse=True))
+    """Every record the document path rejects, with its reason and a preview, stored by route."""
+    rejects = routing.rejected_messages(topic_records(spark, data_dir, topic, parse=True))
+    return store_by_route(rejects, f"{work_dir(spark, 'quarantine')}/rejects")
 
 
 def path_reconciliation(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

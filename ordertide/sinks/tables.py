@@ -67,3 +67,14 @@ def start_stream_append(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start(path)
+
+
+def store_by_route(routed: DataFrame, path: str) -> DataFrame:
+    """Write routed records to a new table at ``path`` partitioned by route; read it back.
+
+    A reader asking for some routes (the rejects, say) then scans only
+    those partition folders.
+    """
+    routed.write.partitionBy("route").parquet(path)
+    stored = routed.sparkSession.read.parquet(path)
+    return stored.select(*routed.columns)
