@@ -126,10 +126,14 @@ def publish(
     if "key" not in messages.columns:
         messages = messages.withColumn("key", F.lit(None).cast("binary"))
     if target.is_kafka:
+        # Acknowledged by all replicas, and an idempotent producer, so a
+        # send retried inside a task is not stored twice.
         (
             messages.select("key", "value")
             .write.format("kafka")
             .options(**target.kafka)
+            .option("kafka.acks", "all")
+            .option("kafka.enable.idempotence", "true")
             .option("topic", topic)
             .save()
         )

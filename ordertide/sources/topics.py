@@ -169,6 +169,32 @@ class TopicLog:
         return df.select(*ENVELOPE_COLUMNS)
 
 
+def live_tail(spark: SparkSession, log: TopicLog, topics: Sequence[str]) -> DataFrame:
+    """A stream of only the records that arrive after this call.
+
+    Kafka starts at the latest offsets.  A file log has no such option, so
+    each partition's current end is frozen now (one row per partition,
+    collected) and the stream keeps records at or beyond it.  No consumer
+    position is stored either way.
+    """
+    if log.is_kafka:
+        return log.stream(spark, topics, starting_offsets="latest")
+    ends = (
+        log.read(spark, topics)
+        .groupBy("topic", "partition")
+        .agg((F.max("offset") + 1).alias("_end"))
+        .collect()
+    )
+    frozen = spark.createDataFrame(
+        [(r["topic"], r["partition"], r["_end"]) for r in ends], "topic string, partition int, _end long"
+    )
+    stream = log.stream(spark, topics)
+    tailed = stream.join(F.broadcast(frozen), ["topic", "partition"], "left").where(
+        F.col("_end").isNull() | (F.col("offset") >= F.col("_end"))
+    )
+    return tailed.select(*ENVELOPE_COLUMNS)
+
+
 def log_at(path: str) -> TopicLog:
     """A file-backed topic log at ``path``."""
     return TopicLog(path=path)

@@ -227,3 +227,35 @@ def test_minute_counts_with_a_watermark_drop_records_past_it(spark):
     await_query(live.start_minute_counts(spark, log, out, ckpt, once=True, late_tolerance="10 minutes"))
     rows = sorted((r["messages"], r["amount_sum"]) for r in live.read_minute_counts(spark, out).collect())
     assert rows == [(1, 1.0), (1, 5.0)]
+
+
+def test_live_tail_skips_what_is_already_there(spark):
+    from ordertide.sources.topics import live_tail
+
+    root = work_dir(spark, "live-tail")
+    log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
+    log = TopicLog(path=log_dir)
+    spark.createDataFrame(_rows([_order(i) for i in range(100)]), SCHEMA).write.parquet(log_dir)
+    tail = live_tail(spark, log, ["orders.events"])
+    # Forty records arrive after subscribing, one on a new partition.
+    spark.createDataFrame(_rows([_order(i) for i in range(100, 139)], 100) + _rows([_order(0)], 0, 1), SCHEMA).write.mode(
+        "append"
+    ).parquet(log_dir)
+    await_query(tail.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
+    got = spark.read.parquet(out).collect()
+    assert len(got) == 40
+    assert min(r["offset"] for r in got if r["partition"] == 0) == 100
+
+
+def test_dedup_state_survives_a_restart(spark):
+    root = work_dir(spark, "dedup-restart")
+    log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
+    log = TopicLog(path=log_dir)
+    spark.createDataFrame(_rows([_order(1), _order(2), None]), SCHEMA).write.parquet(log_dir)
+    await_query(live.start_distinct_payloads(spark, log, out, ckpt, once=True))
+    spark.createDataFrame(_rows([_order(1), _order(3), None], 3, 1), SCHEMA).write.mode("append").parquet(log_dir)
+    await_query(live.start_distinct_payloads(spark, log, out, ckpt, once=True))
+    got = spark.read.parquet(out).collect()
+    assert sorted(bytes(r["value"]) if r["value"] is not None else b"" for r in got) == sorted(
+        [b"", b"", _order(1), _order(2), _order(3)]
+    )
