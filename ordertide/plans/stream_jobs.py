@@ -9,10 +9,9 @@ folder, and returns what the sinks hold afterwards.  In production the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertide.config import prepare_session, work_dir
-from ordertide.plans.layout import commits, table_path, topic_log, topic_records
+from ordertide.plans.layout import commits, topic_log, topic_records
 from ordertide.schemas import (
     DEFAULT_TOPIC,
     DOCUMENT_GROUP,
@@ -24,7 +23,6 @@ from ordertide.schemas import (
 )
 from ordertide.sinks.tables import start_stream_append
 from ordertide.sources.tables import read_order_table
-from ordertide.sources.topics import TopicLog
 from ordertide.streaming import ingest, live, resume
 from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
 
