@@ -1,0 +1,54 @@
+"""Strict JSON reading agrees with Python's json on generated text, trailing junk included."""
+
+import json
+
+from helpers import same_json, strict_json
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from ordertide.config import prepare_session
+from ordertide.functions.parsing import parse_document_json
+
+scalars = (
+    st.none()
+    | st.booleans()
+    | st.integers(min_value=-(10**20), max_value=10**20)
+    | st.floats(allow_nan=False, allow_infinity=False, width=64)
+    | st.text(st.characters(blacklist_categories=("Cs",)), max_size=8)
+)
+values = st.recursive(
+    scalars,
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=4), inner, max_size=4),
+    max_leaves=12,
+)
+# Text that may follow a value: the pieces a wrapper trick could be fooled by.
+junk = st.lists(
+    st.sampled_from(["", " ", "\n", "]", "}", ",", ',"k":', ':', "1", "x", "[", "{", "null", '"s"', "] x [1", "} {"]),
+    max_size=3,
+).map("".join)
+texts = st.builds(lambda v, j, ws: ws + json.dumps(v) + j, values, junk, st.sampled_from(["", " ", "\t"]))
+
+
+@settings(max_examples=25, deadline=None, derandomize=True)
+@given(st.lists(texts, min_size=40, max_size=40))
+def test_strict_reading_matches_python(spark, batch):
+    prepare_session(spark)
+    df = spark.createDataFrame([(t,) for t in batch], "t string")
+    got = df.select("t", F.to_json(parse_document_json("t")).alias("doc")).collect()
+    for row in got:
+        ok, expected = strict_json(row["t"].encode("utf-8"))
+        assert (row["doc"] is not None) == ok, row["t"]
+        if ok:
+            assert same_json(json.loads(row["doc"]), _as_spark_reads(expected)), row["t"]
+
+
+def _as_spark_reads(v):
+    # Numbers too large for a decimal are read as doubles.
+    if isinstance(v, int) and not isinstance(v, bool) and abs(v) >= 10**38:
+        return float(v)
+    if isinstance(v, list):
+        return [_as_spark_reads(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _as_spark_reads(x) for k, x in v.items()}
+    return v
