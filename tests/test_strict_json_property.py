@@ -52,3 +52,19 @@ def _as_spark_reads(v):
     if isinstance(v, dict):
         return {k: _as_spark_reads(x) for k, x in v.items()}
     return v
+
+
+@settings(max_examples=15, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(values, values, st.booleans()), min_size=40, max_size=40))
+def test_routing_truthiness_matches_python(spark, batch):
+    from helpers import route
+
+    from ordertide.operators.routing import classify_messages
+
+    rows = []
+    for i, (order_id, healthcheck, with_beat) in enumerate(batch):
+        obj = {"order_id": order_id, "healthcheck": healthcheck} if with_beat else {"order_id": order_id}
+        rows.append(("t", 0, i, json.dumps(obj).encode("utf-8")))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    got = {r["offset"]: r["route"] for r in classify_messages(df).select("offset", "route").collect()}
+    assert got == {i: route(v) for _, _, i, v in rows}
