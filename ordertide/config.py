@@ -49,3 +49,16 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root for one job run."""
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created under ``work_dir`` in this run.
+
+    Only paths under the shared root are accepted, never a caller's path.
+    """
+    root = shared_root(spark).rstrip("/")
+    if not path.startswith(root + "/"):
+        raise ValueError(f"refusing to remove {path!r}: not a working folder of this job")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -4,12 +4,14 @@ On Kafka the broker assigns partitions and offsets.  A file-backed topic
 log has no broker, so offsets are assigned here, the way a broker would:
 each target partition continues from its previous end without gaps.
 
-Messages are dealt round-robin.  The rows are first staged with a stable
-per-row id (``monotonically_increasing_id`` over a checkpointed copy, so a
-task retry sees the same ids); within input split ``s`` the row with local
-index ``i`` goes to partition ``i mod P`` at offset
-``base(s, p) + i div P``, where ``base`` is a running sum over a small
-(splits x partitions) table.  No shuffle of the messages is needed.
+Messages are dealt round-robin.  They are first staged as Parquet in the
+shared folder, each row stored with its input split ``s`` and its index
+``i`` within the split (from ``monotonically_increasing_id``), so that every
+later read, and every task retry, sees the same numbering.  Row ``i`` of
+split ``s`` goes to partition ``i mod P`` at offset ``base(s, p) + i div P``,
+where ``base`` is a running sum over a small (splits x partitions) table
+built from per-split row counts, which read only the split column.  No
+shuffle of the messages is needed, and the stage is removed afterwards.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.config import shared_root
+from ordertide.config import remove_own_folder, work_dir
 from ordertide.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ordertide.sources.topics import TopicLog
 
@@ -40,33 +42,38 @@ def partition_ends(existing: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def stage_messages(messages: DataFrame, stage_path: str) -> DataFrame:
+    """Write ``key, value`` with a stable split and in-split index; read them back."""
+    mid = F.monotonically_increasing_id()
+    staged = messages.select(
+        "key",
+        "value",
+        F.shiftright(mid, _LOCAL_BITS).alias("_split"),
+        mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+    )
+    staged.write.parquet(stage_path)
+    return messages.sparkSession.read.parquet(stage_path)
+
+
 def assign_offsets(
     spark: SparkSession,
-    messages: DataFrame,
+    staged: DataFrame,
     topic: str,
     ends: DataFrame,
     partitions: list[int],
-    published_at=None,
+    published_at: datetime,
+    n_splits: int,
 ) -> DataFrame:
-    """Envelope rows for ``messages`` (``key``, ``value``) appended to ``topic``.
+    """Envelope rows for staged messages (see ``stage_messages``) appended to ``topic``.
 
     ``ends`` gives each partition's next offset (missing partitions start
-    at 0); ``partitions`` lists the topic's partitions.
+    at 0); ``partitions`` lists the topic's partitions; ``n_splits`` bounds
+    the number of distinct splits.
     """
     if not partitions:
         raise ValueError(f"topic {topic!r} has no partitions to publish to")
     n_parts = len(partitions)
-    staged = messages.select("key", "value").withColumn("_mid", F.monotonically_increasing_id())
-    # Materialise once so every branch below (and every task retry) sees
-    # the same ids; reliable checkpoints live in spark.checkpoint.dir.
-    shared_root(spark)
-    staged = staged.checkpoint(eager=True)
-    split = F.shiftright("_mid", _LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    staged = staged.select(
-        "key", "value", split.alias("_split"), local.alias("_local")
-    ).withColumn("_slot", (F.col("_local") % n_parts).cast("int"))
-
+    slotted = staged.withColumn("_slot", (F.col("_local") % n_parts).cast("int"))
     sizes = staged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
     part_map = spark.createDataFrame(
         [(slot, p) for slot, p in enumerate(partitions)], "_slot int, partition int"
@@ -88,17 +95,15 @@ def assign_offsets(
             (F.coalesce("next_offset", F.lit(0)) + F.col("_before")).alias("_base"),
         )
     )
-    n_splits = staged.rdd.getNumPartitions()
     if n_splits * n_parts <= BROADCAST_BASE_ROWS:
         bases = F.broadcast(bases)
-    when = F.current_timestamp() if published_at is None else F.lit(published_at)
-    out = staged.join(bases, ["_split", "_slot"]).select(
+    out = slotted.join(bases, ["_split", "_slot"]).select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
         (F.col("_base") + F.floor(F.col("_local") / n_parts)).cast("long").alias("offset"),
-        when.cast("timestamp").alias("timestamp"),
+        F.lit(published_at).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     return out.select(*ENVELOPE_COLUMNS)
@@ -120,8 +125,8 @@ def publish(
     File log: offsets continue each partition's end in ``existing`` (the
     log's current records, read from ``target`` when None); ``partitions``
     defaults to the partitions seen in ``existing``.  The new records are
-    appended to ``target.path`` in one write job and returned (the returned
-    frame recomputes from a checkpointed copy, so it equals what was written).
+    appended to ``target.path`` in one write job and returned, read back
+    from the log (they share one publish time).
     """
     if "key" not in messages.columns:
         messages = messages.withColumn("key", F.lit(None).cast("binary"))
@@ -148,11 +153,15 @@ def publish(
     )
     if partitions is None:
         partitions = sorted(r["partition"] for r in end_rows)
-    records = assign_offsets(
-        spark, messages, topic, ends, partitions, published_at or datetime.now(timezone.utc)
-    )
+    at = published_at or datetime.now(timezone.utc)
+    n_splits = messages.rdd.getNumPartitions()
+    stage = work_dir(spark, "publish-stage")
+    staged = stage_messages(messages.select("key", "value"), stage)
+    records = assign_offsets(spark, staged, topic, ends, partitions, at, n_splits)
     records.write.mode("append").parquet(target.path)
-    return records
+    remove_own_folder(spark, stage)
+    written = spark.read.schema(ENVELOPE_SCHEMA).parquet(target.path)
+    return written.where((F.col("topic") == topic) & (F.col("timestamp") == F.lit(at).cast("timestamp")))
 
 
 def _read_or_empty(spark: SparkSession, target: TopicLog, topic: str) -> DataFrame:
