@@ -14,6 +14,8 @@ fails the batch instead of dropping documents.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,12 +116,16 @@ class DocumentBatchWriter:
         table_path: str | None = None,
         ledger_path: str | None = None,
         mongo: dict[str, str] | None = None,
+        table_format: str = "parquet",
+        writer_id: str = "ordertide-documents",
     ) -> None:
         self.documents_path = documents_path
         self.quarantine_path = quarantine_path
         self.table_path = table_path
         self.ledger_path = ledger_path
         self.mongo = mongo
+        self.table_format = table_format
+        self.writer_id = writer_id
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read once and cached while every sink is written.
@@ -137,7 +143,18 @@ class DocumentBatchWriter:
             rows = classified.select(
                 *[F.col(f"_typed.{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields], "timestamp"
             )
-            _write_batch_partition(rows, self.table_path, batch_id)
+            if self.table_format == "delta":
+                # Delta skips a (writer, batch) it has already committed.
+                (
+                    rows.write.format("delta")
+                    .mode("append")
+                    .option("txnAppId", self.writer_id)
+                    .option("txnVersion", int(batch_id))
+                    .option("mergeSchema", "true")
+                    .save(self.table_path)
+                )
+            else:
+                _write_batch_partition(rows, self.table_path, batch_id)
         if self.ledger_path is not None:
             ledger = classified.select(
                 "topic",
@@ -220,10 +237,14 @@ def start_both_paths(
     once: bool = False,
     observe: bool = True,
     parallelism: int | None = None,
+    table_format: str = "parquet",
 ) -> StreamingQuery:
     """One read of ``topic`` feeding the order table, documents, quarantine and a route ledger.
 
     Each micro-batch is parsed once and cached while the sinks are written.
+    A Parquet table is partitioned by batch id (a retry replaces its own
+    batch); a Delta table is appended with Delta's idempotent-write options,
+    keyed by the checkpoint, so its layout matches the plain table ingest.
     """
     prepare_session(spark)
     stream = log.stream(spark, [topic], parallelism=parallelism)
@@ -231,7 +252,12 @@ def start_both_paths(
     if observe:
         classified = route_observer(classified)
     writer = DocumentBatchWriter(
-        documents_path, quarantine_path, table_path=table_path, ledger_path=ledger_path
+        documents_path,
+        quarantine_path,
+        table_path=table_path,
+        ledger_path=ledger_path,
+        table_format=table_format,
+        writer_id=f"ordertide-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}",
     )
     return (
         classified.writeStream.foreachBatch(writer)
