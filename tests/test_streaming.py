@@ -259,3 +259,41 @@ def test_dedup_state_survives_a_restart(spark):
     assert sorted(bytes(r["value"]) if r["value"] is not None else b"" for r in got) == sorted(
         [b"", b"", _order(1), _order(2), _order(3)]
     )
+
+
+class _CrashAfterDocuments(ingest.DocumentBatchWriter):
+    """A writer whose first attempt dies between the document and quarantine writes."""
+
+    crashed = False
+
+    def write(self, classified, batch_id):
+        ingest.write_documents(ingest._documents(classified), self.documents_path, batch_id)
+        if not _CrashAfterDocuments.crashed:
+            _CrashAfterDocuments.crashed = True
+            raise RuntimeError("simulated crash after the document write")
+        super().write(classified, batch_id)
+
+
+def test_failed_batch_is_rerun_without_duplicates(spark):
+    prepare_session(spark)
+    root = work_dir(spark, "crash-rerun")
+    log_dir, docs, quarantine, ckpt = f"{root}/log", f"{root}/docs", f"{root}/q", f"{root}/ckpt"
+    values = [_order(i) for i in range(30)] + [b"not json", None, b'{"healthcheck":"ok"}']
+    spark.createDataFrame(_rows(values), SCHEMA).write.parquet(log_dir)
+    log = TopicLog(path=log_dir)
+
+    def start(writer):
+        classified = ingest.classify_stream(log.stream(spark, ["orders.events"]))
+        return (
+            classified.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    with pytest.raises(Exception):
+        await_query(start(_CrashAfterDocuments(docs, quarantine)))
+    await_query(start(ingest.DocumentBatchWriter(docs, quarantine)))
+    stored = spark.read.parquet(docs)
+    assert stored.count() == 30 == stored.select("_id").distinct().count()
+    assert spark.read.parquet(quarantine).count() == 3
