@@ -45,3 +45,22 @@ def test_numbering_never_windows_a_whole_partition(spark, sf_small, plan):
     text = plan(offsets.number_records(records), "simple")
     # The record-level window is keyed by (topic, partition, bucket).
     assert "Window [row_number()" in text and "_bucket" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        table_jobs.orders_per_customer,
+        table_jobs.orders_by_status_source,
+        table_jobs.sku_sales,
+        topic_jobs.key_skew,
+        topic_jobs.duplicate_payloads,
+        topic_jobs.unknown_field_census,
+    ],
+)
+def test_groupings_combine_map_side(spark, sf_small, plan, job):
+    text = plan(job(spark, sf_small), "simple")
+    # A partial aggregate below the first shuffle: a hot key sends one row per task.
+    first_exchange = text.rfind("Exchange hashpartitioning")
+    assert first_exchange > 0
+    assert "partial_" in text[first_exchange:]
