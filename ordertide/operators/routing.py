@@ -48,8 +48,10 @@ def classify_messages(records: DataFrame) -> DataFrame:
     prepare_session(records.sparkSession)
     with_text = computed_once(records, text=decode_utf8("value"))
     with_doc = computed_once(with_text, doc=parse_document_json("text"))
-    order_id = json_field("doc", "order_id")
-    healthcheck = json_field("doc", "healthcheck")
+    with_fields = computed_once(
+        with_doc, _order_id=json_field("doc", "order_id"), _healthcheck=json_field("doc", "healthcheck")
+    )
+    order_id, healthcheck = F.col("_order_id"), F.col("_healthcheck")
     route = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~is_valid_utf8("value"), F.lit("invalid_utf8"))
@@ -58,7 +60,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
         .when(~truthy(order_id) | truthy(healthcheck), F.lit("not_order"))
         .otherwise(F.lit("order"))
     )
-    return computed_once(with_doc, route=route)
+    return computed_once(with_fields, route=route).drop("_order_id", "_healthcheck")
 
 
 def route_messages(records: DataFrame) -> DataFrame:
@@ -66,12 +68,6 @@ def route_messages(records: DataFrame) -> DataFrame:
     return classify_messages(records).select("topic", "partition", "offset", "route")
 
 
-def strict_objects(records: DataFrame) -> DataFrame:
-    """Records whose value is a JSON object under the strict reading, with ``doc``."""
-    c = classify_messages(records)
-    return c.where(F.col("route").isin("not_order", "order"))
-
-
 def filter_order_events(records: DataFrame) -> DataFrame:
     """Records the document path stores: a truthy order_id and no truthy healthcheck."""
     return classify_messages(records).where(F.col("route") == "order")
