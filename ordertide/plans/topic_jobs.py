@@ -24,9 +24,18 @@ DEFAULT_SUBSCRIBED_AT = datetime(2026, 3, 8, tzinfo=timezone.utc)
 _ID = ["topic", "partition", "offset"]
 
 
-def message_count(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Messages in a replay of the topic, every kind of payload included."""
-    return topic_records(spark, data_dir, topic).agg(F.count(F.lit(1)).alias("messages"))
+def message_count(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, subscribed_at: datetime | None = None
+) -> DataFrame:
+    """Messages in a replay of the topic, every kind of payload included.
+
+    With ``subscribed_at``, only the messages of a tail subscribed at that
+    instant are counted.  Zero is a valid answer either way.
+    """
+    records = topic_records(spark, data_dir, topic)
+    if subscribed_at is not None:
+        records = offsets.tail_records(records, F.lit(subscribed_at))
+    return records.agg(F.count(F.lit(1)).alias("messages"))
 
 
 MESSAGE_COUNT_SQL = """
@@ -264,14 +273,6 @@ def tail_topic_listing(
     return tail.select(*_ID, _preview("value", 100).alias("preview"))
 
 
-def tail_message_count(
-    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, subscribed_at: datetime = DEFAULT_SUBSCRIBED_AT
-) -> DataFrame:
-    """Messages that arrived after subscribing (zero is a valid answer)."""
-    tail = offsets.tail_records(topic_records(spark, data_dir, topic), F.lit(subscribed_at))
-    return tail.agg(F.count(F.lit(1)).alias("messages"))
-
-
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and payload bytes per topic partition and hour: the producers' pace."""
     return quality.partition_throughput(topic_records(spark, data_dir))
