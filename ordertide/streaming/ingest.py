@@ -198,18 +198,21 @@ def start_document_ingest(
     observe: bool = False,
     starts: DataFrame | None = None,
     parallelism: int | None = None,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start streaming ``topic`` into the document collection and quarantine.
 
     ``starts`` (``partition, start_offset``) skips records before a resume
-    point on file-backed logs.
+    point on file-backed logs.  ``max_per_trigger`` bounds a micro-batch
+    (offsets on Kafka, files on a file log), which matters when catching up
+    on a backlog because each batch is cached while its sinks are written.
     """
     prepare_session(spark)
     if mongo is not None and not mongo.get("connection.uri"):
         raise ValueError("missing MongoDB connection URI (see sinks.documents.mongo_options)")
     if mongo is None and not documents_path:
         raise ValueError("the document path needs a collection folder or MongoDB options")
-    stream = log.stream(spark, [topic], parallelism=parallelism)
+    stream = log.stream(spark, [topic], parallelism=parallelism, max_per_trigger=max_per_trigger)
     if starts is not None:
         stream = _from_starts(stream, starts)
     classified = classify_stream(stream)
@@ -238,6 +241,7 @@ def start_both_paths(
     observe: bool = True,
     parallelism: int | None = None,
     table_format: str = "parquet",
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """One read of ``topic`` feeding the order table, documents, quarantine and a route ledger.
 
@@ -247,7 +251,7 @@ def start_both_paths(
     keyed by the checkpoint, so its layout matches the plain table ingest.
     """
     prepare_session(spark)
-    stream = log.stream(spark, [topic], parallelism=parallelism)
+    stream = log.stream(spark, [topic], parallelism=parallelism, max_per_trigger=max_per_trigger)
     classified = classify_stream(stream, with_typed=True)
     if observe:
         classified = route_observer(classified)

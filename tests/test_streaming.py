@@ -297,3 +297,18 @@ def test_failed_batch_is_rerun_without_duplicates(spark):
     stored = spark.read.parquet(docs)
     assert stored.count() == 30 == stored.select("_id").distinct().count()
     assert spark.read.parquet(quarantine).count() == 3
+
+
+def test_backlog_is_taken_in_bounded_batches(spark):
+    root = work_dir(spark, "bounded-batches")
+    log_dir = f"{root}/log"
+    for i in range(4):
+        spark.createDataFrame(_rows([_order(10 * i + j) for j in range(10)], 10 * i), SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(log_dir)
+    q = ingest.start_document_ingest(
+        spark, TopicLog(path=log_dir), f"{root}/docs", f"{root}/q", f"{root}/ckpt", once=True, max_per_trigger=1
+    )
+    await_query(q)
+    assert len(q.recentProgress) == 4
+    assert spark.read.parquet(f"{root}/docs").count() == 40
