@@ -124,3 +124,12 @@ def test_strict_resume_fails_on_expired_positions(spark, sf_small):
     current = consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer").collect()
     if all(r["lost_offsets"] == 0 for r in current):
         consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer", strict=True).collect()
+
+
+def test_resume_points_as_kafka_starting_offsets(spark):
+    import json
+
+    from ordertide.streaming.resume import kafka_starting_offsets
+
+    starts = spark.createDataFrame([(0, 15), (3, 7)], "partition int, start_offset long")
+    assert json.loads(kafka_starting_offsets(starts, "orders.events")) == {"orders.events": {"0": 15, "3": 7}}
