@@ -312,3 +312,13 @@ def test_backlog_is_taken_in_bounded_batches(spark):
     await_query(q)
     assert len(q.recentProgress) == 4
     assert spark.read.parquet(f"{root}/docs").count() == 40
+
+
+def test_dedup_within_a_watermark(spark):
+    root = work_dir(spark, "dedup-within")
+    log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
+    spark.createDataFrame(_rows([_order(1), _order(1), _order(2), None, None]), SCHEMA).write.parquet(log_dir)
+    q = live.start_distinct_payloads(spark, TopicLog(path=log_dir), out, ckpt, once=True, within="1 hour")
+    await_query(q)
+    got = spark.read.parquet(out).collect()
+    assert sorted(bytes(r["value"]) if r["value"] is not None else b"" for r in got) == sorted([b"", b"", _order(1), _order(2)])
