@@ -136,8 +136,9 @@ class TopicLog:
         ``max_per_trigger`` caps files per batch.  ``tolerate_missing``
         skips data that expired (Kafka) or files removed after listing.
         ``parallelism`` asks for at least that many tasks per micro-batch:
-        Kafka splits partitions by offset range (``minPartitions``); a file
-        log with fewer files than that spreads each batch round-robin.
+        Kafka splits partitions by offset range (``minPartitions``), without
+        a shuffle; a file log spreads each batch round-robin over that many
+        tasks (a shuffle), so leave it unset when batches span many files.
         """
         if self.is_kafka:
             if not topics:
