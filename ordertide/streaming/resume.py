@@ -61,8 +61,10 @@ class CommittingTableWriter:
     """``foreachBatch`` body: append typed rows to the table, then commit positions.
 
     A batch whose commit is already in the log (a retry after a crash
-    following the commit) is skipped.  Delta targets also get Spark's
-    idempotent-write options keyed by the batch id.
+    following the commit) is skipped.  Only the first batch after a
+    (re)start can be such a retry, so the log is consulted once per start,
+    not per batch.  Delta targets also get Spark's idempotent-write options
+    keyed by the batch id.
     """
 
     def __init__(self, table_path: str, commits_path: str, group: str, query_tag: str, fmt: str = "parquet"):
@@ -71,6 +73,7 @@ class CommittingTableWriter:
         self.group = group
         self.query_tag = query_tag
         self.fmt = fmt
+        self._first_batch = True
 
     def _already_committed(self, batch: DataFrame, tag: str) -> bool:
         spark = batch.sparkSession
@@ -84,7 +87,8 @@ class CommittingTableWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.query_tag}:batch={batch_id}"
-        if self._already_committed(batch, tag):
+        first, self._first_batch = self._first_batch, False
+        if first and self._already_committed(batch, tag):
             return
         b = batch.persist()
         try:

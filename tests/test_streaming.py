@@ -322,3 +322,17 @@ def test_dedup_within_a_watermark(spark):
     await_query(q)
     got = spark.read.parquet(out).collect()
     assert sorted(bytes(r["value"]) if r["value"] is not None else b"" for r in got) == sorted([b"", b"", _order(1), _order(2)])
+
+
+def test_resumed_table_ingest_skips_a_batch_it_already_committed(spark):
+    root = work_dir(spark, "resume-skip")
+    table, commits_path = f"{root}/table", f"{root}/commits"
+    records = spark.createDataFrame(_rows([_order(i) for i in range(5)]), SCHEMA)
+    first = resume.CommittingTableWriter(table, commits_path, "g", "tag")
+    first(records, 0)
+    # A restart re-runs batch 0: its commit is in the log, so nothing is added.
+    again = resume.CommittingTableWriter(table, commits_path, "g", "tag")
+    again(records, 0)
+    again(records, 1)
+    assert spark.read.parquet(table).count() == 10
+    assert sorted(r["metadata"] for r in spark.read.parquet(commits_path).collect()) == ["tag:batch=0", "tag:batch=1"]
