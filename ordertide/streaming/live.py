@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,13 +72,15 @@ def start_minute_counts(
 
 
 def read_minute_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current per-minute counts: the latest stored version of each window."""
+    """The current per-minute counts: the latest stored version of each window.
+
+    The latest version is the one with the largest batch id, picked by an
+    aggregate that combines map-side rather than by sorting every version.
+    """
     versions = spark.read.parquet(out_path)
-    latest = F.row_number().over(Window.partitionBy("window_start").orderBy(F.col("batch_id").desc()))
-    return (
-        versions.withColumn("_v", latest)
-        .where(F.col("_v") == 1)
-        .select("window_start", "messages", "orders", "amount_sum")
+    latest = F.max(F.struct("batch_id", "messages", "orders", "amount_sum")).alias("_v")
+    return versions.groupBy("window_start").agg(latest).select(
+        "window_start", "_v.messages", "_v.orders", "_v.amount_sum"
     )
 
 
