@@ -39,7 +39,11 @@ def _folders(spark: SparkSession, label: str, *names: str) -> list[str]:
 def ingest_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Stream the topic into a new order table; the table's rows once the log is read."""
     table, checkpoint = _folders(spark, "ingest-table", "table", "checkpoint")
-    await_query(ingest.start_table_ingest(spark, topic_log(data_dir), table, checkpoint, topic=topic, once=True))
+    await_query(
+        ingest.start_table_ingest(
+            spark, topic_log(data_dir), table, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+        )
+    )
     return spark.read.parquet(table).select(*INGESTED_COLUMNS)
 
 
@@ -47,7 +51,9 @@ def stream_trigger(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
                    timeout_seconds: float | None = None) -> DataFrame:
     """Run the table ingest (one-shot, or every 10 s until the timeout) and count what it stored."""
     table, checkpoint = _folders(spark, "trigger", "table", "checkpoint")
-    q = ingest.start_table_ingest(spark, topic_log(data_dir), table, checkpoint, topic=topic, once=once)
+    q = ingest.start_table_ingest(
+        spark, topic_log(data_dir), table, checkpoint, topic=topic, once=once, parallelism=_cores(spark)
+    )
     await_query(q, timeout_seconds)
     stored = spark.read.parquet(table).count()
     return spark.createDataFrame([(stored, records_read(q))], "rows_stored long, records_read long")
@@ -115,7 +121,11 @@ def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
 def order_counts_per_minute_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages, orders and order value per minute of record time, kept by a streaming aggregate."""
     out, checkpoint = _folders(spark, "per-minute", "counts", "checkpoint")
-    await_query(live.start_minute_counts(spark, topic_log(data_dir), out, checkpoint, topic=topic, once=True))
+    await_query(
+        live.start_minute_counts(
+            spark, topic_log(data_dir), out, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+        )
+    )
     return live.read_minute_counts(spark, out)
 
 
@@ -159,7 +169,8 @@ def resume_table_ingest(
     table, new_commits, checkpoint = _folders(spark, "resume-table", "table", "commits", "checkpoint")
     await_query(
         resume.start_resumed_table_ingest(
-            spark, log, starts, table, new_commits, checkpoint, group=group, topic=topic, once=True
+            spark, log, starts, table, new_commits, checkpoint, group=group, topic=topic, once=True,
+            parallelism=_cores(spark),
         )
     )
     return spark.read.parquet(table).select(*INGESTED_COLUMNS)
@@ -188,7 +199,8 @@ def resume_document_ingest(
     )
     await_query(
         resume.start_resumed_document_ingest(
-            spark, log, starts, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True
+            spark, log, starts, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True,
+            parallelism=_cores(spark),
         )
     )
     return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")

@@ -44,6 +44,7 @@ def start_minute_counts(
     topic: str = DEFAULT_TOPIC,
     once: bool = False,
     late_tolerance: str | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Keep per-minute counts up to date; each batch appends the windows it changed.
 
@@ -62,7 +63,7 @@ def start_minute_counts(
         )
 
     return (
-        minute_counts(log.stream(spark, [topic]), late_tolerance)
+        minute_counts(log.stream(spark, [topic], parallelism=parallelism), late_tolerance)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)

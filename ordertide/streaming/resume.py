@@ -124,10 +124,14 @@ class CommittingDocumentWriter(DocumentBatchWriter):
         commit_rows(classified, self.group, tag).write.mode("append").parquet(self.commits_path)
 
 
-def _resumed_stream(spark, log: TopicLog, starts: DataFrame, topic: str) -> DataFrame:
+def _resumed_stream(
+    spark, log: TopicLog, starts: DataFrame, topic: str, parallelism: int | None = None
+) -> DataFrame:
     if log.is_kafka:
-        return log.stream(spark, [topic], starting_offsets=kafka_starting_offsets(starts, topic))
-    return _from_starts(log.stream(spark, [topic]), starts)
+        return log.stream(
+            spark, [topic], starting_offsets=kafka_starting_offsets(starts, topic), parallelism=parallelism
+        )
+    return _from_starts(log.stream(spark, [topic], parallelism=parallelism), starts)
 
 
 def start_resumed_table_ingest(
@@ -143,9 +147,10 @@ def start_resumed_table_ingest(
     query_tag: str = "table-ingest",
     once: bool = False,
     fmt: str = "parquet",
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Restart the table ingest from ``starts``, committing positions after each batch."""
-    stream = _resumed_stream(spark, log, starts, topic)
+    stream = _resumed_stream(spark, log, starts, topic, parallelism)
     writer = CommittingTableWriter(table_path, commits_path, group, query_tag, fmt)
     return (
         stream.writeStream.foreachBatch(writer)
@@ -168,10 +173,11 @@ def start_resumed_document_ingest(
     topic: str = DEFAULT_TOPIC,
     query_tag: str = "document-ingest",
     once: bool = False,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Restart the document consumer from ``starts``; positions commit after documents are written."""
     prepare_session(spark)
-    classified = classify_stream(_resumed_stream(spark, log, starts, topic))
+    classified = classify_stream(_resumed_stream(spark, log, starts, topic, parallelism))
     writer = CommittingDocumentWriter(documents_path, quarantine_path, commits_path, group, query_tag)
     return (
         classified.writeStream.foreachBatch(writer)
