@@ -132,6 +132,13 @@ TYPED_EDGES = [
     ('{"order_id":true}', "true", None, None),
     ('{"order_id":{"b": [1, 2]}}', '{"b":[1,2]}', None, None),
     ('{"order_id":"a","x":[1,2}', None, None, None),
+    ('{"order_id":"a","amount":"INF"}', "a", None, None),
+    ('{"order_id":"a","amount":"nan"}', "a", None, None),
+    ('{"order_id":"a","amount":"+Infinity"}', "a", float("inf"), None),
+    ('{"order_id":"a","amount":" 1"}', "a", None, None),
+    ('{"order_id":"a","items":[{"qty":"3"}]}', "a", None, [(None, None, None)]),
+    ('{"order_id":"a","items":[{"qty":2147483648}]}', "a", None, [(None, None, None)]),
+    ('{"order_id":"a","items":[{"qty":-2147483648}]}', "a", None, [(None, -2147483648, None)]),
 ]
 
 
