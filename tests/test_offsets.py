@@ -118,9 +118,10 @@ def test_strict_resume_fails_on_expired_positions(spark, sf_small):
 
     plan = consumer_jobs.tolerate_data_loss(spark, sf_small).collect()
     assert plan and all(r["start_offset"] == max(r["committed_offset"], r["first_offset"] or 0) for r in plan)
-    if any(r["lost_offsets"] > 0 for r in plan):
-        with pytest.raises(RuntimeError):
-            consumer_jobs.tolerate_data_loss(spark, sf_small, strict=True)
+    # The legacy group sits below the oldest retained records.
+    assert any(r["lost_offsets"] > 0 for r in plan)
+    with pytest.raises(RuntimeError):
+        consumer_jobs.tolerate_data_loss(spark, sf_small, strict=True)
     current = consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer").collect()
     if all(r["lost_offsets"] == 0 for r in current):
         consumer_jobs.tolerate_data_loss(spark, sf_small, group="orders-docs-consumer", strict=True).collect()
