@@ -1,10 +1,12 @@
 """Run one job from the command line and show its result.
 
-    python -m ordertide <job> <data_dir> [--rows N] [--out PATH]
+    python -m ordertide <job> <data_dir> [--param NAME=VALUE ...] [--rows N] [--out PATH]
 
 ``job`` is the name of a function in ``ordertide.plans`` (for example
-``latest_orders`` or ``route_counts``).  With ``--out`` the full result is
-written as Parquet instead of shown.
+``latest_orders`` or ``route_counts``); ``--param`` passes its keyword
+parameters (``k=50``, ``topic=orders.backfill``; numbers and true/false
+are converted).  With ``--out`` the full result is written as Parquet
+instead of shown.
 """
 
 from __future__ import annotations
@@ -26,16 +28,32 @@ def find_job(name: str):
     raise SystemExit(f"no job named {name!r}")
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` with VALUE read as an int, a float, a boolean or text."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    if value.lower() in ("true", "false"):
+        return name, value.lower() == "true"
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ordertide", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
+    parser.add_argument("--param", action="append", default=[], help="job parameter NAME=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--out", help="write the whole result as Parquet here")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"ordertide-{args.job}").getOrCreate()
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **dict(parse_param(p) for p in args.param))
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordertide.__main__ import find_job
+from ordertide.__main__ import find_job, parse_param
 from ordertide.plans import table_jobs, topic_jobs
 
 
@@ -13,3 +13,12 @@ def test_find_job():
         find_job("no_such_job")
     with pytest.raises(SystemExit):
         find_job("F")
+
+
+def test_parse_param():
+    assert parse_param("k=50") == ("k", 50)
+    assert parse_param("threshold_seconds=2.5") == ("threshold_seconds", 2.5)
+    assert parse_param("strict=true") == ("strict", True)
+    assert parse_param("topic=orders.backfill") == ("topic", "orders.backfill")
+    with pytest.raises(SystemExit):
+        parse_param("nothing")
