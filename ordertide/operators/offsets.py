@@ -35,6 +35,19 @@ def partition_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def topic_summary(records: DataFrame) -> DataFrame:
+    """Each topic with its partitions that hold records, its records and its time span."""
+    per_partition = records.groupBy(*_PART).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+    )
+    return per_partition.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("_n").alias("records"),
+        F.min("_first").alias("first_record_time"),
+        F.max("_last").alias("last_record_time"),
+    )
+
+
 def number_records(records: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
     """Add ``n``: the position from 1 in (topic, partition, offset) order.
 

@@ -55,6 +55,18 @@ FROM topic_messages GROUP BY topic, "partition"
 """
 
 
+def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics with their partition count, records and first and last record time."""
+    return offsets.topic_summary(topic_records(spark, data_dir))
+
+
+TOPIC_SUMMARY_SQL = """
+SELECT topic, count(DISTINCT "partition") AS partitions, count(*) AS records,
+       min("timestamp") AS first_record_time, max("timestamp") AS last_record_time
+FROM topic_messages GROUP BY topic
+"""
+
+
 def number_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record of the topic numbered from 1 by partition, then offset."""
     numbered = offsets.number_records(topic_records(spark, data_dir, topic))

@@ -48,6 +48,7 @@ CHECKED = [
     (table_jobs.order_status_by_day, table_jobs.ORDER_STATUS_BY_DAY_SQL),
     (consumer_jobs.commit_cadence, consumer_jobs.COMMIT_CADENCE_SQL),
     (topic_jobs.partition_throughput, topic_jobs.PARTITION_THROUGHPUT_SQL),
+    (topic_jobs.topic_summary, topic_jobs.TOPIC_SUMMARY_SQL),
 ]
 
 TABLES = ["topic_messages", "order_rows", "order_docs", "group_offsets"]
