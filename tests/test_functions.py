@@ -146,3 +146,20 @@ def test_preview_counts_code_points(spark):
     assert got[1] == (emoji * 60)[:100]
     assert got[2] == "  short  "
     assert got[3] == "�abc"
+
+
+def test_latest_orders_compare_text_not_instants(spark):
+    from ordertide.operators.orders import latest_orders, latest_orders_by_instant
+    from ordertide.schemas import ORDER_TABLE_SCHEMA
+
+    times = ["2024-01-01T00:00:07+00:00", None, "2023-12-31T23:00:00-03:00", "2024-01-01T00:00:07.000001+00:00"]
+    rows = [
+        (f"ord_{i:05d}", "cust_001", 1.0, "BRL", "paid", "web", t, None, datetime(2024, 1, 2, tzinfo=timezone.utc), None)
+        for i, t in enumerate(times)
+    ]
+    df = spark.createDataFrame(rows, ORDER_TABLE_SCHEMA)
+    by_text = [r["event_time"] for r in latest_orders(df).collect()]
+    assert by_text == [times[3], times[0], times[2], None]
+    by_instant = [r["event_time"] for r in latest_orders_by_instant(df).collect()]
+    # 2023-12-31T23:00-03:00 is 2024-01-01T02:00Z, the latest instant.
+    assert by_instant == [times[2], times[3], times[0], None]
