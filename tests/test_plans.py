@@ -64,3 +64,15 @@ def test_groupings_combine_map_side(spark, sf_small, plan, job):
     first_exchange = text.rfind("Exchange hashpartitioning")
     assert first_exchange > 0
     assert "partial_" in text[first_exchange:]
+
+
+def test_routing_stays_in_whole_stage_codegen(spark, sf_small, plan):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(topic_jobs.route_counts(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # Decode, parse, field look-ups and route all run in generated code,
+    # together with the map-side aggregate.
+    assert text.count("* Generate") == 4
+    assert "* HashAggregate" in text
