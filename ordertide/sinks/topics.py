@@ -7,10 +7,11 @@ each target partition continues from its previous end without gaps.
 Messages are dealt round-robin.  They are first staged as Parquet in the
 shared folder, each row stored with its input split ``s`` and its index
 ``i`` within the split (from ``monotonically_increasing_id``), so that every
-later read, and every task retry, sees the same numbering.  Row ``i`` of
-split ``s`` goes to partition ``i mod P`` at offset ``base(s, p) + i div P``,
-where ``base`` is a running sum over a small (splits x partitions) table
-built from per-split row counts, which read only the split column.  No
+later read, and every task retry, sees the same numbering.  The row's
+global number is ``g = before(s) + i``, where ``before`` is a running sum of
+per-split row counts (one small row per split; the counts read only the
+split column).  Row ``g`` goes to partition ``g mod P`` at offset
+``end(p) + g div P``, so every partition continues without gaps.  No
 shuffle of the messages is needed, and the stage is removed afterwards.
 """
 
@@ -28,9 +29,9 @@ from ordertide.sources.topics import TopicLog
 
 _LOCAL_BITS = 33
 
-# A (splits x partitions) offset table below this many rows is broadcast;
+# A per-split table (two longs a row) below this many rows is broadcast;
 # a larger one is joined by shuffle instead.
-BROADCAST_BASE_ROWS = 1_000_000
+BROADCAST_SPLIT_ROWS = 1_000_000
 
 
 def partition_ends(existing: DataFrame, topic: str) -> DataFrame:
@@ -73,36 +74,22 @@ def assign_offsets(
     if not partitions:
         raise ValueError(f"topic {topic!r} has no partitions to publish to")
     n_parts = len(partitions)
-    slotted = staged.withColumn("_slot", (F.col("_local") % n_parts).cast("int"))
     sizes = staged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
-    part_map = spark.createDataFrame(
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    if n_splits <= BROADCAST_SPLIT_ROWS:
+        before = F.broadcast(before)
+    slots = spark.createDataFrame(
         [(slot, p) for slot, p in enumerate(partitions)], "_slot int, partition int"
-    )
-    per_slot = sizes.select(
-        "_split", "_n", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("_slot")
-    ).withColumn(
-        "_cnt", F.greatest(F.lit(0), F.floor((F.col("_n") - F.col("_slot") + n_parts - 1) / n_parts))
-    )
-    earlier = Window.partitionBy("_slot").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (
-        per_slot.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-        .join(F.broadcast(part_map), "_slot")
-        .join(F.broadcast(ends), "partition", "left")
-        .select(
-            "_split",
-            "_slot",
-            "partition",
-            (F.coalesce("next_offset", F.lit(0)) + F.col("_before")).alias("_base"),
-        )
-    )
-    if n_splits * n_parts <= BROADCAST_BASE_ROWS:
-        bases = F.broadcast(bases)
-    out = slotted.join(bases, ["_split", "_slot"]).select(
+    ).join(F.broadcast(ends), "partition", "left")
+    numbered = staged.join(before, "_split").withColumn("_g", F.col("_before") + F.col("_local"))
+    dealt = numbered.withColumn("_slot", (F.col("_g") % n_parts).cast("int")).join(F.broadcast(slots), "_slot")
+    out = dealt.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
-        (F.col("_base") + F.floor(F.col("_local") / n_parts)).cast("long").alias("offset"),
+        (F.coalesce("next_offset", F.lit(0)) + F.floor(F.col("_g") / n_parts)).cast("long").alias("offset"),
         F.lit(published_at).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
