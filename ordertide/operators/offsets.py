@@ -238,33 +238,63 @@ def tail_records(records: DataFrame, instant) -> DataFrame:
     )
 
 
+_GROUP_KEY = ["group_id", "topic", "partition"]
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _previous_commit(commits: DataFrame) -> DataFrame:
+    """Add ``_prev_offset`` and ``_prev_time``: the commit before each commit.
+
+    Commits are ordered by time (ties: smaller offset first) within each
+    (group, topic, partition).  The order is followed within UTC-day
+    buckets; the first commit of a day takes the last commit of the
+    previous day with commits from a small per-day table, so no task holds
+    a group's whole commit history.
+    """
+    day = F.floor(F.unix_micros("commit_time") / F.lit(_MICROS_PER_DAY)).cast("long")
+    b = commits.withColumn("_day", day)
+    in_day = Window.partitionBy(*_GROUP_KEY, "_day").orderBy("commit_time", "committed_offset")
+    last = (
+        b.groupBy(*_GROUP_KEY, "_day")
+        .agg(F.max(F.struct("commit_time", "committed_offset")).alias("_last"))
+        .withColumn("_prior", F.lag("_last").over(Window.partitionBy(*_GROUP_KEY).orderBy("_day")))
+        .select(*_GROUP_KEY, "_day", "_prior")
+    )
+    within = b.withColumn("_lag", F.lag(F.struct("commit_time", "committed_offset")).over(in_day))
+    joined = within.join(last, [*_GROUP_KEY, "_day"])
+    prev = F.coalesce("_lag", "_prior")
+    return joined.select(
+        *commits.columns,
+        prev["committed_offset"].alias("_prev_offset"),
+        prev["commit_time"].alias("_prev_time"),
+    )
+
+
 def commit_rewinds(commits: DataFrame) -> DataFrame:
     """Commits that moved a group's position backwards on a partition.
 
-    Commits are ordered by time (ties: smaller offset first) within each
-    (group, topic, partition); a commit below the one before it is a
-    rewind, as after a consumer reset.  The window groups one partition's
-    commit history for one group, which is small next to the log.
+    A commit below the one before it (in commit-time order, ties by offset)
+    is a rewind, as after a consumer reset.
     """
-    key = ["group_id", "topic", "partition"]
-    w = Window.partitionBy(*key).orderBy("commit_time", "committed_offset")
-    with_prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
-    return with_prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
-        *key,
+    with_prev = _previous_commit(commits)
+    return with_prev.where(F.col("committed_offset") < F.col("_prev_offset")).select(
+        *_GROUP_KEY,
         "commit_time",
         "committed_offset",
-        "previous_offset",
-        (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_by"),
+        F.col("_prev_offset").alias("previous_offset"),
+        (F.col("_prev_offset") - F.col("committed_offset")).alias("rewound_by"),
     )
 
 
 def commit_cadence(commits: DataFrame) -> DataFrame:
-    """How often each group commits on each partition, and its longest silence."""
-    key = ["group_id", "topic", "partition"]
-    w = Window.partitionBy(*key).orderBy("commit_time", "committed_offset")
-    gap = (F.unix_micros("commit_time") - F.unix_micros(F.lag("commit_time").over(w))) / F.lit(1_000_000.0)
-    gaps = commits.withColumn("_gap", gap)
-    return gaps.groupBy(*key).agg(
+    """How often each group commits on each partition, and its longest silence.
+
+    The mean gap is (last - first) / (commits - 1); the longest gap needs
+    consecutive pairs, found as in ``commit_rewinds``.
+    """
+    gap = (F.unix_micros("commit_time") - F.unix_micros("_prev_time")) / F.lit(1_000_000.0)
+    gaps = _previous_commit(commits).withColumn("_gap", gap)
+    return gaps.groupBy(*_GROUP_KEY).agg(
         F.count(F.lit(1)).alias("commits"),
         F.min("commit_time").alias("first_commit"),
         F.max("commit_time").alias("last_commit"),

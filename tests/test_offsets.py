@@ -134,3 +134,23 @@ def test_resume_points_as_kafka_starting_offsets(spark):
 
     starts = spark.createDataFrame([(0, 15), (3, 7)], "partition int, start_offset long")
     assert json.loads(kafka_starting_offsets(starts, "orders.events")) == {"orders.events": {"0": 15, "3": 7}}
+
+
+def test_rewinds_and_gaps_across_day_boundaries(spark):
+    day = timedelta(days=1)
+    c = _commits(
+        spark,
+        [
+            ("g", "t", 0, 100, T0 + timedelta(hours=23), None),
+            ("g", "t", 0, 90, T0 + day + timedelta(minutes=5), "reset"),
+            ("g", "t", 0, 95, T0 + day + timedelta(minutes=5), None),
+            ("g", "t", 0, 120, T0 + 3 * day, None),
+            ("g", "t", 0, 110, T0 + 3 * day + timedelta(seconds=1), None),
+        ],
+    )
+    rewinds = [(r["committed_offset"], r["previous_offset"]) for r in offsets.commit_rewinds(c).orderBy("commit_time", "committed_offset").collect()]
+    assert rewinds == [(90, 100), (110, 120)]
+    (cad,) = offsets.commit_cadence(c).collect()
+    assert cad["commits"] == 5
+    assert cad["longest_gap_seconds"] == (2 * day - timedelta(minutes=5)).total_seconds()
+    assert cad["mean_gap_seconds"] == pytest.approx((3 * day + timedelta(seconds=1) - timedelta(hours=23)).total_seconds() / 4)
