@@ -130,8 +130,10 @@ def commit_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMIT_CADENCE_SQL = """
 SELECT group_id, topic, "partition", count(*) AS commits, min(commit_time) AS first_commit,
        max(commit_time) AS last_commit, max(gap) AS longest_gap_seconds, avg(gap) AS mean_gap_seconds
-FROM (SELECT *, (epoch_us(commit_time) - epoch_us(lag(commit_time) OVER (
-                   PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset))) / 1000000.0 AS gap
+FROM (SELECT *,
+             (epoch_us(commit_time) - epoch_us(lag(commit_time) OVER (
+                PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset)))
+             / 1000000.0 AS gap
       FROM group_offsets)
 GROUP BY ALL
 """

@@ -9,7 +9,7 @@ from ordertide.functions.orders import build_order_event as _build
 from ordertide.functions.orders import encode_order_json as _encode
 from ordertide.operators import orders as ops
 from ordertide.plans.layout import order_rows, table_path
-from ordertide.schemas import DEFAULT_TABLE_NAME
+from ordertide.schemas import DEFAULT_TABLE_NAME, ORDER_FIELDS
 from ordertide.sinks.tables import register_external_table
 from ordertide.sources.tables import read_order_table, resolve_order_table, table_exists_at
 
@@ -95,7 +95,7 @@ FROM order_rows WHERE order_id IS NOT NULL AND len(items) = 1
 def encode_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row encoded as UTF-8 JSON message bytes."""
     rows = order_rows(spark, data_dir)
-    order = F.struct(*[F.col(c) for c in ["order_id", "customer_id", "amount", "currency", "status", "source", "event_time", "items"]])
+    order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
     return rows.select("order_id", "timestamp", _encode(order).alias("value"))
 
 
