@@ -183,12 +183,40 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     ).drop("start_offset")
 
 
+def records_after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records a resumed consumer reads: at or after its position, all where it has none.
+
+    The start of a partition is the larger of the position and the first
+    retained offset, so "offset >= start" is the same as "offset >=
+    position" (or no position): the positions alone decide, with no pass
+    over the log to find first offsets.  ``positions`` (``partition,
+    committed_offset``) is one row per partition and is broadcast.
+    """
+    joined = records.join(F.broadcast(positions), "partition", "left")
+    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
+    return joined.where(keep).drop("committed_offset")
+
+
 def expired_resume(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """For each partition ``group`` committed on: what a tolerant resume skips and reads."""
-    t_records = records.where(F.col("topic") == topic)
-    firsts = t_records.groupBy("partition").agg(F.min("offset").alias("first_offset"))
+    """For each partition ``group`` committed on: what a tolerant resume skips and reads.
+
+    One pass over the topic's records gives both the first retained offset
+    and the records at or after the position (the same records as at or
+    after the start, see ``records_after_positions``).
+    """
     pos = group_positions(commits, group, topic)
-    plan = pos.join(firsts, "partition", "left").select(
+    seen = (
+        records.where(F.col("topic") == topic)
+        .select("partition", "offset")
+        .join(F.broadcast(pos), "partition")
+        .groupBy("partition")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.count_if(F.col("offset") >= F.col("committed_offset")).alias("rows_read"),
+        )
+    )
+    plan = pos.join(seen, "partition", "left")
+    return plan.select(
         "partition",
         "committed_offset",
         "first_offset",
@@ -196,20 +224,6 @@ def expired_resume(records: DataFrame, commits: DataFrame, group: str, topic: st
         F.coalesce(
             F.greatest(F.col("first_offset") - F.col("committed_offset"), F.lit(0)), F.lit(0)
         ).alias("lost_offsets"),
-    )
-    reads = (
-        t_records.select("partition", "offset")
-        .join(F.broadcast(plan.select("partition", "start_offset")), "partition")
-        .where(F.col("offset") >= F.col("start_offset"))
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).alias("rows_read"))
-    )
-    return plan.join(reads, "partition", "left").select(
-        "partition",
-        "committed_offset",
-        "first_offset",
-        "start_offset",
-        "lost_offsets",
         F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
     )
 

@@ -165,11 +165,11 @@ def resume_table_ingest(
 ) -> DataFrame:
     """Restart the table ingest from the group's committed positions; the rows it appended."""
     log = topic_log(data_dir)
-    starts = resume.frozen_starts(spark, topic_records(spark, data_dir), commits(spark, data_dir), group, topic)
+    positions = resume.frozen_positions(spark, commits(spark, data_dir), group, topic)
     table, new_commits, checkpoint = _folders(spark, "resume-table", "table", "commits", "checkpoint")
     await_query(
         resume.start_resumed_table_ingest(
-            spark, log, starts, table, new_commits, checkpoint, group=group, topic=topic, once=True,
+            spark, log, positions, table, new_commits, checkpoint, group=group, topic=topic, once=True,
             parallelism=_cores(spark),
         )
     )
@@ -193,13 +193,13 @@ def resume_document_ingest(
     """Restart the document consumer from its group's positions; the documents it stored."""
     prepare_session(spark)
     log = topic_log(data_dir)
-    starts = resume.frozen_starts(spark, topic_records(spark, data_dir), commits(spark, data_dir), group, topic)
+    positions = resume.frozen_positions(spark, commits(spark, data_dir), group, topic)
     docs, quarantine, new_commits, checkpoint = _folders(
         spark, "resume-docs", "documents", "quarantine", "commits", "checkpoint"
     )
     await_query(
         resume.start_resumed_document_ingest(
-            spark, log, starts, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True,
+            spark, log, positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True,
             parallelism=_cores(spark),
         )
     )

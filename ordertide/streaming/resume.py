@@ -18,29 +18,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.config import prepare_session
-from ordertide.operators.offsets import resume_starts
+from ordertide.operators.offsets import group_positions, records_after_positions
 from ordertide.schemas import DEFAULT_TOPIC
 from ordertide.sinks.tables import append_rows
 from ordertide.sources.topics import TopicLog
-from ordertide.streaming.ingest import DocumentBatchWriter, _from_starts, classify_stream, table_rows
+from ordertide.streaming.ingest import DocumentBatchWriter, classify_stream, table_rows
 from ordertide.streaming.runs import trigger_for
 
 
-def frozen_starts(spark: SparkSession, records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """Resume points computed once, before the stream starts.
+def frozen_positions(spark: SparkSession, commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """The group's positions on the topic, read once before the stream starts.
 
     One row per partition, so it is collected: a stream-static join would
-    otherwise recompute it from the growing log on every micro-batch.
+    otherwise re-read the commit log, which the resumed stream appends to,
+    on every micro-batch.  The log itself is not read: a position below
+    the oldest retained record simply keeps every retained record.
     """
-    rows = resume_starts(records, commits, group, topic).collect()
+    rows = group_positions(commits, group, topic).collect()
     return spark.createDataFrame(
-        [(r["partition"], r["start_offset"]) for r in rows], "partition int, start_offset long"
+        [(r["partition"], r["committed_offset"]) for r in rows], "partition int, committed_offset long"
     )
 
 
-def kafka_starting_offsets(starts: DataFrame, topic: str) -> str:
-    """The resume points as Kafka's ``startingOffsets`` JSON."""
-    per_partition = {str(r["partition"]): int(r["start_offset"]) for r in starts.collect()}
+def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
+    """The positions as Kafka's ``startingOffsets`` JSON.
+
+    Partitions without a position are left out and start at the earliest
+    offset; a position whose records expired starts at the earliest
+    retained one, since the stream tolerates data loss.
+    """
+    per_partition = {str(r["partition"]): int(r["committed_offset"]) for r in positions.collect()}
     return json.dumps({topic: per_partition})
 
 
@@ -125,19 +132,19 @@ class CommittingDocumentWriter(DocumentBatchWriter):
 
 
 def _resumed_stream(
-    spark, log: TopicLog, starts: DataFrame, topic: str, parallelism: int | None = None
+    spark, log: TopicLog, positions: DataFrame, topic: str, parallelism: int | None = None
 ) -> DataFrame:
     if log.is_kafka:
         return log.stream(
-            spark, [topic], starting_offsets=kafka_starting_offsets(starts, topic), parallelism=parallelism
+            spark, [topic], starting_offsets=kafka_starting_offsets(positions, topic), parallelism=parallelism
         )
-    return _from_starts(log.stream(spark, [topic], parallelism=parallelism), starts)
+    return records_after_positions(log.stream(spark, [topic], parallelism=parallelism), positions)
 
 
 def start_resumed_table_ingest(
     spark: SparkSession,
     log: TopicLog,
-    starts: DataFrame,
+    positions: DataFrame,
     table_path: str,
     commits_path: str,
     checkpoint: str,
@@ -149,8 +156,8 @@ def start_resumed_table_ingest(
     fmt: str = "parquet",
     parallelism: int | None = None,
 ) -> StreamingQuery:
-    """Restart the table ingest from ``starts``, committing positions after each batch."""
-    stream = _resumed_stream(spark, log, starts, topic, parallelism)
+    """Restart the table ingest from ``positions``, committing new ones after each batch."""
+    stream = _resumed_stream(spark, log, positions, topic, parallelism)
     writer = CommittingTableWriter(table_path, commits_path, group, query_tag, fmt)
     return (
         stream.writeStream.foreachBatch(writer)
@@ -163,7 +170,7 @@ def start_resumed_table_ingest(
 def start_resumed_document_ingest(
     spark: SparkSession,
     log: TopicLog,
-    starts: DataFrame,
+    positions: DataFrame,
     documents_path: str,
     quarantine_path: str,
     commits_path: str,
@@ -175,9 +182,9 @@ def start_resumed_document_ingest(
     once: bool = False,
     parallelism: int | None = None,
 ) -> StreamingQuery:
-    """Restart the document consumer from ``starts``; positions commit after documents are written."""
+    """Restart the document consumer from ``positions``; new ones commit after documents are written."""
     prepare_session(spark)
-    classified = classify_stream(_resumed_stream(spark, log, starts, topic, parallelism))
+    classified = classify_stream(_resumed_stream(spark, log, positions, topic, parallelism))
     writer = CommittingDocumentWriter(documents_path, quarantine_path, commits_path, group, query_tag)
     return (
         classified.writeStream.foreachBatch(writer)

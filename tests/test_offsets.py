@@ -93,6 +93,8 @@ def test_resume_starts_and_expired_resume(spark):
     assert starts == {0: 15, 1: 110, 2: 210}
     resumed = offsets.records_from(log, offsets.resume_starts(log, c, "g", "t"))
     assert resumed.count() == 5 + 10 + 10
+    after = offsets.records_after_positions(log, offsets.group_positions(c, "g", "t"))
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, resumed.collect()))
     plan = {r["partition"]: tuple(r)[1:] for r in offsets.expired_resume(log, c, "g", "t").collect()}
     assert plan[0] == (15, 10, 15, 0, 5)
     assert plan[1] == (3, 110, 110, 107, 10)
@@ -132,8 +134,8 @@ def test_resume_points_as_kafka_starting_offsets(spark):
 
     from ordertide.streaming.resume import kafka_starting_offsets
 
-    starts = spark.createDataFrame([(0, 15), (3, 7)], "partition int, start_offset long")
-    assert json.loads(kafka_starting_offsets(starts, "orders.events")) == {"orders.events": {"0": 15, "3": 7}}
+    positions = spark.createDataFrame([(0, 15), (3, 7)], "partition int, committed_offset long")
+    assert json.loads(kafka_starting_offsets(positions, "orders.events")) == {"orders.events": {"0": 15, "3": 7}}
 
 
 def test_rewinds_and_gaps_across_day_boundaries(spark):

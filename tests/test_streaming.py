@@ -181,9 +181,9 @@ def test_resume_commits_positions_after_each_batch(spark):
         [("g", "orders.events", 0, 104, T0, None)],
         "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string",
     )
-    starts = resume.frozen_starts(spark, log.read(spark), commits, "g", "orders.events")
+    positions = resume.frozen_positions(spark, commits, "g", "orders.events")
     q = resume.start_resumed_document_ingest(
-        spark, log, starts, f"{root}/docs", f"{root}/q", f"{root}/commits", f"{root}/ckpt", group="g", once=True
+        spark, log, positions, f"{root}/docs", f"{root}/q", f"{root}/commits", f"{root}/ckpt", group="g", once=True
     )
     await_query(q)
     assert spark.read.parquet(f"{root}/docs").count() == 6
