@@ -13,4 +13,6 @@ cluster over Kafka, Delta Lake or MongoDB where those connectors are
 installed.
 """
 
-__all__ = ["schemas", "config"]
+__version__ = "0.1.0"
+
+__all__ = ["schemas", "config", "__version__"]
