@@ -127,9 +127,13 @@ class DocumentBatchWriter:
         self.table_format = table_format
         self.writer_id = writer_id
 
+    # What the sinks read from a classified batch; the rest (the decoded
+    # text copy, the key) is not cached.
+    CACHED = ("topic", "partition", "offset", "value", "timestamp", "doc", "route", "_typed")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read once and cached while every sink is written.
-        classified = batch.persist()
+        classified = batch.select(*[c for c in self.CACHED if c in batch.columns]).persist()
         try:
             self.write(classified, batch_id)
         finally:
