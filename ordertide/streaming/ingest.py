@@ -68,20 +68,36 @@ def start_table_ingest(
     )
 
 
-def _rejects(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("route") != "order").select(
+def prepare_batch(classified: DataFrame) -> DataFrame:
+    """What the document-path sinks need from a classified batch, and no more.
+
+    Orders keep their document as JSON text and rejects a 100-character
+    preview; neither keeps the raw payload or the parsed VARIANT, so the
+    cached batch is small and each document is serialised once.
+    """
+    is_order = F.col("route") == "order"
+    extra = ["_typed"] if "_typed" in classified.columns else []
+    return classified.select(
         "topic",
         "partition",
         "offset",
-        "route",
-        payload_preview("value", 100).alias("preview"),
         "timestamp",
+        "route",
+        F.when(~is_order, payload_preview("value", 100)).alias("preview"),
+        F.when(is_order, F.to_json("doc")).alias("doc_json"),
+        *extra,
     )
 
 
-def _documents(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("route") == "order").select(
-        "topic", "partition", "offset", document_id().alias("_id"), F.to_json("doc").alias("doc")
+def _rejects(prepared: DataFrame) -> DataFrame:
+    return prepared.where(F.col("route") != "order").select(
+        "topic", "partition", "offset", "route", "preview", "timestamp"
+    )
+
+
+def _documents(prepared: DataFrame) -> DataFrame:
+    return prepared.where(F.col("route") == "order").select(
+        "topic", "partition", "offset", document_id().alias("_id"), F.col("doc_json").alias("doc")
     )
 
 
@@ -127,20 +143,17 @@ class DocumentBatchWriter:
         self.table_format = table_format
         self.writer_id = writer_id
 
-    # What the sinks read from a classified batch; the rest (the decoded
-    # text copy, the key) is not cached.
-    CACHED = ("topic", "partition", "offset", "value", "timestamp", "doc", "route", "_typed")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read once and cached while every sink is written.
-        classified = batch.select(*[c for c in self.CACHED if c in batch.columns]).persist()
+        # The batch is read once, reduced to what the sinks need, and
+        # cached while every sink is written.
+        prepared = prepare_batch(batch).persist()
         try:
-            self.write(classified, batch_id)
+            self.write(prepared, batch_id)
         finally:
-            classified.unpersist()
+            prepared.unpersist()
 
     def write(self, classified: DataFrame, batch_id: int) -> None:
-        """Write one classified micro-batch to every sink, keyed by ``batch_id``."""
+        """Write one prepared micro-batch (see ``prepare_batch``) to every sink, keyed by ``batch_id``."""
         write_documents(_documents(classified), self.documents_path, batch_id, mongo=self.mongo)
         write_quarantine(_rejects(classified), self.quarantine_path, batch_id)
         if self.table_path is not None:
