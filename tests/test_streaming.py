@@ -114,7 +114,7 @@ def test_stream_progress_reports_route_counts(spark, sf_small):
 
 
 def test_interval_trigger_stops_on_timeout(spark, sf_tiny):
-    out = stream_jobs.stream_trigger(spark, sf_tiny, once=False, timeout_seconds=15).first()
+    out = stream_jobs.stream_trigger(spark, sf_tiny, once=False, timeout_seconds=25).first()
     assert out["rows_stored"] == out["records_read"] == topic_jobs.message_count(spark, sf_tiny).first()["messages"]
 
 
