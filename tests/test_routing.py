@@ -51,6 +51,8 @@ EDGE_PAYLOADS = [
     (b"", {}, "invalid_json"),
     (b"   ", {}, "invalid_json"),
     (b' \t{"order_id":"a"}\n', {"order_id": "a"}, "order"),
+    (b'{"order_id":"\\ud83d\\ude00"}', {"order_id": "\U0001f600"}, "order"),
+    (b'{"order_id":"caf\xc3\xa9 \xf0\x9f\x98\x80"}', {"order_id": "caf\u00e9 \U0001f600"}, "order"),
     (b'{"order_id":"\xff"}', {"order_id": "�"}, "invalid_utf8"),
     (None, {}, "tombstone"),
 ]
