@@ -9,6 +9,7 @@ broker and is what the publishing jobs append to.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -227,3 +228,28 @@ def require_records(df: DataFrame, topic: str) -> DataFrame:
     if not df.select("partition").limit(1).collect():
         raise LookupError(f"topic {topic!r} has no partitions with records")
     return df
+
+
+def replay_partitions(spark: SparkSession, log: TopicLog, topic: str, partitions: Sequence[int]) -> DataFrame:
+    """Every retained record of the listed partitions; fails if any of them is missing.
+
+    On Kafka the partitions are assigned explicitly (the source fails for a
+    partition the topic does not have); on a file log each listed partition
+    must hold a record (one small aggregate, collected).
+    """
+    if log.is_kafka:
+        df = (
+            spark.read.format("kafka")
+            .options(**log.kafka)
+            .option("assign", json.dumps({topic: [int(p) for p in partitions]}))
+            .option("startingOffsets", "earliest")
+            .option("endingOffsets", "latest")
+            .load()
+        )
+        return df.select(*ENVELOPE_COLUMNS)
+    records = log.read(spark, [topic]).where(F.col("partition").isin([int(p) for p in partitions]))
+    present = {r["partition"] for r in records.select("partition").distinct().collect()}
+    missing = sorted(set(int(p) for p in partitions) - present)
+    if missing:
+        raise LookupError(f"topic {topic!r} has no records in partitions {missing}")
+    return records
