@@ -11,7 +11,8 @@ from ordertide.functions.parsing import parse_order_json
 from ordertide.functions.text import decode_utf8
 from ordertide.operators.routing import classify_messages, order_documents, route_counts
 
-# Edge payloads: (bytes, typed fields that are not null, route).
+# Edge payloads, made up for the test and many malformed on purpose:
+# (bytes, typed fields that are not null, route).
 EDGE_PAYLOADS = [
     (b'{"order_id":"a","amount":1}', {"order_id": "a", "amount": 1.0}, "order"),
     (b'{"order_id":"a","coupon":"z"}', {"order_id": "a"}, "order"),
@@ -117,7 +118,8 @@ def test_documents_are_the_sent_objects(spark, data_dir):
     assert len({d["_id"] for d in docs.values()}) == len(docs)
 
 
-# Typed parse of values that do not fit: (text, expected order_id, amount, items).
+# Typed parse of values that do not fit, made up for the test:
+# (text, expected order_id, amount, items).
 TYPED_EDGES = [
     ('{"order_id":"a","items":[1]}', "a", None, None),
     ('{"order_id":"a","items":[{"sku":"x"},5]}', "a", None, None),

@@ -45,6 +45,7 @@ def test_restart_reads_each_record_once(spark):
     reads = []
     for step in range(3):
         if step == 1:
+            # Sixty more made-up orders, a tombstone and a malformed payload.
             spark.createDataFrame(_rows([_order(i) for i in range(40, 100)] + [None, b"oops"], 40), SCHEMA).write.mode(
                 "append"
             ).parquet(log_dir)
@@ -278,6 +279,7 @@ def test_failed_batch_is_rerun_without_duplicates(spark):
     prepare_session(spark)
     root = work_dir(spark, "crash-rerun")
     log_dir, docs, quarantine, ckpt = f"{root}/log", f"{root}/docs", f"{root}/q", f"{root}/ckpt"
+    # Made-up orders plus a malformed payload, a tombstone and a heartbeat.
     values = [_order(i) for i in range(30)] + [b"not json", None, b'{"healthcheck":"ok"}']
     spark.createDataFrame(_rows(values), SCHEMA).write.parquet(log_dir)
     log = TopicLog(path=log_dir)
