@@ -22,7 +22,7 @@ values = st.recursive(
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=4), inner, max_size=4),
     max_leaves=12,
 )
-# Text that may follow a value: the pieces a wrapper trick could be fooled by.
+# Made-up text that may follow a value: the pieces a wrapper trick could be fooled by.
 junk = st.lists(
     st.sampled_from(["", " ", "\n", "]", "}", ",", ',"k":', ':', "1", "x", "[", "{", "null", '"s"', "] x [1", "} {"]),
     max_size=3,

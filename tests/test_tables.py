@@ -31,7 +31,8 @@ def test_register_with_awkward_names(spark, sf_small):
         register_external_table(spark, name, path)
         assert registered_over(spark, name, path)
         assert resolve_order_table(spark, name, path).count() == len(load_rows(sf_small, "order_rows"))
-    # A name the catalog cannot hold is refused as a name, not run as SQL.
+    # A made-up injection attempt: a name the catalog cannot hold is refused
+    # as a name, not run as SQL.
     register_external_table(spark, "victim", path)
     with pytest.raises(AnalysisException):
         register_external_table(spark, "x` USING parquet LOCATION '/'; DROP TABLE victim; --", path)
