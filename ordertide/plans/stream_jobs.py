@@ -27,8 +27,15 @@ from ordertide.streaming import ingest, live, resume
 from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def _cores(spark: SparkSession, data_dir: str) -> int | None:
+    """Tasks to spread each micro-batch over, when the log scans coarser than the cores.
+
+    A large log already reads as many splits per batch, so no spread (and
+    no per-batch shuffle) is asked for then.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    splits = topic_log(data_dir).read(spark).rdd.getNumPartitions()
+    return cores if splits < cores else None
 
 
 def _folders(spark: SparkSession, label: str, *names: str) -> list[str]:
@@ -41,7 +48,7 @@ def ingest_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     table, checkpoint = _folders(spark, "ingest-table", "table", "checkpoint")
     await_query(
         ingest.start_table_ingest(
-            spark, topic_log(data_dir), table, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+            spark, topic_log(data_dir), table, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
         )
     )
     return spark.read.parquet(table).select(*INGESTED_COLUMNS)
@@ -52,7 +59,7 @@ def stream_trigger(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
     """Run the table ingest (one-shot, or every 10 s until the timeout) and count what it stored."""
     table, checkpoint = _folders(spark, "trigger", "table", "checkpoint")
     q = ingest.start_table_ingest(
-        spark, topic_log(data_dir), table, checkpoint, topic=topic, once=once, parallelism=_cores(spark)
+        spark, topic_log(data_dir), table, checkpoint, topic=topic, once=once, parallelism=_cores(spark, data_dir)
     )
     await_query(q, timeout_seconds)
     stored = spark.read.parquet(table).count()
@@ -69,7 +76,7 @@ def ingest_to_documents(spark: SparkSession, data_dir: str, topic: str = DEFAULT
     docs, quarantine, checkpoint = _folders(spark, "ingest-docs", "documents", "quarantine", "checkpoint")
     await_query(
         ingest.start_document_ingest(
-            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
         )
     )
     return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")
@@ -83,7 +90,7 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
     await_query(
         ingest.start_both_paths(
             spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
-            parallelism=_cores(spark),
+            parallelism=_cores(spark, data_dir),
         )
     )
     return spark.read.parquet(ledger).select(
@@ -98,7 +105,7 @@ def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     )
     q = ingest.start_both_paths(
         spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
-        parallelism=_cores(spark),
+        parallelism=_cores(spark, data_dir),
     )
     await_query(q)
     rows = []
@@ -123,7 +130,7 @@ def order_counts_per_minute_stream(spark: SparkSession, data_dir: str, topic: st
     out, checkpoint = _folders(spark, "per-minute", "counts", "checkpoint")
     await_query(
         live.start_minute_counts(
-            spark, topic_log(data_dir), out, checkpoint, topic=topic, once=True, parallelism=_cores(spark)
+            spark, topic_log(data_dir), out, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
         )
     )
     return live.read_minute_counts(spark, out)
@@ -170,7 +177,7 @@ def resume_table_ingest(
     await_query(
         resume.start_resumed_table_ingest(
             spark, log, positions, table, new_commits, checkpoint, group=group, topic=topic, once=True,
-            parallelism=_cores(spark),
+            parallelism=_cores(spark, data_dir),
         )
     )
     return spark.read.parquet(table).select(*INGESTED_COLUMNS)
@@ -200,7 +207,7 @@ def resume_document_ingest(
     await_query(
         resume.start_resumed_document_ingest(
             spark, log, positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True,
-            parallelism=_cores(spark),
+            parallelism=_cores(spark, data_dir),
         )
     )
     return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")
