@@ -188,6 +188,35 @@ def document_field_types(docs: DataFrame) -> DataFrame:
     )
 
 
+def event_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How far record time trails event time in order messages, per topic.
+
+    Median, 90th and 99th percentile (one pass, rank error n/accuracy) and
+    the maximum, in seconds, over orders whose event_time reads as an
+    instant.  Negative delays (clock skew) are kept.
+    """
+    typed = computed_once(
+        records.select("topic", "timestamp", "value"),
+        o=parse_order_json(F.make_valid_utf8(F.col("value").cast("string"))),
+    )
+    orders = typed.where(F.col("o.order_id").isNotNull()).withColumn(
+        "_instant", event_time_instant("o.event_time")
+    ).where(F.col("_instant").isNotNull())
+    delay = (F.unix_micros("timestamp") - F.unix_micros("_instant")) / F.lit(1_000_000.0)
+    qs = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    agg = orders.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("orders"), qs.alias("_q"), F.max(delay).alias("max_seconds")
+    )
+    return agg.select(
+        "topic",
+        "orders",
+        F.col("_q")[0].alias("p50_seconds"),
+        F.col("_q")[1].alias("p90_seconds"),
+        F.col("_q")[2].alias("p99_seconds"),
+        "max_seconds",
+    )
+
+
 def last_heartbeat(records: DataFrame) -> DataFrame:
     """Heartbeats per partition and the record time of the last one."""
     c = classify_messages(records).where(F.col("route").isin("not_order", "order"))

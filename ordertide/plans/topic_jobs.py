@@ -234,6 +234,11 @@ def late_messages(spark: SparkSession, data_dir: str, threshold_seconds: float =
     return quality.late_messages(topic_records(spark, data_dir, parse=True), threshold_seconds)
 
 
+def event_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: median, 90th and 99th percentile and maximum of record time minus event time."""
+    return quality.event_delay_quantiles(topic_records(spark, data_dir, parse=True))
+
+
 def last_heartbeat(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Heartbeats per partition and when the last one arrived."""
     return quality.last_heartbeat(topic_records(spark, data_dir, topic, parse=True))
