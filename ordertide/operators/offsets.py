@@ -4,7 +4,8 @@ Per-partition sequential work (numbering records, finding offset gaps) is
 split into fixed-width offset buckets.  Offsets are unique within a
 partition, so a bucket holds at most ``OFFSET_BUCKET`` records however hot
 its partition is; a small per-bucket table carries what crosses bucket
-boundaries.  No task ever holds a whole partition.
+boundaries.  No task ever holds a whole partition.  Consumer commit
+histories are walked the same way in UTC-day buckets.
 """
 
 from __future__ import annotations
