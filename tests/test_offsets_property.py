@@ -41,3 +41,33 @@ def test_bucketed_numbering_and_gaps(spark, parts, width):
         s = sorted(offs)
         expected += [("t", p, a + 1, b - 1, b - a - 1) for a, b in zip(s, s[1:]) if b - a > 1]
     assert gaps == sorted(expected)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(
+    st.integers(min_value=0, max_value=120),
+    st.integers(min_value=1, max_value=7),
+    st.lists(st.integers(min_value=0, max_value=50), min_size=1, max_size=5),
+)
+def test_publish_offsets_continue_without_gaps(spark, n, splits, prior_ends):
+    from collections import Counter
+
+    from ordertide.config import work_dir
+    from ordertide.sinks.topics import publish
+    from ordertide.sources.topics import TopicLog
+
+    log = TopicLog(path=f"{work_dir(spark, 'publish-property')}/log")
+    # Made-up prior records: partition p currently ends at prior_ends[p].
+    prior = [(None, b"old", "t", p, o, T0, 0) for p, end in enumerate(prior_ends) for o in range(end)]
+    existing = spark.createDataFrame(prior, SCHEMA) if prior else spark.createDataFrame([], SCHEMA)
+    values = spark.createDataFrame([(None, f"m{i}".encode()) for i in range(n)], "key binary, value binary")
+    out = publish(spark, values.repartition(splits), log, "t", existing=existing, partitions=list(range(len(prior_ends))))
+    rows = out.collect()
+    assert Counter(bytes(r["value"]) for r in rows) == Counter(f"m{i}".encode() for i in range(n))
+    per = {}
+    for r in rows:
+        per.setdefault(r["partition"], []).append(r["offset"])
+    for p, offs in per.items():
+        assert sorted(offs) == list(range(prior_ends[p], prior_ends[p] + len(offs)))
+    sizes = [len(per.get(p, [])) for p in range(len(prior_ends))]
+    assert max(sizes) - min(sizes) <= 1
