@@ -1,6 +1,7 @@
 """Strict JSON reading agrees with Python's json on generated text, trailing junk included."""
 
 import json
+from datetime import datetime, timezone
 
 from helpers import same_json, strict_json
 from hypothesis import given, settings
@@ -68,3 +69,28 @@ def test_routing_truthiness_matches_python(spark, batch):
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     got = {r["offset"]: r["route"] for r in classify_messages(df).select("offset", "route").collect()}
     assert got == {i: route(v) for _, _, i, v in rows}
+
+
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(
+    st.lists(
+        st.datetimes(
+            min_value=datetime(1900, 1, 1),
+            max_value=datetime(2200, 1, 1),
+            timezones=st.just(timezone.utc),
+        ).map(lambda d: d.replace(microsecond=0) if d.microsecond % 3 == 0 else d),
+        min_size=30,
+        max_size=30,
+    ),
+    st.sampled_from(["UTC", "America/Sao_Paulo", "Asia/Kolkata", "Pacific/Chatham"]),
+)
+def test_event_time_text_matches_isoformat(spark, instants, zone):
+    from ordertide.functions.instants import format_event_time
+
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in instants], "ts timestamp")
+        got = [r[0] for r in df.select(format_event_time("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [t.isoformat() for t in instants]
