@@ -94,3 +94,36 @@ def test_event_time_text_matches_isoformat(spark, instants, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [t.isoformat() for t in instants]
+
+
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(
+    st.lists(
+        st.tuples(
+            st.datetimes(min_value=datetime(1970, 1, 2), max_value=datetime(2100, 1, 1)),
+            st.integers(min_value=-12 * 60, max_value=14 * 60),
+            st.integers(min_value=0, max_value=6),
+            st.booleans(),
+        ),
+        min_size=30,
+        max_size=30,
+    )
+)
+def test_event_time_instant_reads_any_offset(spark, cases):
+    from datetime import timedelta
+
+    from ordertide.functions.instants import event_time_instant
+
+    texts, expected = [], []
+    for local, minutes, digits, zulu in cases:
+        local = local.replace(microsecond=(local.microsecond // 10 ** (6 - digits)) * 10 ** (6 - digits) if digits else 0)
+        if zulu:
+            minutes = 0
+        sign = "+" if minutes >= 0 else "-"
+        zone = "Z" if zulu else f"{sign}{abs(minutes) // 60:02d}:{abs(minutes) % 60:02d}"
+        frac = f".{local.microsecond:06d}"[: digits + 1] if digits else ""
+        texts.append(local.strftime("%Y-%m-%dT%H:%M:%S") + frac + zone)
+        expected.append((local - timedelta(minutes=minutes)).replace(tzinfo=timezone.utc))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0].replace(tzinfo=timezone.utc) for r in df.select(event_time_instant("t")).collect()]
+    assert got == expected
