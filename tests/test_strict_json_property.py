@@ -127,3 +127,40 @@ def test_event_time_instant_reads_any_offset(spark, cases):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0].replace(tzinfo=timezone.utc) for r in df.select(event_time_instant("t")).collect()]
     assert got == expected
+
+
+text = st.one_of(st.none(), st.text(st.characters(blacklist_categories=("Cs",)), max_size=12))
+doubles = st.one_of(st.none(), st.floats(width=64))
+items = st.one_of(
+    st.none(),
+    st.lists(
+        st.tuples(text, st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)), doubles),
+        max_size=3,
+    ),
+)
+orders = st.tuples(text, text, doubles, text, text, text, text, items)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(st.lists(orders, min_size=25, max_size=25))
+def test_encode_then_parse_returns_the_record(spark, batch):
+    import math
+
+    from ordertide.functions.orders import encode_order_json
+    from ordertide.functions.parsing import parse_order_json
+    from ordertide.functions.text import decode_utf8
+    from ordertide.schemas import ORDER_SCHEMA
+
+    # Made-up order records, with odd text and non-finite amounts on purpose.
+    df = spark.createDataFrame([(o,) for o in batch], f"o {ORDER_SCHEMA.simpleString()}")
+    back = df.select("o", parse_order_json(decode_utf8(encode_order_json("o"))).alias("p")).collect()
+
+    def same(a, b):
+        if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+            return True
+        if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+            return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+        return a == b
+
+    for r in back:
+        assert same(r["o"], r["p"]), r["o"]
