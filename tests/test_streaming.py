@@ -7,6 +7,7 @@ import json
 import pytest
 from helpers import load_rows, route, same_json, strict_json
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordertide.config import prepare_session, work_dir
 from ordertide.operators.offsets import resume_starts
@@ -65,7 +66,8 @@ def test_declared_schema_growth_adds_a_column(spark):
     spark.createDataFrame(_rows([coupon]), SCHEMA).write.parquet(log_dir)
     await_query(ingest.start_table_ingest(spark, log, table, ckpt, once=True))
     spark.createDataFrame(_rows([coupon], 1), SCHEMA).write.mode("append").parquet(log_dir)
-    grown = ORDER_SCHEMA.add("coupon", "string")
+    # A new schema: StructType.add would grow the shared one in place.
+    grown = StructType(ORDER_SCHEMA.fields + [StructField("coupon", StringType(), True)])
     await_query(ingest.start_table_ingest(spark, log, table, ckpt, once=True, declared=grown))
     rows = read_order_table(spark, table).collect()
     assert sorted((r["coupon"] or "") for r in rows) == ["", "promo"]
