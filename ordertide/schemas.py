@@ -6,6 +6,10 @@
   timestamp, and ``coupon``, a column added to the table later).
 * ``COMMIT_SCHEMA`` - the consumer-group offset commit log.
 * ``DOCUMENT_SCHEMA`` - the order-document collection (id and JSON text).
+
+These objects are shared: to declare a grown schema, build a new one
+(``StructType(ORDER_SCHEMA.fields + [...])``), since ``StructType.add``
+changes a schema in place.
 """
 
 from pyspark.sql.types import (
