@@ -1,4 +1,4 @@
-"""Strict JSON reading agrees with Python's json on generated text, trailing junk included."""
+"""Property tests: strict JSON, truthiness, event-time text and instants, encoding round trip."""
 
 import json
 from datetime import datetime, timezone
