@@ -104,7 +104,8 @@ def insert_probe_document(
     doc = F.to_json(
         F.struct("order_id", "customer_id", "amount", "status", format_event_time("at").alias("event_time"))
     )
-    # Probes are keyed by their own id so that two probes never share a batch.
-    batch = int(now.timestamp() * 1_000_000)
+    # Each probe writes its own batch (a random 63-bit id), so two probes,
+    # even in the same microsecond, never replace each other.
+    batch = uuid.uuid4().int >> 65
     write_documents(row.select("_id", doc.alias("doc")), path, batch)
     return _id
