@@ -9,6 +9,7 @@ appended to the commit log, so the next restart continues from there.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from datetime import datetime, timezone
 
@@ -131,6 +132,10 @@ class CommittingDocumentWriter(DocumentBatchWriter):
         commit_rows(classified, self.group, tag).write.mode("append").parquet(self.commits_path)
 
 
+def _tag(kind: str, checkpoint: str) -> str:
+    return f"{kind}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+
+
 def _resumed_stream(
     spark, log: TopicLog, positions: DataFrame, topic: str, parallelism: int | None = None
 ) -> DataFrame:
@@ -151,14 +156,18 @@ def start_resumed_table_ingest(
     *,
     group: str,
     topic: str = DEFAULT_TOPIC,
-    query_tag: str = "table-ingest",
+    query_tag: str | None = None,
     once: bool = False,
     fmt: str = "parquet",
     parallelism: int | None = None,
 ) -> StreamingQuery:
-    """Restart the table ingest from ``positions``, committing new ones after each batch."""
+    """Restart the table ingest from ``positions``, committing new ones after each batch.
+
+    ``query_tag`` marks this query's commits (default: derived from the
+    checkpoint, so it is stable across restarts and distinct per query).
+    """
     stream = _resumed_stream(spark, log, positions, topic, parallelism)
-    writer = CommittingTableWriter(table_path, commits_path, group, query_tag, fmt)
+    writer = CommittingTableWriter(table_path, commits_path, group, query_tag or _tag("table", checkpoint), fmt)
     return (
         stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
@@ -178,14 +187,16 @@ def start_resumed_document_ingest(
     *,
     group: str,
     topic: str = DEFAULT_TOPIC,
-    query_tag: str = "document-ingest",
+    query_tag: str | None = None,
     once: bool = False,
     parallelism: int | None = None,
 ) -> StreamingQuery:
     """Restart the document consumer from ``positions``; new ones commit after documents are written."""
     prepare_session(spark)
     classified = classify_stream(_resumed_stream(spark, log, positions, topic, parallelism))
-    writer = CommittingDocumentWriter(documents_path, quarantine_path, commits_path, group, query_tag)
+    writer = CommittingDocumentWriter(
+        documents_path, quarantine_path, commits_path, group, query_tag or _tag("documents", checkpoint)
+    )
     return (
         classified.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
