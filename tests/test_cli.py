@@ -22,3 +22,11 @@ def test_parse_param():
     assert parse_param("topic=orders.backfill") == ("topic", "orders.backfill")
     with pytest.raises(SystemExit):
         parse_param("nothing")
+
+
+def test_main_writes_a_job_result(spark, sf_small, tmp_path):
+    from ordertide.__main__ import main
+
+    out = str(tmp_path / "latest")
+    main(["latest_orders", sf_small, "--param", "k=7", "--out", out])
+    assert spark.read.parquet(out).count() == 7
