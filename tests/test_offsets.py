@@ -156,3 +156,19 @@ def test_rewinds_and_gaps_across_day_boundaries(spark):
     assert cad["commits"] == 5
     assert cad["longest_gap_seconds"] == (2 * day - timedelta(minutes=5)).total_seconds()
     assert cad["mean_gap_seconds"] == pytest.approx((3 * day + timedelta(seconds=1) - timedelta(hours=23)).total_seconds() / 4)
+
+
+def test_key_skew_hot_key_and_unsigned_tie_break(spark):
+    from ordertide.operators.quality import key_skew
+
+    rows = []
+    # Made-up keyed records: on partition 0 one key holds a third of them.
+    for i in range(30):
+        key = b"hot" if i % 3 == 0 else bytes([65 + i % 7])
+        rows.append((key, b"v", "t", 0, i, T0, 0))
+    # On partition 1 two keys tie; 0x7f sorts before 0x80 as unsigned bytes.
+    rows += [(b"\x80", b"v", "t", 1, 0, T0, 0), (b"\x7f", b"v", "t", 1, 1, T0, 0), (None, b"v", "t", 1, 2, T0, 0)]
+    got = {r["partition"]: r for r in key_skew(_log(spark, rows)).collect()}
+    assert (bytes(got[0]["top_key"]), got[0]["top_key_records"], got[0]["records"]) == (b"hot", 10, 30)
+    assert (bytes(got[1]["top_key"]), got[1]["top_key_records"]) == (b"\x7f", 1)
+    assert (got[1]["records"], got[1]["keyed_records"], got[1]["distinct_keys"]) == (3, 2, 2)
