@@ -163,3 +163,19 @@ def test_latest_orders_compare_text_not_instants(spark):
     by_instant = [r["event_time"] for r in latest_orders_by_instant(df).collect()]
     # 2023-12-31T23:00-03:00 is 2024-01-01T02:00Z, the latest instant.
     assert by_instant == [times[2], times[3], times[0], None]
+
+
+def test_id_format_is_exact(spark):
+    from ordertide.operators.orders import malformed_ids
+    from ordertide.schemas import ORDER_TABLE_SCHEMA
+
+    # Made-up ids: a trailing newline, spaces, case and too few digits are all invalid.
+    ids = [("ord_12345", "cust_007"), ("ord_12345\n", "cust_007"), ("ord_1234", "cust_07"), (" ord_12345", "CUST_007"), ("ord_123456", None)]
+    rows = [(o, c, 1.0, None, None, None, None, None, datetime(2024, 1, 1, tzinfo=timezone.utc), None) for o, c in ids]
+    got = {(r["order_id"], r["customer_id"]): (r["bad_order_id"], r["bad_customer_id"]) for r in malformed_ids(spark.createDataFrame(rows, ORDER_TABLE_SCHEMA)).collect()}
+    assert got == {
+        ("ord_12345\n", "cust_007"): (True, False),
+        ("ord_1234", "cust_07"): (True, True),
+        (" ord_12345", "CUST_007"): (True, True),
+        ("ord_123456", None): (False, True),
+    }
