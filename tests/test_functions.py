@@ -179,3 +179,23 @@ def test_id_format_is_exact(spark):
         (" ord_12345", "CUST_007"): (True, True),
         ("ord_123456", None): (False, True),
     }
+
+
+def test_amount_mismatch_candidates_and_tolerance(spark):
+    from ordertide.operators.orders import amount_mismatch
+    from ordertide.schemas import ORDER_TABLE_SCHEMA
+
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up orders: (order_id, amount, items).
+    cases = [
+        ("exact", 20.0, [("a", 2, 10.0)]),
+        ("off_by_half_cent", 20.005, [("a", 2, 10.0)]),
+        ("off", 20.02, [("a", 2, 10.0)]),
+        ("two_lines", 31.5, [("a", 1, 10.25), ("b", 2, 10.62)]),
+        ("null_qty", 99.0, [("a", None, 10.0)]),
+        ("no_items", 5.0, []),
+        ("no_amount", None, [("a", 1, 1.0)]),
+    ]
+    rows = [(o, "cust_001", amt, None, None, None, None, items, at, None) for o, amt, items in cases]
+    got = {r["order_id"]: r["items_amount"] for r in amount_mismatch(spark.createDataFrame(rows, ORDER_TABLE_SCHEMA)).collect()}
+    assert got == {"off": 20.0, "two_lines": 31.49}
