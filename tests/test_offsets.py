@@ -172,3 +172,10 @@ def test_key_skew_hot_key_and_unsigned_tie_break(spark):
     assert (bytes(got[0]["top_key"]), got[0]["top_key_records"], got[0]["records"]) == (b"hot", 10, 30)
     assert (bytes(got[1]["top_key"]), got[1]["top_key_records"]) == (b"\x7f", 1)
     assert (got[1]["records"], got[1]["keyed_records"], got[1]["distinct_keys"]) == (3, 2, 2)
+
+
+def test_group_report_covers_partitions_with_records_or_commits(spark):
+    log = _log(spark, [(None, b"v", "t", 0, o, T0, 0) for o in (5, 6, 9)] + [(None, b"v", "t", 1, 3, T0, 0)])
+    c = _commits(spark, [("g", "t", 0, 7, T0, None), ("g", "t", 2, 40, T0, None), ("h", "t", 1, 1, T0, None)])
+    got = {r["partition"]: tuple(r)[1:] for r in offsets.consumer_group_report(log, c, "g", "t").collect()}
+    assert got == {0: (5, 10, 3, 7), 1: (3, 4, 1, None), 2: (None, None, 0, 40)}
