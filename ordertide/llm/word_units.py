@@ -1,0 +1,90 @@
+"""Byte-level BPE through the tokenizers library, one call per distinct word unit."""
+
+from __future__ import annotations
+
+import json
+import os
+from array import array
+from functools import lru_cache
+
+from ordertide.llm.common import cut_at_gaps
+
+
+class UnitEncoder:
+    """Encodes whole texts as the ``tokenizers`` file does, remembering word units.
+
+    A text is cut where a token must start (``cut_at_gaps``), and each distinct
+    unit goes through the library once. ``memory`` bounds the units remembered;
+    when it is full the memory starts anew. Results never depend on it.
+    """
+
+    def __init__(self, definition: str, memory: int = 400_000):
+        from tokenizers import Tokenizer
+
+        spec = json.loads(definition)
+        pre = spec.get("pre_tokenizer") or {}
+        if (
+            pre.get("type") != "ByteLevel"
+            or pre.get("add_prefix_space")
+            or not pre.get("use_regex", True)
+            or spec.get("normalizer")
+            or any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
+        ):
+            raise ValueError("word units need a byte-level tokenizer without normalizer")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(self.type).itemsize
+        self._memory = memory
+        self._first: dict[str, bytes] = {}
+        self._later: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], units: set[str], prefix: str) -> None:
+        new = list(units - known.keys())
+        if not new:
+            return
+        if len(known) + len(new) > self._memory:
+            known.clear()
+            new = list(units)
+        encoded = self._tokenizer.encode_batch_fast([prefix + u for u in new], add_special_tokens=False)
+        known.update((u, array(self.type, e.ids).tobytes()) for u, e in zip(new, encoded))
+
+    def units(self, text: str) -> tuple[list[str], list[bytes]]:
+        """The units of ``text`` and the ids of each, packed as ``type``."""
+        parts = cut_at_gaps(text)
+        head, tail = parts[0], parts[1:]
+        self._learn(self._first, {head}, "")
+        first = self._first[head]
+        try:
+            return parts, [first, *map(self._later.__getitem__, tail)]
+        except KeyError:
+            self._learn(self._later, set(tail), " ")
+            return parts, [first, *map(self._later.__getitem__, tail)]
+
+    def prepare(self, texts: list[str]) -> None:
+        """Learn the units of a batch of texts in one call of the library."""
+        units: set[str] = set()
+        for text in texts:
+            units.update(cut_at_gaps(text)[1:])
+            if len(units) > self._memory // 4:
+                self._learn(self._later, units, " ")
+                units = set()
+        self._learn(self._later, units, " ")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, packed as ``type``."""
+        return b"".join(self.units(text)[1])
+
+
+@lru_cache(maxsize=2)
+def unit_encoder(definition: str) -> UnitEncoder:
+    """One encoder for each tokenizer in a Python worker, kept between its tasks."""
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return UnitEncoder(definition)
+
+
+def read_definition(path: str) -> str:
+    with open(path, encoding="utf-8") as f:
+        return f.read()
