@@ -140,9 +140,8 @@ def write_archive(
 
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            encoder.prepare(texts)
-            for k, t in zip(batch.column(0).to_pylist(), texts):
-                ids = encoder.encode(t) + end
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
+                ids += end
                 keys.append(k)
                 parts.append(ids)
                 held += len(ids) // encoder.width

@@ -70,9 +70,9 @@ def count_tokens(
         encoder = unit_encoder(definition.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            encoder.prepare([t for t in texts if len(t) <= chunk])
+            whole = encoder.encode_all([t for t in texts if len(t) <= chunk])
             counted = [
-                (len(encoder.encode(t)) // encoder.width, 1) if len(t) <= chunk else count_in_chunks(encoder, t, chunk, overlap)
+                (len(next(whole)) // encoder.width, 1) if len(t) <= chunk else count_in_chunks(encoder, t, chunk, overlap)
                 for t in texts
             ]
             yield pa.RecordBatch.from_arrays(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 from ordertide.llm.common import cut_at_gaps
@@ -18,7 +19,7 @@ class UnitEncoder:
     when it is full the memory starts anew. Results never depend on it.
     """
 
-    def __init__(self, definition: str, memory: int = 400_000):
+    def __init__(self, definition: str, memory: int = 800_000):
         from tokenizers import Tokenizer
 
         spec = json.loads(definition)
@@ -36,6 +37,8 @@ class UnitEncoder:
         self._tokenizer.no_padding()
         self.type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = array(self.type).itemsize
+        self._tokenizer.model._resize_cache(0)
+        (self._line_feed,) = self._ids("\n")
         self._memory = memory
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
@@ -47,8 +50,20 @@ class UnitEncoder:
         if len(known) + len(new) > self._memory:
             known.clear()
             new = list(units)
-        encoded = self._tokenizer.encode_batch_fast([prefix + u for u in new], add_special_tokens=False)
-        known.update((u, array(self.type, e.ids).tobytes()) for u, e in zip(new, encoded))
+        # A line feed between two units is a token of its own, so many units can
+        # go through the library as one text.
+        lines = [u for u in new if prefix and "\n" not in u and u]
+        for begin in range(0, len(lines), 1000):
+            part = lines[begin : begin + 1000]
+            ids = self._ids("\n".join([prefix + u for u in part]))
+            ends = [i for i, x in enumerate(ids) if x == self._line_feed]
+            packed, width = array(self.type, ids).tobytes(), self.width
+            cuts = zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])
+            known.update(zip(part, (packed[a * width : b * width] for a, b in cuts)))
+        known.update((u, array(self.type, self._ids(prefix + u)).tobytes()) for u in new if u not in known)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def units(self, text: str) -> tuple[list[str], list[bytes]]:
         """The units of ``text`` and the ids of each, packed as ``type``."""
@@ -62,20 +77,25 @@ class UnitEncoder:
             self._learn(self._later, set(tail), " ")
             return parts, [first, *map(self._later.__getitem__, tail)]
 
-    def prepare(self, texts: list[str]) -> None:
-        """Learn the units of a batch of texts in one call of the library."""
-        units: set[str] = set()
-        for text in texts:
-            units.update(cut_at_gaps(text)[1:])
-            if len(units) > self._memory // 4:
-                self._learn(self._later, units, " ")
-                units = set()
-        self._learn(self._later, units, " ")
-
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed as ``type``."""
         return b"".join(self.units(text)[1])
 
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. New units of about a million characters are learnt at once."""
+        begin = 0
+        while begin < len(texts):
+            end, size, cut, units = begin, 0, [], set()
+            while end < len(texts) and size < 1 << 20:
+                cut.append(cut_at_gaps(texts[end]))
+                units.update(cut[-1][1:])
+                size, end = size + len(texts[end]), end + 1
+            self._learn(self._first, {parts[0] for parts in cut}, "")
+            self._learn(self._later, units, " ")
+            for parts in cut:
+                yield self._first[parts[0]] + b"".join(map(self._later.__getitem__, parts[1:]))
+            begin = end
+
 
 @lru_cache(maxsize=2)
 def unit_encoder(definition: str) -> UnitEncoder:
