@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.schemas import ORDER_SCHEMA
 
@@ -29,11 +30,21 @@ def parse_order_json(text: Column | str) -> Column:
     single quotes and bare NaN/Infinity are accepted, text after the first
     value is ignored, unknown fields are dropped, and a field that does not
     fit its type becomes null while the other fields are kept.  Null,
-    empty, blank, unreadable or non-object text gives a null record or a
-    record of nulls.  Names are case-sensitive and a repeated name keeps its
+    empty, blank, unreadable, cut-off or non-object text gives a null record.  Names are case-sensitive and a repeated name keeps its
     last value.
     """
-    return F.from_json(_col(text), ORDER_SCHEMA, LENIENT_JSON_OPTIONS)
+    return lenient_record(text, ORDER_SCHEMA)
+
+
+def lenient_record(text: Column | str, schema: StructType) -> Column:
+    """``parse_order_json`` for any record type.
+
+    A record parse keeps the fields before the place where a text was cut off.
+    A map parse of such text is null, so it tells whether the value is whole.
+    """
+    t = _col(text)
+    whole = F.from_json(t, "map<string,string>", LENIENT_JSON_OPTIONS).isNotNull()
+    return F.when(whole, F.from_json(t, schema, LENIENT_JSON_OPTIONS))
 
 
 def parse_document_json(text: Column | str) -> Column:

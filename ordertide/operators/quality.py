@@ -79,12 +79,17 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     payload sent very often (a heartbeat) costs one partial row per task.
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    agg = records.where(F.col("value").isNotNull()).groupBy("value").agg(
+    digests = records.select(F.sha2("value", 256).alias("_digest"), "timestamp", "partition", "offset", "value")
+    agg = digests.where(F.col("value").isNotNull()).groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("partition").alias("partitions"),
+        # At most one entry per partition of the topic.
+        F.size(F.collect_set("partition")).cast("long").alias("partitions"),
         first.alias("_first"),
     )
-    return agg.where(F.col("copies") >= 2).select(
+    # Only digests are grouped; the payload is fetched from the first copy.
+    repeated = agg.where(F.col("copies") >= 2)
+    held = digests.select("_digest", "value", F.struct("timestamp", "partition", "offset").alias("_first"))
+    return repeated.join(held, ["_digest", "_first"]).select(
         "value",
         "copies",
         "partitions",
@@ -95,10 +100,14 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """Document texts stored two or more times, with their smallest and largest ids."""
-    agg = docs.groupBy("doc").agg(
+    digests = docs.select("_id", "doc", F.sha2("doc", 256).alias("_digest"))
+    agg = digests.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id")
     )
-    return agg.where(F.col("copies") >= 2)
+    # Only digests are grouped; the text is fetched from the first document.
+    repeated = agg.where(F.col("copies") >= 2)
+    held = digests.select("_digest", F.col("_id").alias("first_id"), "doc")
+    return repeated.join(held, ["_digest", "first_id"]).select("doc", "copies", "first_id", "last_id")
 
 
 def key_skew(records: DataFrame) -> DataFrame:

@@ -11,21 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.config import prepare_session, work_dir
-from ordertide.plans.layout import commits, topic_log, topic_records
+from ordertide.plans.layout import commits, table_path, topic_log, topic_records
 from ordertide.schemas import (
     DEFAULT_TOPIC,
     DOCUMENT_GROUP,
-    ENVELOPE_COLUMNS,
+    ENVELOPE_SCHEMA,
     INGESTED_COLUMNS,
     ORDER_TABLE_COLUMNS,
     ORDER_TABLE_SCHEMA,
     TABLE_GROUP,
 )
 from ordertide.sinks.tables import start_stream_append
-from ordertide.sources.tables import read_order_table
+from ordertide.sources.tables import read_order_table, read_stored
+from ordertide.sources.topics import stream_parquet
 from ordertide.streaming import ingest, live, resume
 from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
 
+STORED_DOCUMENTS = "topic string, partition int, offset long, _id string, doc string"
+LEDGER = "topic string, partition int, offset long, route string, table_order_id string, stored_as_document boolean"
+PAYLOADS = "topic string, partition int, offset long, value binary, timestamp timestamp"
+
 
 def _cores(spark: SparkSession, data_dir: str) -> int | None:
     """Tasks to spread each micro-batch over, when the log scans coarser than the cores.
@@ -51,7 +56,7 @@ def ingest_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
             spark, topic_log(data_dir), table, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
         )
     )
-    return spark.read.parquet(table).select(*INGESTED_COLUMNS)
+    return read_order_table(spark, table, missing_ok=True).select(*INGESTED_COLUMNS)
 
 
 def stream_trigger(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, once: bool = True,
@@ -62,7 +67,7 @@ def stream_trigger(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
         spark, topic_log(data_dir), table, checkpoint, topic=topic, once=once, parallelism=_cores(spark, data_dir)
     )
     await_query(q, timeout_seconds)
-    stored = spark.read.parquet(table).count()
+    stored = read_order_table(spark, table, missing_ok=True).count()
     return spark.createDataFrame([(stored, records_read(q))], "rows_stored long, records_read long")
 
 
@@ -79,7 +84,7 @@ def ingest_to_documents(spark: SparkSession, data_dir: str, topic: str = DEFAULT
             spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
         )
     )
-    return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")
+    return read_stored(spark, docs, STORED_DOCUMENTS)
 
 
 def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -93,9 +98,7 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
             parallelism=_cores(spark, data_dir),
         )
     )
-    return spark.read.parquet(ledger).select(
-        "topic", "partition", "offset", "route", "table_order_id", "stored_as_document"
-    )
+    return read_stored(spark, ledger, LEDGER)
 
 
 def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -140,15 +143,15 @@ def dedup_messages_stream(spark: SparkSession, data_dir: str, topic: str = DEFAU
     """The topic with repeated payloads dropped, streamed into a table."""
     out, checkpoint = _folders(spark, "dedup", "payloads", "checkpoint")
     await_query(live.start_distinct_payloads(spark, topic_log(data_dir), out, checkpoint, topic=topic, once=True))
-    return spark.read.parquet(out).select("topic", "partition", "offset", "value", "timestamp")
+    return read_stored(spark, out, PAYLOADS)
 
 
 def topic_stream_read(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = (DEFAULT_TOPIC,)) -> DataFrame:
     """The topics read as an unbounded stream from the earliest offsets, as stored."""
     out, checkpoint = _folders(spark, "topic-stream", "records", "checkpoint")
     stream = topic_log(data_dir).stream(spark, list(topics))
-    await_query(start_stream_append(stream, out, checkpoint, trigger=trigger_for(True), merge_schema=False))
-    return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
+    await_query(start_stream_append(stream, out, checkpoint, trigger=trigger_for(True)))
+    return read_stored(spark, out, ENVELOPE_SCHEMA)
 
 
 TOPIC_STREAM_READ_SQL = """
@@ -160,9 +163,7 @@ FROM topic_messages WHERE topic IN ('orders.events')
 def table_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table read as a stream and appended, unfiltered, to a new table."""
     out, checkpoint = _folders(spark, "table-append", "table", "checkpoint")
-    stream = spark.readStream.schema(ORDER_TABLE_SCHEMA).format("parquet").option(
-        "pathGlobFilter", "order_rows.parquet"
-    ).load(data_dir)
+    stream = stream_parquet(spark, table_path(data_dir, "order_rows"), ORDER_TABLE_SCHEMA)
     await_query(start_stream_append(stream, out, checkpoint, trigger=trigger_for(True)))
     return read_order_table(spark, out).select(*ORDER_TABLE_COLUMNS)
 
@@ -180,7 +181,7 @@ def resume_table_ingest(
             parallelism=_cores(spark, data_dir),
         )
     )
-    return spark.read.parquet(table).select(*INGESTED_COLUMNS)
+    return read_order_table(spark, table, missing_ok=True).select(*INGESTED_COLUMNS)
 
 
 RESUME_TABLE_INGEST_COUNT_SQL = """
@@ -210,4 +211,4 @@ def resume_document_ingest(
             parallelism=_cores(spark, data_dir),
         )
     )
-    return spark.read.parquet(docs).select("topic", "partition", "offset", "_id", "doc")
+    return read_stored(spark, docs, STORED_DOCUMENTS)

@@ -49,7 +49,8 @@ def read_order_table(
     """
     reader = spark.read.format(fmt)
     if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+        # Every micro-batch has a folder of its own.
+        reader = reader.options(mergeSchema="true", recursiveFileLookup="true")
     try:
         df = reader.load(path)
     except AnalysisException as exc:
@@ -59,6 +60,18 @@ def read_order_table(
     return _conform(df, schema)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows that jobs have stored at ``path``; none where no batch has been written yet."""
+    try:
+        stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as exc:
+        if _is_missing_path(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    names = [f.name for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields]
+    return stored.select(*names)
+
+
 def _is_missing_path(exc: AnalysisException) -> bool:
     cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     code = cond() if cond else None

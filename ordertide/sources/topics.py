@@ -10,12 +10,12 @@ broker and is what the publishing jobs append to.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
@@ -156,14 +156,9 @@ class TopicLog:
             if parallelism:
                 reader = reader.option("minPartitions", str(parallelism))
             return reader.load().select(*ENVELOPE_COLUMNS)
-        folder, pattern = _folder_and_filter(self.path)
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-        reader = reader.option("ignoreMissingFiles", "true" if tolerate_missing else "false")
-        df = reader.load(folder)
+        df = stream_parquet(
+            spark, self.path, ENVELOPE_SCHEMA, max_files=max_per_trigger, tolerate_missing=tolerate_missing
+        )
         if topics:
             df = df.where(F.col("topic").isin(list(topics)))
         if parallelism:
@@ -202,12 +197,23 @@ def log_at(path: str) -> TopicLog:
     return TopicLog(path=path)
 
 
-def _folder_and_filter(path: str) -> tuple[str, str | None]:
-    # A streaming file source watches a folder; a single file is watched
-    # through its folder with a glob filter on its name.
-    if path.endswith(".parquet") and not path.endswith("/"):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, *, max_files: int | None = None, tolerate_missing: bool = True
+) -> DataFrame:
+    """New Parquet files at ``path`` as a stream, whether it is one file or a folder of them.
+
+    A streaming file source watches a folder, so a single file is watched
+    through its folder with a filter on its name.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).format("parquet")
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("ignoreMissingFiles", "true" if tolerate_missing else "false").load(path)
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:

@@ -14,20 +14,18 @@ fails the batch instead of dropping documents.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordertide.config import prepare_session
-from ordertide.functions.parsing import LENIENT_JSON_OPTIONS, parse_order_json
+from ordertide.functions.parsing import lenient_record, parse_order_json
 from ordertide.functions.text import decode_utf8, payload_preview
 from ordertide.operators.routing import ROUTES, classify_messages, document_id
 from ordertide.schemas import DEFAULT_TOPIC, ORDER_SCHEMA
 from ordertide.sinks.documents import write_documents
-from ordertide.sinks.tables import start_stream_append
+from ordertide.sinks.tables import start_stream_append, write_batch, writer_tag
 from ordertide.sources.topics import TopicLog
 from ordertide.streaming.runs import INGEST_METRIC, trigger_for
 
@@ -39,10 +37,7 @@ def table_rows(records: DataFrame, declared: StructType = ORDER_SCHEMA) -> DataF
     merges the new column in and older rows read it as null.
     """
     parsed = records.select(
-        parse_order_json(decode_utf8("value")).alias("_o")
-        if declared is ORDER_SCHEMA
-        else F.from_json(decode_utf8("value"), declared, LENIENT_JSON_OPTIONS).alias("_o"),
-        "timestamp",
+        lenient_record(decode_utf8("value"), declared).alias("_o"), "timestamp"
     )
     return parsed.select(*[F.col(f"_o.{f.name}").alias(f.name) for f in declared.fields], "timestamp")
 
@@ -160,18 +155,7 @@ class DocumentBatchWriter:
             rows = classified.select(
                 *[F.col(f"_typed.{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields], "timestamp"
             )
-            if self.table_format == "delta":
-                # Delta skips a (writer, batch) it has already committed.
-                (
-                    rows.write.format("delta")
-                    .mode("append")
-                    .option("txnAppId", self.writer_id)
-                    .option("txnVersion", int(batch_id))
-                    .option("mergeSchema", "true")
-                    .save(self.table_path)
-                )
-            else:
-                _write_batch_partition(rows, self.table_path, batch_id)
+            write_batch(rows, self.table_path, self.writer_id, batch_id, fmt=self.table_format)
         if self.ledger_path is not None:
             ledger = classified.select(
                 "topic",
@@ -263,9 +247,7 @@ def start_both_paths(
     """One read of ``topic`` feeding the order table, documents, quarantine and a route ledger.
 
     Each micro-batch is parsed once and cached while the sinks are written.
-    A Parquet table is partitioned by batch id (a retry replaces its own
-    batch); a Delta table is appended with Delta's idempotent-write options,
-    keyed by the checkpoint, so its layout matches the plain table ingest.
+    The table is written as by the plain table ingest.
     """
     prepare_session(spark)
     stream = log.stream(spark, [topic], parallelism=parallelism, max_per_trigger=max_per_trigger)
@@ -278,7 +260,7 @@ def start_both_paths(
         table_path=table_path,
         ledger_path=ledger_path,
         table_format=table_format,
-        writer_id=f"ordertide-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}",
+        writer_id=writer_tag(checkpoint),
     )
     return (
         classified.writeStream.foreachBatch(writer)

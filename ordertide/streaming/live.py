@@ -85,24 +85,17 @@ def read_minute_counts(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def distinct_payloads(records: DataFrame, within: str | None = None) -> DataFrame:
+def distinct_payloads(records: DataFrame) -> DataFrame:
     """Drop repeated sends: equal value bytes pass once; null values always pass.
 
-    Exact by default, which keeps every distinct payload in state.  With
-    ``within`` (say ``"1 hour"``), repeats are only caught within that delay
-    of record time and state older than the watermark is dropped.
+    The state holds a digest of each payload. A payload sent very often is
+    first reduced in 16 slices, so no single task gets all of its copies.
     """
-    keyed = records.withColumn(
-        "_null_id",
-        F.when(
-            F.col("value").isNull(),
-            F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")),
-        ),
+    own = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    keyed = records.withColumns(
+        {"_digest": F.coalesce(F.sha2("value", 256), own), "_slice": F.pmod("offset", F.lit(16))}
     )
-    if within:
-        deduped = keyed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["value", "_null_id"])
-    else:
-        deduped = keyed.dropDuplicates(["value", "_null_id"])
+    deduped = keyed.dropDuplicates(["_digest", "_slice"]).dropDuplicates(["_digest"])
     return deduped.select("topic", "partition", "offset", "value", "timestamp")
 
 
@@ -114,11 +107,11 @@ def start_distinct_payloads(
     *,
     topic: str = DEFAULT_TOPIC,
     once: bool = False,
-    within: str | None = None,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream ``topic`` into a table holding each distinct payload once."""
     return (
-        distinct_payloads(log.stream(spark, [topic]), within)
+        distinct_payloads(log.stream(spark, [topic], max_per_trigger=max_per_trigger))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

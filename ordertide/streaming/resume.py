@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertide.config import prepare_session
 from ordertide.operators.offsets import group_positions, records_after_positions
 from ordertide.schemas import DEFAULT_TOPIC
-from ordertide.sinks.tables import append_rows
+from ordertide.sinks.tables import write_batch
 from ordertide.sources.topics import TopicLog
 from ordertide.streaming.ingest import DocumentBatchWriter, classify_stream, table_rows
 from ordertide.streaming.runs import trigger_for
@@ -41,14 +41,15 @@ def frozen_positions(spark: SparkSession, commits: DataFrame, group: str, topic:
     )
 
 
-def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
-    """The positions as Kafka's ``startingOffsets`` JSON.
+def kafka_starting_offsets(positions: DataFrame, topic: str, partitions: int) -> str:
+    """The positions as Kafka's ``startingOffsets`` JSON, which has to name every partition.
 
-    Partitions without a position are left out and start at the earliest
-    offset; a position whose records expired starts at the earliest
+    ``partitions`` is the topic's number of partitions. Those without a
+    position start at the earliest offset (-2); a position whose records expired starts at the earliest
     retained one, since the stream tolerates data loss.
     """
-    per_partition = {str(r["partition"]): int(r["committed_offset"]) for r in positions.collect()}
+    known = {r["partition"]: int(r["committed_offset"]) for r in positions.collect()}
+    per_partition = {str(p): known.get(p, -2) for p in range(max([partitions, *(k + 1 for k in known)]))}
     return json.dumps({topic: per_partition})
 
 
@@ -71,8 +72,8 @@ class CommittingTableWriter:
     A batch whose commit is already in the log (a retry after a crash
     following the commit) is skipped.  Only the first batch after a
     (re)start can be such a retry, so the log is consulted once per start,
-    not per batch.  Delta targets also get Spark's idempotent-write options
-    keyed by the batch id.
+    not per batch.  A retry after a crash before the commit replaces the
+    rows it had written (``write_batch``).
     """
 
     def __init__(self, table_path: str, commits_path: str, group: str, query_tag: str, fmt: str = "parquet"):
@@ -100,18 +101,7 @@ class CommittingTableWriter:
             return
         b = batch.persist()
         try:
-            rows = table_rows(b)
-            if self.fmt == "delta":
-                (
-                    rows.write.format("delta")
-                    .mode("append")
-                    .option("txnAppId", self.query_tag)
-                    .option("txnVersion", int(batch_id))
-                    .option("mergeSchema", "true")
-                    .save(self.table_path)
-                )
-            else:
-                append_rows(rows, self.table_path, fmt=self.fmt)
+            write_batch(table_rows(b), self.table_path, self.query_tag, batch_id, fmt=self.fmt)
             commit_rows(b, self.group, tag).write.mode("append").parquet(self.commits_path)
         finally:
             b.unpersist()
@@ -137,13 +127,15 @@ def _tag(kind: str, checkpoint: str) -> str:
 
 
 def _resumed_stream(
-    spark, log: TopicLog, positions: DataFrame, topic: str, parallelism: int | None = None
+    spark, log: TopicLog, positions: DataFrame, topic: str, parallelism: int | None, max_per_trigger: int | None,
+    partitions: int | None,
 ) -> DataFrame:
+    bounds = {"parallelism": parallelism, "max_per_trigger": max_per_trigger}
     if log.is_kafka:
-        return log.stream(
-            spark, [topic], starting_offsets=kafka_starting_offsets(positions, topic), parallelism=parallelism
-        )
-    return records_after_positions(log.stream(spark, [topic], parallelism=parallelism), positions)
+        if not partitions:
+            raise ValueError("a resume from Kafka needs the topic's number of partitions")
+        return log.stream(spark, [topic], starting_offsets=kafka_starting_offsets(positions, topic, partitions), **bounds)
+    return records_after_positions(log.stream(spark, [topic], **bounds), positions)
 
 
 def start_resumed_table_ingest(
@@ -160,13 +152,15 @@ def start_resumed_table_ingest(
     once: bool = False,
     fmt: str = "parquet",
     parallelism: int | None = None,
+    max_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Restart the table ingest from ``positions``, committing new ones after each batch.
 
     ``query_tag`` marks this query's commits (default: derived from the
     checkpoint, so it is stable across restarts and distinct per query).
     """
-    stream = _resumed_stream(spark, log, positions, topic, parallelism)
+    stream = _resumed_stream(spark, log, positions, topic, parallelism, max_per_trigger, partitions)
     writer = CommittingTableWriter(table_path, commits_path, group, query_tag or _tag("table", checkpoint), fmt)
     return (
         stream.writeStream.foreachBatch(writer)
@@ -180,7 +174,7 @@ def start_resumed_document_ingest(
     spark: SparkSession,
     log: TopicLog,
     positions: DataFrame,
-    documents_path: str,
+    documents_path: str | None,
     quarantine_path: str,
     commits_path: str,
     checkpoint: str,
@@ -190,12 +184,16 @@ def start_resumed_document_ingest(
     query_tag: str | None = None,
     once: bool = False,
     parallelism: int | None = None,
+    max_per_trigger: int | None = None,
+    partitions: int | None = None,
+    mongo: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Restart the document consumer from ``positions``; new ones commit after documents are written."""
     prepare_session(spark)
-    classified = classify_stream(_resumed_stream(spark, log, positions, topic, parallelism))
+    classified = classify_stream(_resumed_stream(spark, log, positions, topic, parallelism, max_per_trigger, partitions))
     writer = CommittingDocumentWriter(
-        documents_path, quarantine_path, commits_path, group, query_tag or _tag("documents", checkpoint)
+        documents_path, quarantine_path, commits_path, group, query_tag or _tag("documents", checkpoint),
+        mongo=mongo,
     )
     return (
         classified.writeStream.foreachBatch(writer)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import StreamingQuery
+import time
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # The ingest's micro-batch interval in production.
 DEFAULT_INTERVAL = "10 seconds"
@@ -41,16 +44,49 @@ def observed(progress, name: str) -> dict:
     return row.asDict() if hasattr(row, "asDict") else dict(row)
 
 
-def records_read(query: StreamingQuery) -> int:
-    """Records taken in over the query's recorded micro-batches.
+class BatchCounter(StreamingQueryListener):
+    """Adds up the records of every micro-batch; Spark itself keeps only the latest reports."""
+
+    def __init__(self) -> None:
+        self.records: dict[str, dict[int, int]] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.records[str(event.runId)] = {}
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        taken = observed(p, INGEST_METRIC).get("records", p.numInputRows)
+        self.records.setdefault(str(p.runId), {})[int(p.batchId)] = int(taken or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+_counters: dict[int, BatchCounter] = {}
+
+
+def count_batches(spark: SparkSession) -> BatchCounter:
+    """The session's batch counter, added on first use; call it before a query starts."""
+    key = id(spark.sparkContext)
+    if key not in _counters:
+        _counters[key] = BatchCounter()
+        spark.streams.addListener(_counters[key])
+    return _counters[key]
+
+
+def records_read(query: StreamingQuery, wait_seconds: float = 30) -> int:
+    """Records taken in over all micro-batches of this run of the query.
 
     Uses the ``ingest`` metric when the query observes it (records of the
-    subscribed topic only), else the source's input rows.  Spark keeps the
-    latest ``spark.sql.streaming.numRecentProgressUpdates`` reports (100 by
-    default).
+    subscribed topic only), else the source's input rows. Reports arrive a
+    little later than the batches end, so the last one is waited for.
     """
-    total = 0
-    for p in query.recentProgress:
-        m = observed(p, INGEST_METRIC)
-        total += int(m["records"]) if "records" in m else int(p.numInputRows or 0)
-    return total
+    spark = SparkSession.getActiveSession()
+    batches = count_batches(spark).records.setdefault(str(query.runId), {})
+    last, until = query.lastProgress, time.monotonic() + wait_seconds
+    while last is not None and int(last["batchId"]) not in batches and time.monotonic() < until:
+        time.sleep(0.05)
+    return sum(batches.values())

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from ordertide.sources.tables import read_order_table
 from ordertide.config import work_dir
 from ordertide.functions.orders import SKUS, SOURCES, STATUSES, encode_order_json
 from ordertide.operators.generate import generate_order_stream, generate_orders
@@ -41,7 +42,7 @@ def test_publish_then_ingest_returns_the_orders(spark):
     log = TopicLog(path=f"{root}/log")
     publish(spark, messages, log, "orders.events", existing=spark.createDataFrame([], "topic string, partition int, offset long"), partitions=[0, 1, 2])
     await_query(start_table_ingest(spark, log, f"{root}/table", f"{root}/ckpt", once=True))
-    stored = spark.read.parquet(f"{root}/table").select(*ORDER_FIELDS)
+    stored = read_order_table(spark, f"{root}/table").select(*ORDER_FIELDS)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, orders.collect()))
 
 

@@ -135,7 +135,9 @@ def test_resume_points_as_kafka_starting_offsets(spark):
     from ordertide.streaming.resume import kafka_starting_offsets
 
     positions = spark.createDataFrame([(0, 15), (3, 7)], "partition int, committed_offset long")
-    assert json.loads(kafka_starting_offsets(positions, "orders.events")) == {"orders.events": {"0": 15, "3": 7}}
+    assert json.loads(kafka_starting_offsets(positions, "orders.events", 5)) == {
+        "orders.events": {"0": 15, "1": -2, "2": -2, "3": 7, "4": -2}
+    }
 
 
 def test_rewinds_and_gaps_across_day_boundaries(spark):

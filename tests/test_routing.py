@@ -148,7 +148,7 @@ TYPED_EDGES = [
 
 @pytest.mark.parametrize("text,order_id,amount,items", TYPED_EDGES)
 def test_typed_parse_nulls_what_does_not_fit(spark, text, order_id, amount, items):
-    o = spark.createDataFrame([(text,)], "t string").select(parse_order_json("t").alias("o")).first()["o"]
+    o = spark.createDataFrame([(text,)], "t string").select(parse_order_json("t").alias("o")).select("o.*").first()
     assert o["order_id"] == order_id
     assert o["amount"] == amount
     got_items = None if o["items"] is None else [tuple(i) for i in o["items"]]

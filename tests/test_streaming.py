@@ -9,6 +9,8 @@ from helpers import load_rows, route, same_json, strict_json
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordertide.schemas import ORDER_TABLE_SCHEMA
+from ordertide.sinks.tables import append_rows
 from ordertide.config import prepare_session, work_dir
 from ordertide.operators.offsets import resume_starts
 from ordertide.plans import stream_jobs, topic_jobs
@@ -52,7 +54,7 @@ def test_restart_reads_each_record_once(spark):
             ).parquet(log_dir)
         q = await_query(ingest.start_table_ingest(spark, log, table, ckpt, once=True))
         reads.append(records_read(q))
-    stored = spark.read.parquet(table)
+    stored = read_order_table(spark, table).drop("coupon")
     assert reads == [40, 62, 0]
     assert stored.count() == 102
     assert stored.where(F.col("order_id").isNull()).count() == 2
@@ -318,11 +320,11 @@ def test_backlog_is_taken_in_bounded_batches(spark):
     assert spark.read.parquet(f"{root}/docs").count() == 40
 
 
-def test_dedup_within_a_watermark(spark):
+def test_null_payloads_are_never_repeats(spark):
     root = work_dir(spark, "dedup-within")
     log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
     spark.createDataFrame(_rows([_order(1), _order(1), _order(2), None, None]), SCHEMA).write.parquet(log_dir)
-    q = live.start_distinct_payloads(spark, TopicLog(path=log_dir), out, ckpt, once=True, within="1 hour")
+    q = live.start_distinct_payloads(spark, TopicLog(path=log_dir), out, ckpt, once=True)
     await_query(q)
     got = spark.read.parquet(out).collect()
     assert sorted(bytes(r["value"]) if r["value"] is not None else b"" for r in got) == sorted([b"", b"", _order(1), _order(2)])
@@ -338,5 +340,66 @@ def test_resumed_table_ingest_skips_a_batch_it_already_committed(spark):
     again = resume.CommittingTableWriter(table, commits_path, "g", "tag")
     again(records, 0)
     again(records, 1)
-    assert spark.read.parquet(table).count() == 10
+    assert read_order_table(spark, table).count() == 10
     assert sorted(r["metadata"] for r in spark.read.parquet(commits_path).collect()) == ["tag:batch=0", "tag:batch=1"]
+
+
+def _log_of_files(spark, root, files, each=10):
+    for i in range(files):
+        rows = _rows([_order(each * i + j) for j in range(each)], each * i)
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/log.parquet")
+    return TopicLog(path=f"{root}/log.parquet")
+
+
+def test_every_batch_is_counted_when_few_reports_are_kept(spark):
+    root = work_dir(spark, "few-reports")
+    log = _log_of_files(spark, root, 5)
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        q = await_query(ingest.start_table_ingest(spark, log, f"{root}/table", f"{root}/ckpt", once=True, max_per_trigger=1))
+        assert len(q.recentProgress) <= 2
+        assert records_read(q) == 50 == read_order_table(spark, f"{root}/table").count()
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_ingest_resume_and_plain_appends_share_one_table(spark):
+    root = work_dir(spark, "shared-table")
+    log, table = _log_of_files(spark, root, 1), f"{root}/table"
+    append_rows(read_order_table(spark, table, missing_ok=True).union(spark.createDataFrame([("old",) + (None,) * 9], ORDER_TABLE_SCHEMA)), table)
+    await_query(ingest.start_table_ingest(spark, log, table, f"{root}/ckpt", once=True))
+    assert read_order_table(spark, table).count() == 11
+    _log_of_files(spark, root, 2)
+    positions = spark.createDataFrame([(0, 10)], "partition int, committed_offset long")
+    args = (spark, log, positions, table, f"{root}/commits", f"{root}/ckpt2")
+    await_query(resume.start_resumed_table_ingest(*args, group="g", once=True, max_per_trigger=1))
+    assert read_order_table(spark, table).count() == 21
+
+
+def test_a_crash_before_the_commit_adds_nothing_twice(spark, monkeypatch):
+    root = work_dir(spark, "crash")
+    table, commits_path = f"{root}/table", f"{root}/commits"
+    records = spark.createDataFrame(_rows([_order(i) for i in range(5)]), SCHEMA)
+    with monkeypatch.context() as m:
+        m.setattr(resume, "commit_rows", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            resume.CommittingTableWriter(table, commits_path, "g", "tag")(records, 0)
+    resume.CommittingTableWriter(table, commits_path, "g", "tag")(records, 0)
+    assert read_order_table(spark, table).count() == 5
+
+
+def test_streams_read_logs_and_tables_stored_as_folders(spark, sf_tiny):
+    root = work_dir(spark, "folders")
+    for name in ("topic_messages", "order_rows", "group_offsets"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (stream_jobs.ingest_to_table, stream_jobs.table_stream_append, stream_jobs.resume_document_ingest):
+        assert job(spark, root).count() == job(spark, sf_tiny).count() > 0
+
+
+def test_cut_off_text_gives_no_order_fields(spark):
+    # Made up: a payload that ends inside its items.
+    cut = b'{"order_id":"a","amount":1.5,"items":[{"sku": '
+    row = ingest.table_rows(spark.createDataFrame(_rows([cut]), SCHEMA)).drop("timestamp").first()
+    assert all(v is None for v in row)
