@@ -182,14 +182,27 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     grouped, turn = components(links), 0
     while True:
         labelled = buckets.join(grouped, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        further = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * stars_at_once + i)).alias("draw"), F.col("doc_id").alias("a"), F.col("component").alias("of_a"))) for i in range(stars_at_once)]
+        grown = grouped.groupBy("component").agg((F.count("*") + 1).alias("grown"))
+        labelled = labelled.join(grown, "component", "left").withColumn("grown", F.coalesce("grown", F.lit(1)))
+        further = [
+            F.min(
+                F.struct(
+                    F.xxhash64("doc_id", F.lit(turn * stars_at_once + i)).alias("draw"),
+                    F.col("doc_id").alias("a"),
+                    F.col("component").alias("of_a"),
+                    F.col("grown").alias("grown_a"),
+                )
+            )
+            for i in range(stars_at_once)
+        ]
         doubtful = labelled.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*further)).alias("centres")
         )
         left = reread(labelled.join(doubtful.where("low < high"), "bucket").drop("low", "high"), "open-buckets")
-        others = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "size", "centres")
-        around = others.where(F.col("size") > small).select("b", "of_b", F.inline("centres"))
-        pairs = around.where("of_a <> of_b").select("a", "b")
+        others = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "grown", "size", "centres")
+        around = others.where(F.col("size") > small).select("b", "of_b", "grown", F.inline("centres"))
+        # The smaller component looks for the larger one, not the reverse.
+        pairs = around.where("of_a <> of_b and grown <= grown_a").select("a", "b")
         if turn == 0:
             few = left.where(F.col("size") <= small).select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
             crossing = few.join(others, "bucket").where("a < b and of_a <> of_b")
