@@ -200,9 +200,9 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
         )
         left = reread(labelled.join(doubtful.where("low < high"), "bucket").drop("low", "high"), "open-buckets")
         others = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "grown", "size", "centres")
-        around = others.where(F.col("size") > small).select("b", "of_b", "grown", F.inline("centres"))
         # The smaller component looks for the larger one, not the reverse.
-        pairs = around.where("of_a <> of_b and grown <= grown_a").select("a", "b")
+        larger = F.expr("filter(centres, c -> c.of_a <> of_b and grown <= c.grown_a)")
+        pairs = others.where(F.col("size") > small).select("b", F.explode(larger["a"]).alias("a")).select("a", "b")
         if turn == 0:
             few = left.where(F.col("size") <= small).select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
             crossing = few.join(others, "bucket").where("a < b and of_a <> of_b")
