@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.config import work_dir
 from ordertide.sources.topics import spread_for_parsing as spread
 
-__all__ = ["documents", "lower_ascii", "reread", "spread", "token_counted", "words_of", "ASCII_SPACE"]
+__all__ = ["documents", "lower_ascii", "reread", "spread", "token_counted", "words_of", "ASCII_SPACE", "SPACES"]
 
 # Words are what lies between these characters: space, tab and the line breaks.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -59,9 +59,9 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 # Every character that some tokenizer's pattern may take for white space.
-_SPACES = r"\t-\r\x1c-\x20\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WIDE_GAP = re.compile(f"[{_SPACES}] ")
-_GAP = re.compile(f"(?<=[^{_SPACES}]) ")
+SPACES = r"\t-\r\x1c-\x20\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WIDE_GAP = re.compile(f"[{SPACES}] ")
+_GAP = re.compile(f"(?<=[^{SPACES}]) ")
 
 
 def cut_at_gaps(text: str) -> list[str]:

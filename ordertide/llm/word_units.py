@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
-from ordertide.llm.common import cut_at_gaps
+from ordertide.llm.common import ASCII_SPACE, SPACES, cut_at_gaps
+
+# Visible characters with single line feeds between them.
+_LINES = re.compile(f"[^{SPACES}]+(?:\n[^{SPACES}]+)*")
 
 
 class UnitEncoder:
@@ -29,7 +34,7 @@ class UnitEncoder:
             or pre.get("add_prefix_space")
             or not pre.get("use_regex", True)
             or spec.get("normalizer")
-            or any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
+            or any(set(t["content"]) & set(ASCII_SPACE) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         ):
             raise ValueError("word units need a byte-level tokenizer without normalizer")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -43,24 +48,36 @@ class UnitEncoder:
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
 
-    def _learn(self, known: dict[str, bytes], units: set[str], prefix: str) -> None:
-        new = list(units - known.keys())
-        if not new:
-            return
+    def _learn_heads(self, heads: set[str]) -> None:
+        new = heads - self._first.keys()
+        if len(self._first) + len(new) > self._memory:
+            self._first.clear()
+            new = heads
+        self._first.update((u, self._packed(u)) for u in new)
+
+    def _learn(self, units: set[str]) -> None:
+        """Remember the ids of units that follow a space."""
+        known = self._later
+        new = units - known.keys()
         if len(known) + len(new) > self._memory:
             known.clear()
-            new = list(units)
-        # A line feed between two units is a token of its own, so many units can
-        # go through the library as one text.
-        lines = [u for u in new if prefix and "\n" not in u and u]
+            new = units
+        # A line feed between visible characters is a token of its own, so many
+        # units can go through the library as one text.
+        lines = [u for u in new if _LINES.fullmatch(u)]
         for begin in range(0, len(lines), 1000):
             part = lines[begin : begin + 1000]
-            ids = self._ids("\n".join([prefix + u for u in part]))
-            ends = [i for i, x in enumerate(ids) if x == self._line_feed]
+            ids = self._ids(" " + "\n ".join(part))
+            feeds = [i for i, x in enumerate(ids) if x == self._line_feed]
             packed, width = array(self.type, ids).tobytes(), self.width
+            # A unit with line feeds of its own passes over those.
+            ends = [feeds[n - 1] for n in accumulate(u.count("\n") + 1 for u in part[:-1])]
             cuts = zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])
             known.update(zip(part, (packed[a * width : b * width] for a, b in cuts)))
-        known.update((u, array(self.type, self._ids(prefix + u)).tobytes()) for u in new if u not in known)
+        known.update((u, self._packed(" " + u)) for u in new.difference(lines))
+
+    def _packed(self, text: str) -> bytes:
+        return array(self.type, self._ids(text)).tobytes()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -69,12 +86,12 @@ class UnitEncoder:
         """The units of ``text`` and the ids of each, packed as ``type``."""
         parts = cut_at_gaps(text)
         head, tail = parts[0], parts[1:]
-        self._learn(self._first, {head}, "")
+        self._learn_heads({head})
         first = self._first[head]
         try:
             return parts, [first, *map(self._later.__getitem__, tail)]
         except KeyError:
-            self._learn(self._later, set(tail), " ")
+            self._learn(set(tail))
             return parts, [first, *map(self._later.__getitem__, tail)]
 
     def encode(self, text: str) -> bytes:
@@ -90,8 +107,8 @@ class UnitEncoder:
                 cut.append(cut_at_gaps(texts[end]))
                 units.update(cut[-1][1:])
                 size, end = size + len(texts[end]), end + 1
-            self._learn(self._first, {parts[0] for parts in cut}, "")
-            self._learn(self._later, units, " ")
+            self._learn_heads({parts[0] for parts in cut})
+            self._learn(units)
             for parts in cut:
                 yield self._first[parts[0]] + b"".join(map(self._later.__getitem__, parts[1:]))
             begin = end

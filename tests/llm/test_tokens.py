@@ -52,6 +52,13 @@ def test_units_encode_as_the_library_does(json_path, library):
         assert got == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_units_learnt_together_keep_their_own_ids(json_path, library):
+    texts = ["a \tb c\t", "x\ny one\ntwo\nthree z", "q \u3000r\n", "", "tail\n\nhead s", "k\r\nl m"]
+    encoder = UnitEncoder(read_definition(json_path))
+    got = [np.frombuffer(ids, encoder.type).tolist() for ids in encoder.encode_all(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_chunked_counts_equal_whole_counts(json_path, library):
     encoder = UnitEncoder(read_definition(json_path))
     for text in made_up_texts(600, MIXED, 2):
