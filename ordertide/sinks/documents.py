@@ -23,14 +23,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.instants import format_event_time
 
 
-# Database and collection the order documents are stored in by default.
-DEFAULT_DATABASE = "lab"
-DEFAULT_COLLECTION = "orders"
-
-
-def mongo_options(
-    uri: str | None, database: str = DEFAULT_DATABASE, collection: str = DEFAULT_COLLECTION
-) -> dict[str, str]:
+def mongo_options(uri: str | None, database: str, collection: str) -> dict[str, str]:
     """Options of the ``mongodb`` connector for the order collection.
 
     Raises ``ValueError`` when the connection URI is missing, before any
