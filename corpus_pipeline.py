@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.bpe_tree import encode_texts
-from ordertide.llm.common import documents, reread
+from ordertide.llm.common import WORD, documents, reread
 from ordertide.llm.language_codes import UNKNOWN, identify, train
 from ordertide.llm.line_dedup import drop_common_lines
 from ordertide.llm.near_dedup import near_copies
@@ -28,8 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document, without the lines that ten or more documents share."""
-    kept = drop_common_lines(docs)
+    """Documents in which a line that ten or more of them share stays only where it occurs first.
+
+    A document that has no words left goes: all its lines stand in earlier ones.
+    """
+    kept = drop_common_lines(docs, keep_first=True)
+    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
     return kept.withColumn("n_chars", length).select(*docs.columns)
 

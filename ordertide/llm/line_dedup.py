@@ -27,25 +27,33 @@ VERDICTS = "kind int, row long, at int, hash long, check int, docs long"
 
 
 def line_hashes(rows: DataFrame) -> DataFrame:
-    """(hash, check, row, at) for every line with a key; ``check`` guards against equal hashes."""
-    lines = rows.select("row", F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("at", "line"))
-    key = lines.select("row", "at", F.btrim("line", F.lit(ASCII_SPACE)).alias("key")).where("key <> ''")
-    return key.select(F.xxhash64("key").alias("hash"), F.hash("key").alias("check"), "row", "at")
+    """(hash, check, row, at) for every line with a key; ``check`` guards against equal hashes.
+
+    Further columns of ``rows`` follow.
+    """
+    others = [c for c in rows.columns if c not in ("row", "text")]
+    lines = rows.select("row", *others, F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("at", "line"))
+    key = lines.select("row", "at", *others, F.btrim("line", F.lit(ASCII_SPACE)).alias("key")).where("key <> ''")
+    return key.select(F.xxhash64("key").alias("hash"), F.hash("key").alias("check"), "row", "at", *others)
 
 
 class Stream:
-    """Follows one partition of sorted line hashes and emits verdicts."""
+    """Follows one partition of sorted line hashes and emits verdicts.
+
+    ``others`` further columns of integers are passed on with their rows.
+    """
 
-    def __init__(self, least: int):
+    def __init__(self, least: int, others: int = 0):
         self.least = least
-        self.held = [np.empty(0, t) for t in (np.int64, np.int32, np.int64, np.int32)]
+        self.others = others
+        self.held = [np.empty(0, t) for t in (np.int64, np.int32, np.int64, np.int32, *[np.int64] * others)]
         self.common = None  # the hash that the last rows had, once it is known to be common
         self.docs = 0  # documents of that hash so far
         self.last_row = None
         self.first = True
 
     def take(self, columns: list[np.ndarray], last: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        hashes, checks, rows, at = [np.concatenate(x) for x in zip(self.held, columns)]
+        hashes, checks, rows, at, *others = [np.concatenate(x) for x in zip(self.held, columns)]
         if not len(hashes):
             return
         new = np.r_[True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])]
@@ -69,12 +77,12 @@ class Stream:
         whole = len(begins) if last else len(begins) - 1
         for i in np.flatnonzero(edge[:whole]):
             b = begins[i]
-            yield np.array([SEEN]), rows[b : b + 1], at[b : b + 1], hashes[b : b + 1], checks[b : b + 1], counts[i : i + 1]
+            yield np.array([SEEN]), rows[b : b + 1], at[b : b + 1], hashes[b : b + 1], checks[b : b + 1], counts[i : i + 1], *[x[b : b + 1] for x in others]
         decided = (verdict == DROP) | edge
         decided[whole:] &= verdict[whole:] == DROP
         pick = np.repeat(decided, ends - begins)
         kinds = np.repeat(verdict, ends - begins)
-        yield kinds[pick], rows[pick], at[pick], hashes[pick], checks[pick], np.zeros(int(pick.sum()), np.int64)
+        yield kinds[pick], rows[pick], at[pick], hashes[pick], checks[pick], np.zeros(int(pick.sum()), np.int64), *[x[pick] for x in others]
         if last:
             return
         # The last hash may go on in the next batch.
@@ -85,7 +93,7 @@ class Stream:
             self.held = [x[:0] for x in self.held]
         else:
             self.common = None
-            self.held = [x[b:] for x in (hashes, checks, rows, at)]
+            self.held = [x[b:] for x in (hashes, checks, rows, at, *others)]
 
     def close(self) -> Iterator[tuple[np.ndarray, ...]]:
         if len(self.held[0]):
@@ -94,16 +102,21 @@ class Stream:
             yield self._seen_common()
 
     def _seen_common(self) -> tuple[np.ndarray, ...]:
-        return tuple(np.array([x]) for x in (SEEN, self.last_row, 0, *self.common, self.docs))
+        return tuple(np.array([x]) for x in (SEEN, self.last_row, 0, *self.common, self.docs, *[0] * self.others))
 
 
 def common_lines(hashes: DataFrame, least: int) -> DataFrame:
-    """(row, at) of every line whose key at least ``least`` documents hold."""
+    """(row, at) of every line whose key at least ``least`` documents hold.
+
+    If ``hashes`` has a column ``place``, ``hash``, ``check`` and ``place`` follow.
+    """
+    placed = "place" in hashes.columns
+    wanted = ["row", "at", *(["hash", "check", "place"] if placed else [])]
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
-        names = ["kind", "row", "at", "hash", "check", "docs"]
-        stream = Stream(least)
+        types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), *[pa.int64()] * placed]
+        names = ["kind", "row", "at", "hash", "check", "docs", *["place"] * placed]
+        stream = Stream(least, int(placed))
 
         def packed(parts):
             for part in parts:
@@ -118,32 +131,41 @@ def common_lines(hashes: DataFrame, least: int) -> DataFrame:
     # The document is part of the range, so a line that a third of all
     # documents hold is spread over as many partitions as it needs.
     ordered = hashes.repartitionByRange("hash", "check", "row").sortWithinPartitions("hash", "check", "row", "at")
-    verdicts = reread(ordered.mapInArrow(follow, VERDICTS), "line-verdicts")
+    verdicts = reread(ordered.mapInArrow(follow, VERDICTS + ", place long" * placed), "line-verdicts")
     # At most two hashes per partition, and fewer than ``least`` documents of each.
     totals = verdicts.where(F.col("kind") == SEEN).groupBy("hash", "check").agg(F.sum("docs").alias("docs"))
     settled = verdicts.where(F.col("kind") == OPEN).drop("docs").join(totals.where(F.col("docs") >= least), ["hash", "check"])
-    return verdicts.where(F.col("kind") == DROP).select("row", "at").union(settled.select("row", "at"))
+    return verdicts.where(F.col("kind") == DROP).select(*wanted).union(settled.select(*wanted))
 
 
-def keep_bitmaps(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: int = 10) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: int = 10, keep_first: bool = False) -> DataFrame:
     """(row, dropped): a compressed bitmap for each text that loses a line.
 
     ``row`` is ``row_of`` the document. Bit i of the zlib-compressed bitmap is
-    set if line i goes. Texts that keep every line have no row.
+    set if line i goes. Texts without a common line have no row.
     """
-    hashes = line_hashes(docs.select(row_of(key, text).alias("row"), F.col(text).cast("string").alias("text")))
+    # Documents without a number come after all others.
+    place = F.coalesce(F.col(key).try_cast("long"), F.lit((1 << 63) - 1)).alias("place")
+    hashes = line_hashes(docs.select(row_of(key, text).alias("row"), F.col(text).cast("string").alias("text"), *[place] * keep_first))
 
-    def pack(places: list[int]) -> bytes:
+    def pack(places: list[int], spared: list[int]) -> bytes:
         bits = np.zeros(max(places) + 1, np.uint8)
         bits[places] = 1
+        bits[spared] = 0
         return zlib.compress(np.packbits(bits, bitorder="little").tobytes())
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [pack(p) for p in batch.column(1).to_pylist()]
+            packed = [pack(p, s) for p, s in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["row", "dropped"])
 
-    places = common_lines(hashes, least).groupBy("row").agg(F.collect_list("at").alias("places"))
+    common = common_lines(hashes, least)
+    places = common.select("row", "at", F.lit(False).alias("first"))
+    if keep_first:
+        first = common.groupBy("hash", "check").agg(F.min(F.struct("place", "row", "at")).alias("f"))
+        places = places.union(first.select("f.row", "f.at", F.lit(True)))
+    spared = F.collect_list(F.when(F.col("first"), F.col("at")))
+    places = places.groupBy("row").agg(F.collect_list("at").alias("places"), spared.alias("spared"))
     return places.mapInArrow(bitmaps, "row long, dropped binary")
 
 
@@ -162,7 +184,7 @@ def kept_lines(text: str, dropped: bytes | None) -> tuple[str, int, int]:
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def drop_common_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: int = 10) -> DataFrame:
+def drop_common_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: int = 10, keep_first: bool = False) -> DataFrame:
     """``docs`` without the lines that ``least`` or more documents hold.
 
     A line's key is the line without white space at its ends and with A-Z
@@ -171,9 +193,12 @@ def drop_common_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     ``n_lines`` (before) and ``n_dropped``. A null text becomes an empty one,
     which is one line. Rows that are equal in key and text count as one
     document; each of them is returned.
+
+    With ``keep_first`` a common line stays where it occurs first: in the
+    document with the smallest number as its key, at its first place there.
     """
     rows = docs.drop(*[c for c in docs.columns if c.lower() in ("n_lines", "n_dropped", "_row", "_dropped")])
-    bitmaps = keep_bitmaps(rows, key=key, text=text, least=least).toDF("_row", "_dropped")
+    bitmaps = keep_bitmaps(rows, key=key, text=text, least=least, keep_first=keep_first).toDF("_row", "_dropped")
     # Only bitmaps of one partition are held at a time; the texts stream past them.
     marked = rows.withColumn("_row", row_of(key, text)).join(bitmaps.hint("shuffle_hash"), "_row", "left").drop("_row")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ordertide.llm import chunk_recipes, line_dedup
 from ordertide.llm.common import documents
 
@@ -53,6 +54,21 @@ def test_common_lines_of_odd_documents(spark, odd_documents):
     assert line_dedup.drop_common_lines(odd_documents.limit(0)).count() == 0
 
 
+def test_first_occurrences_of_common_lines_stay(spark):
+    # Made-up texts: twelve exact copies, twelve copies with a line of their own, and a line repeated within texts.
+    copies = [(100 - i, "The first line\nand the second") for i in range(12)]
+    edited = [(200 - i, f"A shared line\nown line {i}\n a SHARED line ") for i in range(12)]
+    docs = spark.createDataFrame(copies + edited, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.drop_common_lines(docs, keep_first=True).collect()}
+    assert got == {i: "" for i, _ in copies} | {200 - i: f"own line {i}" for i in range(12)} | {
+        89: "The first line\nand the second",
+        189: "A shared line\nown line 11",
+    }
+    whole = docs.selectExpr("doc_id", "text", "'en' AS lang", "'s' AS source", "length(text) AS n_chars")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, whole, "").collect()}
+    assert left == {i: t for i, t in got.items() if t}
+
+
 def test_streamed_verdicts_do_not_depend_on_batches_or_partitions():
     draw = random.Random(5)
     for _ in range(400):
