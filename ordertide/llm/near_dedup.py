@@ -11,7 +11,9 @@ a group of edited copies is the one closest to the original. Links are confirmed
 on the full sets of shingles. What a star can miss, two members that are alike
 but not like the centre, is looked for in buckets that still hold several
 components: small ones are compared in pairs, and large ones get stars around
-further centres until these find no new link.
+further centres as long as these link many documents. What is left in the large
+ones is settled by a join on shingles: sets that are alike share one of their
+rarest, so every two documents of different components that can be alike meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BINS = 128
 ROWS = 4
 BANDS = BINS // ROWS
 
+RARITY_BITS = 18
+
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 1 << 63, WORDS + ROWS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # For each bin, the others in the order in which it borrows from them.
@@ -113,7 +117,11 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     share = percent / 100
     least_equal = int(BINS * share - 5.2 * (BINS * share * (1 - share)) ** 0.5)
     near = sized.select("a", "b", "bins_a", "bins_b").mapInArrow(lambda x: _alike(x, least_equal), "a long, b long")
-    near = reread(near, "near-pairs")
+    return compared(reread(near, "near-pairs"), texts, percent)
+
+
+def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Like ``confirmed``, for pairs that occur once, without a look at their bins."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, None
@@ -128,10 +136,63 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
             mask = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(mask), batch.column(1).filter(mask)], names=["a", "b"])
 
-    with_texts = near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    with_texts = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return reread(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near-links")
 
 
+def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, n, shingle, place): the rarest of the ``n`` shingles of every (doc_id, text).
+
+    Of two sets that share ``percent`` of their union, each has one of the
+    shared shingles among these. That holds for any order that all documents
+    follow, so rarity may be counted roughly: by the first bits of the hash.
+    """
+    first_bits = np.uint64(64 - RARITY_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(1).to_pylist():
+                total[shingles(text) >> first_bits] += 1
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], names=["bits", "n"])
+
+    counted = texts.mapInArrow(count, "bits int, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << RARITY_BITS, np.int64)
+    often[counted.column("bits").to_numpy()] = counted.column("n").to_numpy()
+    held = texts.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                hashes = shingles(text)
+                n = len(hashes)
+                rarest = hashes[np.lexsort((hashes, held.value[hashes >> first_bits]))][: n - -(-percent * n // 100) + 1]
+                k = len(rarest)
+                columns = np.full(k, doc_id), np.full(k, n), rarest.view(np.int64), np.arange(k)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "n", "shingle", "place"])
+
+    return texts.mapInArrow(pick, "doc_id long, n long, shingle long, place long")
+
+
+def crossing_pairs(texts: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that may share ``percent`` of their union.
+
+    ``grouped`` is (doc_id, component, grown) for every (doc_id, text).
+    """
+    rarest = reread(rarest_shingles(texts, percent).join(grouped, "doc_id"), "rarest-shingles")
+    largest = F.max(F.struct("grown", "component"))["component"]
+    shared = rarest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), largest.alias("largest"))
+    held = reread(rarest.join(shared.where("low < high"), "shingle").drop("low", "high", "grown"), "shared-shingles")
+    # The members of a shingle's largest component are looked for, they don't look for others.
+    sides = [held.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "place", "component", "largest")]) for s in "ab"]
+    # What two sets can share begins at the first shingle that they share.
+    enough = (100 + percent) * F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b")) >= percent * F.expr("n_a + n_b")
+    once = F.expr("component_a <> component_b and (component_b = largest_b or doc_id_a < doc_id_b)")
+    pairs = sides[0].where("component_a <> largest_a").join(sides[1], "shingle").where(once & enough)
+    return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component): the smallest id that each linked id can reach.
 
@@ -162,6 +223,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     with nothing. Keys have to be unique and not null. Where the first star of
     a bucket leaves several components, up to ``small`` members are compared in
     pairs, and more of them with ``stars_at_once`` further centres at a time.
+    When these link few documents, all pairs of different components that can
+    still be alike are compared.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sets = reread(sketches(texts), "shingle-sketches")
@@ -180,9 +243,11 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
     stars = buckets.select("bucket", F.col("doc_id").alias("b")).join(centres, "bucket").where("a <> b")
     links = confirmed(stars.select("a", "b"), classes, held, percent)
     grouped, turn = components(links), 0
-    while True:
-        labelled = buckets.join(grouped, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    def unsettled() -> DataFrame:
+        """The members of buckets with several components."""
         grown = grouped.groupBy("component").agg((F.count("*") + 1).alias("grown"))
+        labelled = buckets.join(grouped, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         labelled = labelled.join(grown, "component", "left").withColumn("grown", F.coalesce("grown", F.lit(1)))
         further = [
             F.min(
@@ -198,7 +263,10 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
         doubtful = labelled.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*further)).alias("centres")
         )
-        left = reread(labelled.join(doubtful.where("low < high"), "bucket").drop("low", "high"), "open-buckets")
+        return reread(labelled.join(doubtful.where("low < high"), "bucket").drop("low", "high"), "open-buckets")
+
+    while True:
+        left = unsettled()
         others = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "grown", "size", "centres")
         # The smaller component looks for the larger one, not the reverse.
         larger = F.expr("filter(centres, c -> c.of_a <> of_b and grown <= c.grown_a)")
@@ -208,10 +276,18 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", per
             crossing = few.join(others, "bucket").where("a < b and of_a <> of_b")
             pairs = pairs.union(crossing.select("a", "b"))
         more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), classes, held, percent)
-        if more.isEmpty():
+        found = more.count()
+        if found:
+            links, turn = links.union(more), turn + 1
+            grouped = components(links)
+        # Stars only leave less to the join below, which finds all that they miss.
+        if 100 * found <= left.select("doc_id").distinct().count():
             break
-        links, turn = links.union(more), turn + 1
-        grouped = components(links)
+    rest = unsettled().where(F.col("size") > small).select("doc_id", "component", "grown").distinct()
+    crossing = crossing_pairs(held.join(rest, "doc_id", "left_semi"), rest, percent)
+    more = compared(reread(crossing, "crossing-pairs"), held, percent)
+    if not more.isEmpty():
+        grouped = components(links.union(more))
 
     of_class = first.join(grouped.toDF("class_id", "component"), "class_id", "left")
     joined = sets.join(of_class, "digest", "left")

@@ -110,6 +110,19 @@ def test_near_copies_match_all_pairs(spark, sf_tiny, odd_documents):
     assert near_dedup.near_copies(odd_documents.limit(0)).count() == 0
 
 
+def test_like_documents_of_different_components_meet(spark):
+    # Made-up texts: all share a passage, and each has a near copy.
+    passage = " ".join(f"shared{i}" for i in range(100))
+    texts = {i: " ".join([passage, *(f"own{i % 20}x{k}" for k in range(30 - i // 20))]) for i in range(40)}
+    sets = {i: set(near_dedup.shingles(t).tolist()) for i, t in texts.items()}
+    group = {i: 0 if i % 3 else i for i in texts}
+    pairs = [(a, b) for a in texts for b in texts if a < b and group[a] != group[b]]
+    alike = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    grouped = spark.createDataFrame([(i, c, 1 if i == c else 26) for i, c in group.items()], "doc_id long, component long, grown long")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert alike and alike <= {tuple(r) for r in near_dedup.crossing_pairs(docs, grouped, 75).collect()}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     got = {tuple(r) for r in near_dedup.components(links).collect()}
