@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ordertide.config import work_dir
 from ordertide.llm.common import documents
-from ordertide.llm.word_units import read_definition, unit_encoder
+from ordertide.llm.text_pieces import piece_encoder, read_definition
 
 MARK_EVERY = 256
 BLOCK_SCHEMA = (
@@ -122,7 +122,7 @@ def write_archive(
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = unit_encoder(definition.value)
+        encoder = piece_encoder(definition.value)
         end = end_id.to_bytes(encoder.width, "little")
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
@@ -139,9 +139,8 @@ def write_archive(
             return pa.RecordBatch.from_pylist([row], BLOCK_ARROW)
 
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
-                ids += end
+            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = encoder.encode(t or "") + end
                 keys.append(k)
                 parts.append(ids)
                 held += len(ids) // encoder.width

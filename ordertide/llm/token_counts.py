@@ -4,54 +4,49 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.common import documents, spread
-from ordertide.llm.word_units import UnitEncoder, read_definition, unit_encoder
+from ordertide.llm.text_pieces import PieceEncoder, piece_encoder, read_definition
 
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, chunks int"
 
 
-def _starts(parts: list[str], at: int) -> list[int]:
-    """Where each unit of a chunk that begins at ``at`` starts in the text."""
-    # A unit is one space longer than its part, except for the first.
-    return list(accumulate((len(p) + 1 for p in parts[:-1]), initial=at - 1))
-
-
-def count_in_chunks(encoder: UnitEncoder, text: str, chunk: int, overlap: int) -> tuple[int, int]:
+def count_in_chunks(encoder: PieceEncoder, text: str, chunk: int, overlap: int) -> tuple[int, int]:
     """Tokens of ``text`` and the number of chunks they were counted in.
 
-    Each chunk begins at a proven boundary. The text around its end is encoded
-    a second time from ``overlap`` characters before it. Where both encodings
-    start a unit at the same place, a token starts there in the whole text, so
-    the chunk is cut there and the next one begins. If they have no start in
-    common (a long run without a space), the overlap doubles, and the chunk
-    grows once it is all overlap.
+    A chunk starts ``overlap`` characters before the end of the one before it,
+    wherever that is, so its first tokens may be wrong, as may be the last ones
+    of the chunk before. The two are spliced where both encodings start a piece
+    at the same place with the same ids, far enough from the end. What precedes
+    that place is right in the earlier chunk, and a piece depends only on what
+    follows it, so the later chunk is right from there on. If there is no such
+    place (a long run without a break), the overlap doubles until it holds all
+    that is left of the earlier chunk, which the later one then replaces.
     """
-    total = chunks = start = 0
-    while True:
-        end, reach = start + chunk, overlap
+    known = list(encoder.located(text[:chunk], 0))
+    total, chunks, start, end = 0, 1, 0, chunk
+    while end < len(text):
+        reach, final = overlap, end - encoder.ahead
         while True:
-            parts, ids = encoder.units(text[start:end])
-            if end >= len(text):
-                return total + sum(map(len, ids)) // encoder.width, chunks + 1
-            again = max(start, end - reach)
-            seen = _starts(encoder.units(text[again:end])[0], again)[1:]
-            starts = _starts(parts, start)
-            common = set(seen).intersection(starts[1:])
-            if common:
+            begin = max(start, end - reach)
+            later = list(encoder.located(text[begin : end + chunk], begin))
+            ids = dict(later)
+            common = [at for at, piece in known if at <= final and ids.get(at) == piece]
+            if common or begin == start:
                 break
             reach *= 2
-            if reach > end - start:
-                end += chunk
-                chunk *= 2
-        cut = max(common)
-        total += sum(map(len, ids[: starts.index(cut)])) // encoder.width
+        cut = common[-1] if common else start
+        total += sum(len(piece) for at, piece in known if at < cut)
+        known = [(at, piece) for at, piece in later if at >= cut]
+        end = min(len(text), end + chunk)
+        if cut == start:
+            chunk *= 2
         start, chunks = cut, chunks + 1
+    return (total + sum(len(piece) for _, piece in known)) // encoder.width, chunks
 
 
 def count_tokens(
@@ -67,12 +62,11 @@ def count_tokens(
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = unit_encoder(definition.value)
+        encoder = piece_encoder(definition.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            whole = encoder.encode_all([t for t in texts if len(t) <= chunk])
             counted = [
-                (len(next(whole)) // encoder.width, 1) if len(t) <= chunk else count_in_chunks(encoder, t, chunk, overlap)
+                (len(encoder.encode(t)) // encoder.width, 1) if len(t) <= chunk else count_in_chunks(encoder, t, chunk, overlap)
                 for t in texts
             ]
             yield pa.RecordBatch.from_arrays(

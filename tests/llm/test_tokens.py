@@ -2,6 +2,7 @@
 
 import base64
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from ordertide.llm.bpe_tree import PATTERN, BpeTree, encode_texts
 from ordertide.llm.token_archive import BLOCK_SCHEMA, Boundaries, document_ids, read_archive, write_archive
 from ordertide.llm.token_counts import count_in_chunks, count_tokens
-from ordertide.llm.word_units import UnitEncoder, read_definition
+from ordertide.llm.text_pieces import PieceEncoder, read_definition
 
 
 @pytest.fixture(scope="module")
@@ -45,22 +46,30 @@ def made_up_texts(n, pieces, seed):
 MIXED = ["a", "the", "tion", " ", "  ", "\n", "'", "'s", "'re", "!", "...", "12", "é", "中文", "，", "😀", "　", "\xa0", "\x1c", "_", "S", "<|endoftext|>", "½"]
 
 
-def test_units_encode_as_the_library_does(json_path, library):
-    encoder = UnitEncoder(read_definition(json_path), memory=50)
-    for text in made_up_texts(1500, MIXED, 1):
+@pytest.mark.parametrize("plain", [False, True])
+def test_pieces_encode_as_the_library_does(json_path, library, plain):
+    encoder = PieceEncoder(read_definition(json_path), plain, memory=20_000)
+    library = Tokenizer.from_file(json_path)
+    library.encode_special_tokens = plain
+    odd_spaces = ["a \tb c\t", "q \u3000r\n", "", "tail\n\nhead s", "k\r\nl m", "\u01c5 \u02b0x \u0370 \u20ac5 \u2019s"]
+    for text in [*odd_spaces, *made_up_texts(1500, MIXED, 1)]:
         got = np.frombuffer(encoder.encode(text), encoder.type).tolist()
         assert got == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_units_learnt_together_keep_their_own_ids(json_path, library):
-    texts = ["a \tb c\t", "x\ny one\ntwo\nthree z", "q \u3000r\n", "", "tail\n\nhead s", "k\r\nl m"]
-    encoder = UnitEncoder(read_definition(json_path))
-    got = [np.frombuffer(ids, encoder.type).tolist() for ids in encoder.encode_all(texts)]
-    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+def test_memory_of_pieces_is_bounded(json_path):
+    limit = 200_000
+    encoder = PieceEncoder(read_definition(json_path), memory=limit)
+    # Long texts without a space, as some languages write them.
+    for i in range(300):
+        encoder.encode("".join(chr(0x4E00 + (i * 37 + k * k) % 20_000) for k in range(2000)))
+        encoder.encode("".join(chr(0x61 + (i * 7 + k * k) % 26) + "." * (k % 3) for k in range(500)))
+        held = sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in encoder.memory.items())
+        assert held <= limit
 
 
 def test_chunked_counts_equal_whole_counts(json_path, library):
-    encoder = UnitEncoder(read_definition(json_path))
+    encoder = PieceEncoder(read_definition(json_path))
     for text in made_up_texts(600, MIXED, 2):
         want = len(library.encode(text, add_special_tokens=False).ids)
         for chunk, overlap in ((10, 3), (40, 8)):
