@@ -1,7 +1,7 @@
 """Finding licence notices by their rarest words and the places these stand at.
 
 The words of all notices are counted over the whole corpus. Each notice is
-indexed under its rarest words, with their places in it. A file is looked up by
+indexed under its rarer words, with their places in it. A file is looked up by
 the rare licence words it holds: a word's place in the file less its place in a
 notice is where that notice would begin, and the notice counts if enough of its
 words, weighted by rarity, stand where they should from there. A notice may name
@@ -81,12 +81,15 @@ def word_weights(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
     return {w: 1 + math.floor(1000 * math.log((n + 1) / (counts.get(w, 0) + 1))) for w in vocabulary}
 
 
-def _index(notices: Sequence[Notice], weights: dict[str, int], rare: int) -> tuple[list[str], Column, Column]:
+def _index(notices: Sequence[Notice], weights: dict[str, int]) -> tuple[list[str], Column, Column]:
     """The words that files are looked up by, their places in the notices, and the notices."""
     postings, rows = [], []
     for number, notice in enumerate(notices):
         words = notice.words.split(" ")
-        rarest = sorted(set(words), key=lambda w: (-weights[w], w))[: 1 if notice.least == 1 else rare]
+        # One word finds what has to stand word for word; a changed notice may
+        # lack any of its words, so half of them lead to it.
+        rarest = sorted(set(words), key=lambda w: (-weights[w], w))
+        rarest = rarest[: 1 if notice.least == 1 else (len(rarest) + 1) // 2]
         postings += [(w, number, at) for at, w in enumerate(words) if w in rarest]
         rows.append(
             F.struct(
@@ -101,15 +104,14 @@ def _index(notices: Sequence[Notice], weights: dict[str, int], rare: int) -> tup
     return sorted({w for w, _, _ in postings}), F.array(*places), F.array(*rows)
 
 
-def find_notices(files: DataFrame, notices: Sequence[Notice], *, rare: int = 3) -> DataFrame:
+def find_notices(files: DataFrame, notices: Sequence[Notice]) -> DataFrame:
     """``files`` (with a ``words`` array) and ``found``: every notice in each, as ``label, start, share, notice``.
 
     ``start`` counts words from 0 and is negative where a file holds only the
-    end of a notice. ``share`` is the weight found. Each notice is looked up by
-    its ``rare`` rarest words. The files are read twice.
+    end of a notice. ``share`` is the weight found. The files are read twice.
     """
     vocabulary = sorted({w for notice in notices for w in notice.words.split(" ")})
-    keys, postings, rows = _index(notices, word_weights(files, vocabulary), rare)
+    keys, postings, rows = _index(notices, word_weights(files, vocabulary))
     words = F.col("words")
 
     def begins(place: Column) -> Column:
