@@ -49,9 +49,10 @@ class BatchCounter(StreamingQueryListener):
 
     def __init__(self) -> None:
         self.records: dict[str, dict[int, int]] = {}
+        self.ended: set[str] = set()
 
     def onQueryStarted(self, event) -> None:
-        self.records[str(event.runId)] = {}
+        self.records.setdefault(str(event.runId), {})
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
@@ -62,15 +63,17 @@ class BatchCounter(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        # Events of a query arrive in order, so all its reports are in by now.
+        self.ended.add(str(event.runId))
 
 
-_counters: dict[int, BatchCounter] = {}
+_counters: dict[str, BatchCounter] = {}
 
 
 def count_batches(spark: SparkSession) -> BatchCounter:
     """The session's batch counter, added on first use; call it before a query starts."""
-    key = id(spark.sparkContext)
+    # Listeners belong to a session, not to the application.
+    key = str(spark._jsparkSession.sessionUUID())
     if key not in _counters:
         _counters[key] = BatchCounter()
         spark.streams.addListener(_counters[key])
@@ -78,15 +81,14 @@ def count_batches(spark: SparkSession) -> BatchCounter:
 
 
 def records_read(query: StreamingQuery, wait_seconds: float = 30) -> int:
-    """Records taken in over all micro-batches of this run of the query.
+    """Records taken in over all micro-batches of this run of a query that has stopped.
 
     Uses the ``ingest`` metric when the query observes it (records of the
     subscribed topic only), else the source's input rows. Reports arrive a
-    little later than the batches end, so the last one is waited for.
+    little later than the batches end, so the query's last event is waited for.
     """
-    spark = SparkSession.getActiveSession()
-    batches = count_batches(spark).records.setdefault(str(query.runId), {})
-    last, until = query.lastProgress, time.monotonic() + wait_seconds
-    while last is not None and int(last["batchId"]) not in batches and time.monotonic() < until:
+    run = str(query.runId)
+    until = time.monotonic() + wait_seconds
+    while time.monotonic() < until and not any(run in c.ended for c in _counters.values()):
         time.sleep(0.05)
-    return sum(batches.values())
+    return sum(sum(c.records.get(run, {}).values()) for c in _counters.values())

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 import json
+import time
 
 import pytest
 from helpers import load_rows, route, same_json, strict_json
@@ -13,10 +14,11 @@ from ordertide.schemas import ORDER_TABLE_SCHEMA
 from ordertide.sinks.tables import append_rows
 from ordertide.config import prepare_session, work_dir
 from ordertide.operators.offsets import resume_starts
+from ordertide.operators.positions import advance, group_state, unread_records
 from ordertide.plans import stream_jobs, topic_jobs
 from ordertide.plans.layout import topic_records
-from ordertide.schemas import INGESTED_COLUMNS, ORDER_SCHEMA, ORDER_TABLE_SCHEMA
-from ordertide.sources.tables import read_order_table
+from ordertide.schemas import COMMIT_SCHEMA, INGESTED_COLUMNS, ORDER_SCHEMA, ORDER_TABLE_SCHEMA
+from ordertide.sources.tables import read_order_table, read_stored
 from ordertide.sources.topics import TopicLog
 from ordertide.streaming import ingest, live, resume
 from ordertide.streaming.runs import await_query, records_read
@@ -403,3 +405,82 @@ def test_cut_off_text_gives_no_order_fields(spark):
     cut = b'{"order_id":"a","amount":1.5,"items":[{"sku": '
     row = ingest.table_rows(spark.createDataFrame(_rows([cut]), SCHEMA)).drop("timestamp").first()
     assert all(v is None for v in row)
+
+
+def _two_files_out_of_order(spark, root):
+    """A log whose first file holds offsets 10-19 and whose second, later one holds 0-9."""
+    for first in (10, 0):
+        rows = _rows([_order(first + i) for i in range(10)], first)
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/log")
+        time.sleep(1.1)  # files are read in the order of their times, which have whole seconds
+    return TopicLog(path=f"{root}/log")
+
+
+def _resumed_once(spark, log, root, run, **options):
+    state = group_state(read_stored(spark, f"{root}/commits", COMMIT_SCHEMA), "g", ["orders.events"])
+    q = resume.start_resumed_table_ingest(
+        spark, log, state, f"{root}/table", f"{root}/commits", f"{root}/ckpt{run}", group="g", once=True, **options
+    )
+    await_query(q)
+    return q
+
+
+def test_files_read_out_of_order_are_stored_once(spark):
+    root = work_dir(spark, "out-of-order")
+    log = _two_files_out_of_order(spark, root)
+    _resumed_once(spark, log, root, 1, max_per_trigger=1)
+    commits = [r["committed_offset"] for r in spark.read.parquet(f"{root}/commits").orderBy("commit_time").collect()]
+    assert commits == [0, 20]
+    _resumed_once(spark, log, root, 2, max_per_trigger=1)
+    assert read_order_table(spark, f"{root}/table").select("order_id").distinct().count() == 20
+    assert read_order_table(spark, f"{root}/table").count() == 20
+
+
+def test_a_stop_after_the_first_file_neither_loses_nor_repeats_records(spark, monkeypatch):
+    root = work_dir(spark, "out-of-order-stop")
+    log = _two_files_out_of_order(spark, root)
+    whole = resume.write_batch
+
+    def stops(rows, path, tag, batch_id, **kw):
+        if batch_id == 1:
+            raise RuntimeError("simulated stop before the second batch")
+        whole(rows, path, tag, batch_id, **kw)
+
+    with monkeypatch.context() as m:
+        m.setattr(resume, "write_batch", stops)
+        with pytest.raises(Exception):
+            _resumed_once(spark, log, root, 1, max_per_trigger=1)
+    # The second resume has a checkpoint of its own and starts from the commits alone.
+    _resumed_once(spark, log, root, 2)
+    rows = read_order_table(spark, f"{root}/table")
+    assert rows.count() == 20 == rows.select("order_id").distinct().count()
+    state = group_state(spark.read.parquet(f"{root}/commits"), "g", ["orders.events"])
+    assert state == {("orders.events", 0): (20, [])}
+
+
+def test_positions_stop_at_the_first_unread_record(spark):
+    # Offsets 3 and 7 were never used; 0-9 lie in three parts that arrive in any order.
+    used = [o for o in range(10) if o not in (3, 7)]
+    log = spark.createDataFrame(_rows([b"x"] * 10), SCHEMA).where(F.col("offset").isin(used))
+    parts = ([4, 5, 8], [0, 2, 9], [1, 6])
+    state, seen = {}, set()
+    for part in parts:
+        state |= advance(state, log.where(F.col("offset").isin(part)), log)
+        seen |= set(part)
+        position, ranges = state["orders.events", 0]
+        assert position == min([o for o in used if o not in seen], default=10)
+        beyond = {o for o in used if any(a <= o < b for a, b in ranges)}
+        assert beyond == {o for o in seen if o > position}
+        assert {r["offset"] for r in unread_records(log, state).collect()} == set(used) - seen
+
+
+def test_batches_are_counted_in_a_second_session(spark):
+    other = spark.newSession()
+    root = work_dir(spark, "second-session")
+    log = _log_of_files(other, root, 2)
+    q = await_query(ingest.start_table_ingest(other, log, f"{root}/table", f"{root}/ckpt", once=True))
+    started = time.monotonic()
+    assert records_read(q) == 20
+    q = await_query(ingest.start_table_ingest(other, log, f"{root}/table", f"{root}/ckpt", once=True))
+    assert records_read(q) == 0
+    assert time.monotonic() - started < 20
