@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.config import prepare_session, work_dir
 from ordertide.operators import quality
 from ordertide.plans.layout import order_docs
+from ordertide.sinks.document_table import load_documents, read_loaded
 from ordertide.sinks.documents import insert_probe_document
 from ordertide.sources.documents import read_documents
 
@@ -59,3 +60,10 @@ def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents per top-level field and JSON type of its value."""
     prepare_session(spark)
     return quality.document_field_types(order_docs(spark, data_dir))
+
+
+def documents_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the document collection into a typed table, and read the table."""
+    path = f"{work_dir(spark, 'document-table')}/table"
+    load_documents(spark, order_docs(spark, data_dir), path)
+    return read_loaded(spark, path)

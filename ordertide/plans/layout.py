@@ -38,3 +38,12 @@ def order_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_commits(spark, table_path(data_dir, "group_offsets"))
+
+
+def site_log(data_dir: str) -> TopicLog:
+    """The log of the second site, which keeps its own order table."""
+    return TopicLog(path=table_path(data_dir, "site_messages"))
+
+
+def site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_order_table(spark, table_path(data_dir, "site_rows"))

@@ -8,11 +8,17 @@ folder, and returns what the sinks hold afterwards.  In production the same
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordertide.config import prepare_session, work_dir
+from ordertide.config import work_dir
+from ordertide.operators.positions import State, group_state
 from ordertide.plans.layout import commits, table_path, topic_log, topic_records
 from ordertide.schemas import (
+    BACKFILL_TOPIC,
+    COMMIT_SCHEMA,
     DEFAULT_TOPIC,
     DOCUMENT_GROUP,
     ENVELOPE_SCHEMA,
@@ -23,12 +29,15 @@ from ordertide.schemas import (
 )
 from ordertide.sinks.tables import start_stream_append
 from ordertide.sources.tables import read_order_table, read_stored
-from ordertide.sources.topics import stream_parquet
-from ordertide.streaming import ingest, live, resume
+from ordertide.sources.topics import TopicLog, stream_parquet
+from ordertide.streaming import ingest, live, relay, resume
 from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
 
 STORED_DOCUMENTS = "topic string, partition int, offset long, _id string, doc string"
 LEDGER = "topic string, partition int, offset long, route string, table_order_id string, stored_as_document boolean"
+# Files of the log that one micro-batch takes at most: each batch is cached while its sinks are written.
+BATCH_FILES = 500
+
 PAYLOADS = "topic string, partition int, offset long, value binary, timestamp timestamp"
 
 
@@ -81,7 +90,8 @@ def ingest_to_documents(spark: SparkSession, data_dir: str, topic: str = DEFAULT
     docs, quarantine, checkpoint = _folders(spark, "ingest-docs", "documents", "quarantine", "checkpoint")
     await_query(
         ingest.start_document_ingest(
-            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir)
+            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True,
+            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
         )
     )
     return read_stored(spark, docs, STORED_DOCUMENTS)
@@ -95,7 +105,7 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
     await_query(
         ingest.start_both_paths(
             spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir),
+            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
         )
     )
     return read_stored(spark, ledger, LEDGER)
@@ -173,12 +183,12 @@ def resume_table_ingest(
 ) -> DataFrame:
     """Restart the table ingest from the group's committed positions; the rows it appended."""
     log = topic_log(data_dir)
-    positions = resume.frozen_positions(spark, commits(spark, data_dir), group, topic)
+    positions = group_state(commits(spark, data_dir), group, [topic])
     table, new_commits, checkpoint = _folders(spark, "resume-table", "table", "commits", "checkpoint")
     await_query(
         resume.start_resumed_table_ingest(
             spark, log, positions, table, new_commits, checkpoint, group=group, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir),
+            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
         )
     )
     return read_order_table(spark, table, missing_ok=True).select(*INGESTED_COLUMNS)
@@ -199,16 +209,69 @@ def resume_document_ingest(
     spark: SparkSession, data_dir: str, group: str = DOCUMENT_GROUP, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Restart the document consumer from its group's positions; the documents it stored."""
-    prepare_session(spark)
-    log = topic_log(data_dir)
-    positions = resume.frozen_positions(spark, commits(spark, data_dir), group, topic)
+    docs, _, _, _ = _consume(spark, data_dir, group, [topic])
+    return read_stored(spark, docs, STORED_DOCUMENTS)
+
+
+def _consume(spark: SparkSession, data_dir: str, group: str, topics: Sequence[str]) -> tuple[str, str, str, State]:
+    """Run the document consumer over everything its group has not read.
+
+    Returns the folders of documents, rejects and commits, and where it started.
+    """
+    positions = group_state(commits(spark, data_dir), group, topics)
     docs, quarantine, new_commits, checkpoint = _folders(
         spark, "resume-docs", "documents", "quarantine", "commits", "checkpoint"
     )
     await_query(
         resume.start_resumed_document_ingest(
-            spark, log, positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir),
+            spark, topic_log(data_dir), positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topics,
+            once=True, parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
         )
     )
-    return read_stored(spark, docs, STORED_DOCUMENTS)
+    return docs, quarantine, new_commits, positions
+
+
+def consume_subscribed_topics(
+    spark: SparkSession, data_dir: str, group: str = DOCUMENT_GROUP, topics: tuple[str, ...] = (DEFAULT_TOPIC, BACKFILL_TOPIC)
+) -> DataFrame:
+    """Run the document consumer over all its topics at once: what it read, stored and committed per partition.
+
+    The orders of all topics go to one collection, everything else to the
+    quarantine, and the group's positions are committed afterwards.
+    """
+    docs, quarantine, new_commits, before = _consume(spark, data_dir, group, topics)
+    part = ["topic", "partition"]
+    schema = "topic string, partition int, {} long"
+    position = spark.createDataFrame([(*p, o) for p, (o, _) in before.items()], schema.format("_position"))
+    reached = group_state(read_stored(spark, new_commits, COMMIT_SCHEMA), group, topics)
+    end = spark.createDataFrame([(*p, o) for p, (o, _) in reached.items()], schema.format("_end"))
+    firsts = topic_log(data_dir).read(spark, topics).groupBy(*part).agg(F.min("offset").alias("_first"))
+    stored = read_stored(spark, docs, STORED_DOCUMENTS).groupBy(*part).agg(F.count(F.lit(1)).alias("_documents"))
+    refused = read_stored(spark, quarantine, "topic string, partition int").groupBy(*part).agg(F.count(F.lit(1)).alias("_rejected"))
+    report = firsts
+    for side in (position, end, stored, refused):
+        # Every side has one row per partition.
+        report = report.join(F.broadcast(side), part, "left")
+    start = F.greatest("_position", "_first")
+    documents, rejected = (F.coalesce(c, F.lit(0)) for c in ("_documents", "_rejected"))
+    return report.select(
+        *part,
+        start.alias("start_offset"),
+        F.coalesce("_end", start).alias("end_offset"),
+        (documents + rejected).alias("messages"),
+        documents.alias("documents"),
+        rejected.alias("rejected"),
+    )
+
+
+def relay_orders_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Republish the topic while it is read: orders to a clean topic, everything else to a dead-letter topic."""
+    target, progress, checkpoint = _folders(spark, "relay", "topics", "progress", "checkpoint")
+    log = TopicLog(path=target)
+    await_query(
+        relay.start_relay(
+            spark, topic_log(data_dir), log, progress, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir),
+            max_per_trigger=BATCH_FILES,
+        )
+    )
+    return relay.read_relayed(spark, log)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.config import work_dir
 from ordertide.functions.orders import build_order_event as _build
 from ordertide.functions.orders import encode_order_json as _encode
+from ordertide.operators import matching
 from ordertide.operators import orders as ops
-from ordertide.plans.layout import order_rows, table_path
-from ordertide.schemas import DEFAULT_TABLE_NAME, ORDER_FIELDS
+from ordertide.plans.layout import order_rows, site_log, site_rows, table_path
+from ordertide.schemas import BACKFILL_TOPIC, DEFAULT_TABLE_NAME, DEFAULT_TOPIC, ORDER_FIELDS
 from ordertide.sinks.tables import register_external_table
 from ordertide.sources.tables import read_order_table, resolve_order_table, table_exists_at
+from ordertide.sources.topics import spread_for_parsing
+from ordertide.streaming.ingest import table_rows
 
 
 def latest_orders(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -259,3 +263,35 @@ ORDER_STATUS_BY_DAY_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, status, count(*) AS orders, sum(amount) AS amount_sum
 FROM order_rows WHERE order_id IS NOT NULL GROUP BY ALL
 """
+
+
+def table_topic_reconciliation(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per day, the rows that the second site's order table and its log agree on, and those only one of them has."""
+    records = spread_for_parsing(site_log(data_dir).read(spark, [topic]))
+    return matching.reconcile_with_log(site_rows(spark, data_dir), table_rows(records))
+
+
+def backfill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfilled orders of the second site that it had sent live or stored before."""
+    log = site_log(data_dir)
+    backfills, live = (spread_for_parsing(log.read(spark, [t])) for t in (BACKFILL_TOPIC, DEFAULT_TOPIC))
+    return matching.orders_sent_before(backfills, live, site_rows(spark, data_dir))
+
+
+def clean_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table of the stored orders, each once, ready for analysis; the raw table stays as it is."""
+    path = f"{work_dir(spark, 'clean-orders')}/table"
+    matching.merge_repeats(order_rows(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+CLEAN_ORDER_TABLE_SQL = """
+WITH orders AS (
+  SELECT order_id, customer_id, amount, currency, status, source, event_time, items, coupon,
+         min("timestamp") AS "timestamp", count(*) AS copies
+  FROM order_rows WHERE order_id <> '' GROUP BY ALL)
+SELECT * EXCLUDE (copies),
+       CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+            THEN TRY_CAST(event_time AS TIMESTAMPTZ) END AS event_instant, copies
+FROM orders
+"""

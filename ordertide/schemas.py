@@ -109,6 +109,7 @@ DOCUMENT_SCHEMA = StructType(
 
 # Defaults of the deployment these jobs come from.
 DEFAULT_TOPIC = "orders.events"
+BACKFILL_TOPIC = "orders.backfill"
 DEFAULT_TABLE_NAME = "orders_events_delta"
 TABLE_GROUP = "orders-table-stream"
 DOCUMENT_GROUP = "orders-docs-consumer"

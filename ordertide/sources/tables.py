@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,51 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def state_folder(path: str) -> str:
+    return f"{path.rstrip('/')}/_state"
+
+
+def read_state(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
+    """The number of the table's newest state, and the entries it adds (``with``) and leaves out (``without``).
+
+    Number 0 is a table of which no part was ever replaced.
+    """
+    fs, folder = file_system(spark, state_folder(path))
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((n for n in names if n.isdigit()), default=None)
+    if newest is None:
+        return 0, {"with": [], "without": []}
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, newest))
+    try:
+        return int(newest), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def table_entries(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders in the table's folder that hold its present rows."""
+    state = read_state(spark, path)[1]
+    fs, folder = file_system(spark, path)
+    names = sorted(f.getPath().getName() for f in fs.listStatus(folder))
+    left_out = set(state["without"])
+    return [n for n in names if n[0] not in "_." and n not in left_out] + state["with"]
+
+
+def read_entries(spark: SparkSession, path: str, entries: Sequence[str], schema: StructType = ORDER_TABLE_SCHEMA) -> DataFrame:
+    """The rows of some entries of the table."""
+    if not entries:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(*[f"{path.rstrip('/')}/{e}" for e in entries])
+
+
 def read_order_table(
     spark: SparkSession,
     path: str,
@@ -41,23 +89,23 @@ def read_order_table(
     missing_ok: bool = False,
     schema: StructType = ORDER_TABLE_SCHEMA,
 ) -> DataFrame:
-    """Every row of the order table at ``path``.
+    """Every row of the order table at ``path``, with the columns of ``schema``.
 
-    Parquet files written before a column was added are merged on read, so
-    they show the new column as null.  With ``missing_ok`` a missing table
-    gives zero rows with the table's columns instead of an error.
+    Parquet files written before a column was added show it as null. With
+    ``missing_ok`` a missing table gives zero rows with the table's columns
+    instead of an error.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        # Every micro-batch has a folder of its own.
-        reader = reader.options(mergeSchema="true", recursiveFileLookup="true")
     try:
-        df = reader.load(path)
+        if fmt != "parquet":
+            return _conform(spark.read.format(fmt).load(path), schema)
+        if read_state(spark, path)[0]:
+            return read_entries(spark, path, table_entries(spark, path), schema)
+        # Every micro-batch has a folder of its own.
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as exc:
         if missing_ok and _is_missing_path(exc):
             return spark.createDataFrame([], schema)
         raise
-    return _conform(df, schema)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -125,10 +173,10 @@ def resolve_order_table(
     """The order table through catalog name ``name`` if registered over ``path``, else by path.
 
     A name registered over another location names a different table, so
-    the path is read instead.
+    the path is read instead, as it is when parts of the table were replaced.
     """
     ident = quote_identifier(name)
-    if registered_over(spark, name, path):
+    if registered_over(spark, name, path) and not (fmt == "parquet" and read_state(spark, path)[0]):
         # Files appended since registration become visible after a refresh.
         spark.catalog.refreshTable(ident)
         return _conform(spark.table(ident), ORDER_TABLE_SCHEMA)
