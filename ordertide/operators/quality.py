@@ -78,18 +78,16 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     partition, then smaller offset).  Aggregation combines map-side, so a
     payload sent very often (a heartbeat) costs one partial row per task.
     """
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    digests = records.select(F.sha2("value", 256).alias("_digest"), "timestamp", "partition", "offset", "value")
-    agg = digests.where(F.col("value").isNotNull()).groupBy("_digest").agg(
+    first = F.struct("timestamp", "partition", "offset")
+    agg = records.where(F.col("value").isNotNull()).groupBy(F.sha2("value", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         # At most one entry per partition of the topic.
         F.size(F.collect_set("partition")).cast("long").alias("partitions"),
-        first.alias("_first"),
+        F.min(first).alias("_first"),
+        # All values of a group are the same, so each task sends a payload once.
+        F.first("value").alias("value"),
     )
-    # Only digests are grouped; the payload is fetched from the first copy.
-    repeated = agg.where(F.col("copies") >= 2)
-    held = digests.select("_digest", "value", F.struct("timestamp", "partition", "offset").alias("_first"))
-    return repeated.join(held, ["_digest", "_first"]).select(
+    return agg.where(F.col("copies") >= 2).select(
         "value",
         "copies",
         "partitions",
@@ -100,14 +98,13 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def duplicate_documents(docs: DataFrame) -> DataFrame:
     """Document texts stored two or more times, with their smallest and largest ids."""
-    digests = docs.select("_id", "doc", F.sha2("doc", 256).alias("_digest"))
-    agg = digests.groupBy("_digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id")
-    )
-    # Only digests are grouped; the text is fetched from the first document.
-    repeated = agg.where(F.col("copies") >= 2)
-    held = digests.select("_digest", F.col("_id").alias("first_id"), "doc")
-    return repeated.join(held, ["_digest", "first_id"]).select("doc", "copies", "first_id", "last_id")
+    agg = docs.groupBy(F.sha2("doc", 256).alias("_digest")).agg(
+        F.first("doc").alias("doc"),
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_id").alias("first_id"),
+        F.max("_id").alias("last_id"),
+    )
+    return agg.where((F.col("copies") >= 2) & F.col("doc").isNotNull()).drop("_digest")
 
 
 def key_skew(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from ordertide.sinks.tables import start_stream_append
 from ordertide.sources.tables import read_order_table, read_stored
 from ordertide.sources.topics import TopicLog, stream_parquet
 from ordertide.streaming import ingest, live, relay, resume
-from ordertide.streaming.runs import await_query, observed, records_read, trigger_for
+from ordertide.streaming.runs import await_query, records_read, trigger_for
 
 STORED_DOCUMENTS = "topic string, partition int, offset long, _id string, doc string"
 LEDGER = "topic string, partition int, offset long, route string, table_order_id string, stored_as_document boolean"
@@ -112,7 +112,7 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
 
 
 def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The ingest query's id and its latest micro-batch progress, with per-route counts."""
+    """The ingest query's id and what each of its micro-batches took in, per route."""
     table, docs, quarantine, ledger, checkpoint = _folders(
         spark, "progress", "table", "documents", "quarantine", "ledger", "checkpoint"
     )
@@ -121,21 +121,7 @@ def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
         parallelism=_cores(spark, data_dir),
     )
     await_query(q)
-    rows = []
-    for p in q.recentProgress:
-        routes = observed(p, "routes")
-        rows.append(
-            (
-                str(q.id),
-                int(p.batchId),
-                int(routes.get("messages", 0) or 0),
-                *[int(routes.get(r, 0) or 0) for r in ingest.ROUTES],
-            )
-        )
-    schema = "query_id string, batch_id long, messages long, " + ", ".join(
-        f"{r} long" for r in ingest.ROUTES
-    )
-    return spark.createDataFrame(rows, schema)
+    return ingest.batch_reports(spark, ledger).select(F.lit(str(q.id)).alias("query_id"), "*")
 
 
 def order_counts_per_minute_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -178,6 +178,19 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def batch_reports(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Messages of every micro-batch in the ledger, in all and per route.
+
+    Spark keeps only the latest progress reports of a running query; the ledger
+    outlives it and has all batches.
+    """
+    routes = [F.count_if(F.col("route") == r).alias(r) for r in ROUTES]
+    # The batch is the name of the folder that its rows are stored in.
+    batch = F.regexp_extract("_metadata.file_path", r"batch_id=(\d+)", 1).cast("long")
+    stored = spark.read.schema("route string").option("recursiveFileLookup", "true").parquet(ledger_path)
+    return stored.groupBy(batch.alias("batch_id")).agg(F.count(F.lit(1)).alias("messages"), *routes)
+
+
 def classify_stream(stream: DataFrame, with_typed: bool = False) -> DataFrame:
     """Route every streamed record; optionally add the table path's typed parse."""
     c = classify_messages(stream)

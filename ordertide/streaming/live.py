@@ -13,17 +13,12 @@ from ordertide.sources.topics import TopicLog
 from ordertide.streaming.runs import trigger_for
 
 
-def minute_counts(records: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+def minute_counts(records: DataFrame) -> DataFrame:
     """Messages, orders and order value per one-minute window of record time.
 
-    By default there is no watermark: a late record still updates its own
-    window, so nothing is dropped, and the state holds one row per minute
-    seen.  ``late_tolerance`` (say ``"2 hours"``) bounds the state instead:
-    windows older than the watermark are finalised and records later than
-    that are dropped.
+    There is no watermark: a late record still updates its own window, so
+    nothing is dropped, and the state holds one row per minute seen.
     """
-    if late_tolerance:
-        records = records.withWatermark("timestamp", late_tolerance)
     typed = records.select(
         "timestamp", parse_order_json(decode_utf8("value")).alias("o")
     )
@@ -43,7 +38,6 @@ def start_minute_counts(
     *,
     topic: str = DEFAULT_TOPIC,
     once: bool = False,
-    late_tolerance: str | None = None,
     parallelism: int | None = None,
 ) -> StreamingQuery:
     """Keep per-minute counts up to date; each batch appends the windows it changed.
@@ -63,7 +57,7 @@ def start_minute_counts(
         )
 
     return (
-        minute_counts(log.stream(spark, [topic], parallelism=parallelism), late_tolerance)
+        minute_counts(log.stream(spark, [topic], parallelism=parallelism))
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)

@@ -223,19 +223,6 @@ def test_lost_input_is_skipped_when_tolerant(spark, tmp_path):
         strict.count()
 
 
-def test_minute_counts_with_a_watermark_drop_records_past_it(spark):
-    root = work_dir(spark, "minute-watermark")
-    log_dir, out, ckpt = f"{root}/log", f"{root}/out", f"{root}/ckpt"
-    log = TopicLog(path=log_dir)
-    spark.createDataFrame(_rows([_order(1, 5.0)], 0) + _rows([_order(2, 1.0)], 7200), SCHEMA).write.parquet(log_dir)
-    await_query(live.start_minute_counts(spark, log, out, ckpt, once=True, late_tolerance="10 minutes"))
-    # Two hours late for a watermark of ten minutes: dropped.
-    spark.createDataFrame(_rows([_order(3, 9.0)], 1), SCHEMA).write.mode("append").parquet(log_dir)
-    await_query(live.start_minute_counts(spark, log, out, ckpt, once=True, late_tolerance="10 minutes"))
-    rows = sorted((r["messages"], r["amount_sum"]) for r in live.read_minute_counts(spark, out).collect())
-    assert rows == [(1, 1.0), (1, 5.0)]
-
-
 def test_live_tail_skips_what_is_already_there(spark):
     from ordertide.sources.topics import live_tail
 
@@ -484,3 +471,19 @@ def test_batches_are_counted_in_a_second_session(spark):
     q = await_query(ingest.start_table_ingest(other, log, f"{root}/table", f"{root}/ckpt", once=True))
     assert records_read(q) == 0
     assert time.monotonic() - started < 20
+
+
+def test_progress_of_every_batch_is_kept(spark):
+    root = work_dir(spark, "all-reports")
+    log = _log_of_files(spark, root, 5)
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        folders = [f"{root}/{n}" for n in ("table", "docs", "quarantine", "ledger", "ckpt")]
+        q = await_query(ingest.start_both_paths(spark, log, *folders, once=True, max_per_trigger=1))
+        assert len(q.recentProgress) <= 2
+    finally:
+        spark.conf.set(key, before)
+    rows = ingest.batch_reports(spark, f"{root}/ledger").orderBy("batch_id").collect()
+    assert [(r["batch_id"], r["messages"], r["order"]) for r in rows] == [(i, 10, 10) for i in range(5)]
