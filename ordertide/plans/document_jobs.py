@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ordertide.config import prepare_session, work_dir
 from ordertide.operators import quality
-from ordertide.plans.layout import order_docs
+from ordertide.plans.layout import order_docs, topic_records
+from ordertide.schemas import DEFAULT_TOPIC
 from ordertide.sinks.document_table import load_documents, read_loaded
 from ordertide.sinks.documents import insert_probe_document
+from ordertide.sinks.recovery import recover_orders
 from ordertide.sources.documents import read_documents
 
 # Marks itself as a probe and adds nothing to any customer's or day's revenue.
@@ -67,3 +69,9 @@ def documents_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'document-table')}/table"
     load_documents(spark, order_docs(spark, data_dir), path)
     return read_loaded(spark, path)
+
+
+def recover_rejected_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Orders among the messages rejected as unreadable, stored as documents after all."""
+    root = work_dir(spark, "recovered-orders")
+    return recover_orders(topic_records(spark, data_dir, topic, parse=True), f"{root}/documents", f"{root}/quarantine")

@@ -135,6 +135,20 @@ def order_counts_per_minute_stream(spark: SparkSession, data_dir: str, topic: st
     return live.read_minute_counts(spark, out)
 
 
+def customer_sessions_stream(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, pause_minutes: int = 30
+) -> DataFrame:
+    """Each customer's bursts of orders on the live topic, up to a pause of more than ``pause_minutes``."""
+    out, checkpoint = _folders(spark, "sessions", "bursts", "checkpoint")
+    await_query(
+        live.start_customer_sessions(
+            spark, topic_log(data_dir), out, checkpoint, topic=topic, pause_minutes=pause_minutes, once=True,
+            parallelism=_cores(spark, data_dir),
+        )
+    )
+    return live.read_customer_sessions(spark, out, pause_minutes)
+
+
 def dedup_messages_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The topic with repeated payloads dropped, streamed into a table."""
     out, checkpoint = _folders(spark, "dedup", "payloads", "checkpoint")

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.schemas import DEFAULT_TOPIC
@@ -65,6 +65,14 @@ def replace_entries(spark: SparkSession, path: str, old: Sequence[str], rows: Da
     context.rename(fs.makeQualified(draft), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:010d}")), none)
 
 
+def entry_of_row(spark: SparkSession, path: str) -> Column:
+    """The entry of the table at ``path`` that a row just read from it is stored in."""
+    # Without scheme and host, a file's path goes on from the table's with the entry's name.
+    fs, folder = file_system(spark, path)
+    depth = len(fs.makeQualified(folder).toUri().getPath().rstrip("/").split("/"))
+    return F.get(F.split(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", ""), "/"), F.lit(depth))
+
+
 def _complete(fs, entry) -> bool:
     """Whether an entry was written to its end: a file, or a folder marked by the job that wrote it."""
     return fs.getFileStatus(entry).isFile() or fs.exists(entry.suffix("/_SUCCESS"))
@@ -112,10 +120,7 @@ def repair_order_table(spark: SparkSession, path: str, log: TopicLog, *, topic:
         return
     late = F.col("timestamp") >= (F.lit(since) if since else F.timestamp_micros(F.lit(midnight)))
     entries = table_entries(spark, path)
-    # Without scheme and host, a file's path goes on from the table's with the entry's name.
-    fs, folder = file_system(spark, path)
-    depth = len(fs.makeQualified(folder).toUri().getPath().rstrip("/").split("/"))
-    name = F.get(F.split(F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", ""), "/"), F.lit(depth))
+    name = entry_of_row(spark, path)
     touched = [r[0] for r in read_entries(spark, path, entries).where(late).select(name).distinct().collect()]
     kept = read_entries(spark, path, touched).where(~late)
     mended = kept.unionByName(table_rows(records.where(late)), allowMissingColumns=True)

@@ -14,6 +14,8 @@ fails the batch instead of dropping documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,16 +32,16 @@ from ordertide.sources.topics import TopicLog
 from ordertide.streaming.runs import INGEST_METRIC, trigger_for
 
 
-def table_rows(records: DataFrame, declared: StructType = ORDER_SCHEMA) -> DataFrame:
-    """One typed row per record: the declared order fields, then the record time.
+def table_rows(records: DataFrame, declared: StructType = ORDER_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per record: the declared order fields, the record time, then the columns ``keep``.
 
     Growing ``declared`` (say, with ``coupon``) grows the table: the sink
     merges the new column in and older rows read it as null.
     """
     parsed = records.select(
-        lenient_record(decode_utf8("value"), declared).alias("_o"), "timestamp"
+        lenient_record(decode_utf8("value"), declared).alias("_o"), "timestamp", *keep
     )
-    return parsed.select(*[F.col(f"_o.{f.name}").alias(f.name) for f in declared.fields], "timestamp")
+    return parsed.select(*[F.col(f"_o.{f.name}").alias(f.name) for f in declared.fields], "timestamp", *keep)
 
 
 def start_table_ingest(

@@ -1,8 +1,9 @@
-"""Live reports on the topic: per-minute counts and payload deduplication."""
+"""Live reports on the topic: per-minute counts, customer sessions and payload deduplication."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,6 +48,12 @@ def start_minute_counts(
     ``read_minute_counts`` takes the latest version of every window.
     """
 
+    return _start_versions(minute_counts(log.stream(spark, [topic], parallelism=parallelism)), out_path, checkpoint, once)
+
+
+def _start_versions(aggregated: DataFrame, out_path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Store each batch's changed rows of a streaming aggregate under its batch id."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -57,8 +64,7 @@ def start_minute_counts(
         )
 
     return (
-        minute_counts(log.stream(spark, [topic], parallelism=parallelism))
-        .writeStream.outputMode("update")
+        aggregated.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_for(once))
@@ -112,3 +118,68 @@ def start_distinct_payloads(
         .trigger(**trigger_for(once))
         .start(out_path)
     )
+
+
+def order_bursts(records: DataFrame, pause_minutes: int) -> DataFrame:
+    """Each customer's orders per stretch of ``pause_minutes``: first, last, number and value.
+
+    Orders within one stretch are never a longer pause apart, so they belong to
+    one session. The state thus has a row per customer and stretch, however many
+    orders a customer sends, and late records update theirs.
+    """
+    typed = records.select("timestamp", parse_order_json(decode_utf8("value")).alias("o"))
+    orders = typed.where(F.col("o.order_id").isNotNull() & F.col("o.customer_id").isNotNull())
+    stretch = F.window("timestamp", f"{pause_minutes} minutes")
+    bursts = orders.groupBy(F.col("o.customer_id").alias("customer_id"), stretch.alias("w")).agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("o.amount").alias("amount_sum"),
+    )
+    return bursts.select("customer_id", F.col("w.start").alias("stretch"), "first", "last", "orders", "amount_sum")
+
+
+def start_customer_sessions(
+    spark: SparkSession,
+    log: TopicLog,
+    out_path: str,
+    checkpoint: str,
+    *,
+    topic: str = DEFAULT_TOPIC,
+    pause_minutes: int = 30,
+    once: bool = False,
+    parallelism: int | None = None,
+    max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Follow each customer's orders; ``read_customer_sessions`` gives the sessions so far.
+
+    What belongs to open sessions is kept in the checkpoint, across restarts.
+    """
+    stream = log.stream(spark, [topic], parallelism=parallelism, max_per_trigger=max_per_trigger)
+    return _start_versions(order_bursts(stream, pause_minutes), out_path, checkpoint, once)
+
+
+BURSTS = "batch_id long, customer_id string, stretch timestamp, first timestamp, last timestamp, orders long, amount_sum double"
+
+
+def read_customer_sessions(spark: SparkSession, out_path: str, pause_minutes: int = 30) -> DataFrame:
+    """Each customer's runs of orders without a pause longer than ``pause_minutes``."""
+    try:
+        versions = spark.read.schema(BURSTS).parquet(out_path)
+    except AnalysisException:
+        # No batch has been stored yet.
+        versions = spark.createDataFrame([], BURSTS)
+    latest = F.max_by(F.struct("first", "last", "orders", "amount_sum"), "batch_id").alias("_v")
+    bursts = versions.groupBy("customer_id", "stretch").agg(latest).select("customer_id", "_v.*")
+    # A customer has one row per stretch of time here, not per order.
+    in_order = Window.partitionBy("customer_id").orderBy("first")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens = F.when(pause <= pause_minutes * 60_000_000, 0).otherwise(1)
+    numbered = bursts.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(in_order))
+    sessions = numbered.groupBy("customer_id", "_session").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("last_order"),
+        F.sum("orders").alias("orders"),
+        F.sum("amount_sum").alias("amount_sum"),
+    )
+    return sessions.drop("_session")
