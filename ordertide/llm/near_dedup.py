@@ -33,7 +33,10 @@ BINS = 128
 ROWS = 4
 BANDS = BINS // ROWS
 
-RARITY_BITS = 18
+# A shingle that very many documents share is counted and looked up in so many parts.
+SLICES = 64
+# Pairs of one document that one task compares.
+PAIRS_AT_ONCE = 4096
 
 _draw = np.random.default_rng(20)
 _ODD = _draw.integers(0, 1 << 63, WORDS + ROWS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,6 +123,23 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     return compared(reread(near, "near-pairs"), texts, percent)
 
 
+def with_text(pairs: DataFrame, texts: DataFrame, side: str, other: str, counted: DataFrame | None = None) -> DataFrame:
+    """``pairs`` with the text of one ``side``.
+
+    A document in very many pairs, such as the centre of a large star, is sent to
+    several tasks, each with a part of them. ``counted`` are the pairs to count, if
+    these carry texts already.
+    """
+    parts = (F.count("*") / PAIRS_AT_ONCE).cast("long")
+    # One row at most for every PAIRS_AT_ONCE pairs.
+    crowded = reread((pairs if counted is None else counted).groupBy(side).agg(parts.alias("more")).where("more > 0"), "crowded-centres")
+    more = F.coalesce("more", F.lit(0))
+    split = pairs.join(crowded, side, "left").withColumn("part", F.pmod(F.xxhash64(other), more + 1)).drop("more")
+    copies = texts.toDF(side, f"text_{side}").join(crowded, side, "left")
+    copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), more))).drop("more")
+    return split.join(copies, [side, "part"]).drop("part")
+
+
 def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Like ``confirmed``, for pairs that occur once, without a look at their bins."""
 
@@ -136,7 +156,7 @@ def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             mask = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(mask), batch.column(1).filter(mask)], names=["a", "b"])
 
-    with_texts = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    with_texts = with_text(with_text(pairs, texts, "b", "a"), texts, "a", "b", counted=pairs)
     return reread(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near-links")
 
 
@@ -144,35 +164,29 @@ def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n, shingle, place): the rarest of the ``n`` shingles of every (doc_id, text).
 
     Of two sets that share ``percent`` of their union, each has one of the
-    shared shingles among these. That holds for any order that all documents
-    follow, so rarity may be counted roughly: by the first bits of the hash.
+    shared shingles among these. Those that only one document has are left out,
+    but keep their place in its order, which is the first.
     """
-    first_bits = np.uint64(64 - RARITY_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            for text in batch.column(1).to_pylist():
-                total[shingles(text) >> first_bits] += 1
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some])], names=["bits", "n"])
-
-    counted = texts.mapInArrow(count, "bits int, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
-    often = np.zeros(1 << RARITY_BITS, np.int64)
-    often[counted.column("bits").to_numpy()] = counted.column("n").to_numpy()
-    held = texts.sparkSession.sparkContext.broadcast(often)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = shingles(text)
-                n = len(hashes)
-                rarest = hashes[np.lexsort((hashes, held.value[hashes >> first_bits]))][: n - -(-percent * n // 100) + 1]
-                k = len(rarest)
-                columns = np.full(k, doc_id), np.full(k, n), rarest.view(np.int64), np.arange(k)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "n", "shingle", "place"])
-
-    return texts.mapInArrow(pick, "doc_id long, n long, shingle long, place long")
+            sets = [shingles(text).view(np.int64) for text in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, sets)])
+            lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    sets = reread(texts.mapInArrow(listed, "doc_id long, shingles array<long>"), "shingle-lists")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("part")
+    each = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), part, F.explode("shingles").alias("shingle"))
+    counted = each.groupBy("shingle", "part").agg(F.count("*").alias("often"))
+    counted = counted.groupBy("shingle").agg(F.sum("often").alias("often"), F.collect_list("part").alias("parts")).where("often > 1")
+    shared = each.join(counted.select("shingle", "often", F.explode("parts").alias("part")), ["shingle", "part"])
+    ordered = shared.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("found"))
+    alone = F.col("n") - F.size("found")
+    first = F.expr(f"{100 - percent} * n div 100 + 1") - alone
+    rarest = F.slice("found", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
+    placed = ordered.select("doc_id", "n", alone.alias("alone"), F.posexplode(rarest).alias("at", "s"))
+    return placed.select("doc_id", "n", F.col("s.shingle").alias("shingle"), (F.col("alone") + F.col("at")).alias("place"))
 
 
 def crossing_pairs(texts: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:

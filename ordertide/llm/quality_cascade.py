@@ -1,14 +1,16 @@
 """Quality rules in a cascade ordered by what each rule rejects for its cost.
 
 A document is dropped as soon as one rule fails, so the later rules never see
-it. On a sample, every rule is timed and its share of failures counted; rules
-then run in descending order of rejections per second. The order decides how
-much work is done, never which documents are kept.
+it. On a small sample of raw texts, every rule is timed and its share of failures
+counted; rules then run in descending order of rejections per second, so costly
+ones only see what the others leave. The order decides how much work is done,
+never which documents are kept.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,21 +88,41 @@ def measured(docs: DataFrame, *, text: str = "text") -> DataFrame:
     ).drop("_words", "_windows", "_places")
 
 
-def ordered_by_yield(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """``rules``, those that reject most documents per second first.
+def text_sample(docs: DataFrame, *, text: str = "text", rows: int = 500, longest: int = 20_000) -> DataFrame:
+    """Up to ``rows`` of the texts with at most ``longest`` characters, in a column named ``text``.
 
-    Each rule runs alone over the same rows, ``sample_rows`` at most. They only
-    settle the order. Without rows the order stays as given.
+    Only as many splits are read as it takes, and the sample has the same size
+    for any number of them.
     """
-    sample = docs.limit(sample_rows).persist()
-    rows = sample.count()
-    rates = []
-    for rule in rules:
-        began = time.perf_counter()
-        failed = sample.select(F.count_if(rule.fails)).first()[0]
-        rates.append(failed / max(rows, 1) / (time.perf_counter() - began))
+    body = docs.select(F.col(text).cast("string").alias("text")).where(F.char_length("text") <= longest)
+    found = F.array(*[F.lit(r["text"]) for r in body.take(rows)]).cast("array<string>")
+    return docs.sparkSession.range(0, 1, 1, 1).select(F.explode(found).alias(text))
+
+
+def ordered_by_yield(sample: DataFrame, rules: list[Rule], repeats: int = 40) -> list[Rule]:
+    """``rules``, those that reject most of the sample per second first.
+
+    Each rule runs alone and goes over the sample ``repeats`` times, so that its
+    own cost outweighs that of starting a job, which is measured as well and taken
+    off. Without rows the order stays as given.
+    """
+    sample = sample.persist()
+    again = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("_again"))
+
+    def run(fails: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(2):  # the first run compiles the rule
+            began = time.perf_counter()
+            failed = again.select(F.count_if(fails)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), failed
+
+    idle, _ = run(F.col("_again") < 0)
+    measures = [run(rule.fails) for rule in rules]
     sample.unpersist()
-    return [rule for _, _, rule in sorted(zip((-r for r in rates), range(len(rules)), rules), key=lambda x: x[:2])]
+    # Differences below a tenth of a job's start are noise.
+    rates = [failed / max(seconds - idle, idle / 10) for seconds, failed in measures]
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -rates[i])]
 
 
 def first_failure(rules: list[Rule]) -> Column:
@@ -127,17 +149,27 @@ def junk_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def judged(docs: DataFrame, rules: list[Rule], *, sample_rows: int = 2000) -> DataFrame:
-    """``docs`` with ``failed_rule``, the rule that rejected the row, or null."""
-    return docs.withColumn("failed_rule", first_failure(ordered_by_yield(docs, rules, sample_rows)))
+def judged(
+    docs: DataFrame, rules: list[Rule], *, text: str = "text", prepare: Callable[[DataFrame], DataFrame] = measured, sample_rows: int = 500
+) -> DataFrame:
+    """``docs`` with ``failed_rule``, the rule that rejected the row, or null.
+
+    ``prepare`` adds the columns that the rules read besides the text.
+    """
+    ordered = ordered_by_yield(prepare(text_sample(docs, text=text, rows=sample_rows)), rules)
+    return prepare(spread(docs)).withColumn("failed_rule", first_failure(ordered))
+
+
+def with_base_verdict(docs: DataFrame) -> DataFrame:
+    """The counts of ``measured``, and ``base_failed``: too few words, or more than half of them in repeated windows."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured(docs).withColumn("base_failed", failed)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts of each document, whether they fail, and the cascade's verdict."""
-    docs = measured(spread(documents(spark, data_dir).select("doc_id", "text")))
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = [Rule("base", F.col("base_failed")), *junk_rules()]
-    verdict = judged(docs.withColumn("base_failed", base_failed), rules)
+    verdict = judged(documents(spark, data_dir).select("doc_id", "text"), rules, prepare=with_base_verdict)
     return verdict.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.col("failed_rule").isNull().alias("kept"),

@@ -40,6 +40,20 @@ def test_verdict_does_not_depend_on_the_order_of_rules(spark, odd_documents):
     assert quality_cascade.judged(docs.limit(0), rules).count() == 0
 
 
+def test_costly_rules_see_only_what_others_leave(spark):
+    # Made-up texts; the costly rule fails the job if it sees one that another rule rejects.
+    docs = spark.createDataFrame([(i, "junk" if i % 2 else f"text {i} " * 50) for i in range(40)], "doc_id long, text string")
+    short = quality_cascade.Rule("short", F.char_length("text") < 10)
+    slow = F.length(F.regexp_replace("text", "[aeiou]|[0-9]+$", "")) < 0
+    sample = quality_cascade.text_sample(docs.repartition(20), rows=15)
+    assert sample.count() == 15 and quality_cascade.text_sample(docs.limit(0)).count() == 0
+    ordered = quality_cascade.ordered_by_yield(sample, [quality_cascade.Rule("costly", slow), short])
+    assert [r.name for r in ordered] == ["short", "costly"]
+    guarded = quality_cascade.Rule("costly", F.when(F.col("text") == "junk", F.raise_error(F.lit("seen"))).otherwise(slow))
+    verdict = docs.select("doc_id", quality_cascade.first_failure([ordered[0], guarded]).alias("rule"))
+    assert {r.doc_id for r in verdict.where("rule is null").collect()} == set(range(0, 40, 2))
+
+
 def test_prose_is_kept_and_junk_is_not(spark):
     # Made-up texts.
     prose = "The harbour was quiet that morning and only two boats went out to sea. " * 1
@@ -123,6 +137,43 @@ def test_like_documents_of_different_components_meet(spark):
     assert alike and alike <= {tuple(r) for r in near_dedup.crossing_pairs(docs, grouped, 75).collect()}
 
 
+def plain_shingles(text):
+    words = [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(text or "")]
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_a_crowded_bucket_is_settled_exactly(spark, monkeypatch):
+    # Made-up texts: chains of edited copies around one passage, so that most links don't touch a centre.
+    monkeypatch.setattr(near_dedup, "PAIRS_AT_ONCE", 3)
+    words = [f"w{i}" for i in range(120)]
+    texts = {}
+    for family in range(4):
+        for step in range(15):
+            own = [f"f{family}s{k}" for k in range(4 * step, 4 * step + 30)]
+            texts[100 * family + step] = " ".join([*words, *own]).upper() if step % 2 else " ".join([*words, *own])
+    texts |= {900: "", 901: None, 902: "two words", 903: "TWO  words"}
+    sets = {i: plain_shingles(t) for i, t in texts.items()}
+    lowest = {i: i for i in texts}
+    changed = True
+    while changed:
+        changed = False
+        for a in texts:
+            for b in texts:
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and lowest[a] < lowest[b]:
+                    lowest[b], changed = lowest[a], True
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_copies(docs, small=2, stars_at_once=1).collect()}
+    assert got == {i: (len(s), lowest[i]) for i, s in sets.items()}
+
+
+def test_rows_repeated_whole_leave_one(spark):
+    # Made-up texts, one without an id.
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (None, "a b c d e f g"), (None, "a b c d e f g"), (1, "other words under the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted({t for _, t in rows})
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     got = {tuple(r) for r in near_dedup.components(links).collect()}
