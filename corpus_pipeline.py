@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All stages but
-the last return the columns of ``docs``. Rows with the same ``doc_id`` share a
-stage's verdict, rows without one are kept, and an empty table passes through.
+the last return the columns of ``docs``. Of rows repeated whole one stays. When
+sources are mixed, rows with the same ``doc_id`` share a verdict and rows without
+one are kept. An empty table passes through.
 """
 
 from __future__ import annotations
@@ -39,9 +40,11 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies, also where ids are missing or repeated."""
+    # Written once, so that every read sees the same numbers.
+    numbered = reread(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    dropped = near_copies(numbered, key="_row").where("not kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
