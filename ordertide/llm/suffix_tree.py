@@ -5,9 +5,15 @@ bytes after it are distributed otherwise than after the next shorter context: if
 predicting them from it saves enough over the whole corpus. Each byte of a text is
 predicted from the longest of its contexts in the tree, smoothed with the shorter
 ones. The bytes of a word, with the space or end after it, thus give the word a
-probability in its context, and how often it occurs as a whole is added to that by
-the same rule. All words that training lacks are one event, "a new word", which is
-as probable as in the plain unigram score beside it.
+probability, and how often it occurs as a whole is added to that by the same rule. All
+words that training lacks are one event, "a new word", which is as probable as in the
+plain unigram score beside it.
+
+The first bytes of a word have contexts that reach into the word before it. How much
+more probable these make the bytes than contexts that begin at the space do, that much
+more probable the word is here than elsewhere. This factor applies to every word, seen or
+new, however often it occurs. Over all words that may follow, the probabilities still add
+up to 1, but for the smoothing (within 0.3 % where tried).
 
 Documents are dealt into blocks of bounded size. A block reports the words and runs
 of bytes that it holds. Spark adds them up, grows the tree level by level, and sends
@@ -59,15 +65,13 @@ def runs_of(data: np.ndarray) -> np.ndarray:
     return runs
 
 
-def count_runs(texts: Iterable[list[bytes]]) -> Counter[int]:
-    """How often each run occurs in some texts."""
-    counted = []
+def count_runs(texts: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in some texts, ascending, and how often each occurs."""
+    counted = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for data, _ in byte_streams(texts, 1 << 23):
         counted.append(np.unique(runs_of(data)[data[DEPTH:] != 0xFF], return_counts=True))
-    if not counted:
-        return Counter()
     keys, at = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
-    return Counter(dict(zip(keys.tolist(), np.bincount(at, np.concatenate([n for _, n in counted])).astype(np.int64).tolist())))
+    return keys, np.bincount(at, np.concatenate([n for _, n in counted]), len(keys)).astype(np.int64)
 
 
 def _last_bytes(run: str, n: int) -> Column:
@@ -77,6 +81,9 @@ def _last_bytes(run: str, n: int) -> Column:
 def grow_tree(runs: DataFrame, least_gain: float) -> DataFrame:
     """The probability ``p`` of the last byte of each run, from the longest of its contexts in the tree.
 
+    ``lift`` is ``p`` divided by the probability from the contexts that end before the
+    last space is passed: what the words before add. It is 1 for runs without such bytes.
+
     ``runs`` has distinct runs and how often each occurs (``run``, ``n``; 0 for those
     that are only asked for). Level by level, a byte that followed a context ``n``
     times in ``total``, with ``kinds`` different bytes after it, gets
@@ -89,7 +96,7 @@ def grow_tree(runs: DataFrame, least_gain: float) -> DataFrame:
         suffix = _last_bytes("run", depth + 1).alias("suffix")
         after = runs.groupBy(suffix).agg(F.sum("n").alias("n"))
         if tree is None:
-            after = after.withColumn("p", F.lit(1 / 256))
+            after = after.withColumns({"p": F.lit(1 / 256), "lift": F.lit(1.0)})
         else:
             shorter = tree.withColumnRenamed("suffix", "shorter")
             # One and two bytes have 65,792 values in all.
@@ -100,7 +107,13 @@ def grow_tree(runs: DataFrame, least_gain: float) -> DataFrame:
         total, kinds = F.sum("n").over(context), F.count_if(F.col("n") > 0).over(context)
         mixed = after.withColumn("mixed", F.when(total > 0, (F.col("n") + kinds * F.col("p")) / (total + kinds)).otherwise(F.col("p")))
         gain = F.sum(F.col("n") * F.log(F.col("mixed") / F.col("p"))).over(context)
-        tree = mixed.select("suffix", F.when(gain >= least_gain, F.col("mixed")).otherwise(F.col("p")).alias("p"))
+        chosen = mixed.withColumn("chosen", F.when(gain >= least_gain, F.col("mixed")).otherwise(F.col("p")))
+        # The context's first byte lies before a space that the next shorter context holds.
+        beyond = F.lit(False)
+        for i in range(1, depth):
+            beyond |= F.shiftright("suffix", 8 * i).bitwiseAND(F.lit(0xFF)) == 0x20
+        lift = F.when(beyond, F.col("lift") * F.col("chosen") / F.col("p")).otherwise(1.0)
+        tree = chosen.select("suffix", F.col("chosen").alias("p"), lift.alias("lift"))
     return tree.withColumnRenamed("suffix", "run")
 
 
@@ -134,17 +147,17 @@ def score_texts(
         words: Counter[bytes] = Counter({END: len(split[True])})
         for t in split[True]:
             words.update(words_of(t))
-        runs = count_runs(map(words_of, split[True]))
+        runs, times = count_runs(map(words_of, split[True]))
         # What only other texts hold is asked for with a count of 0.
         others = {w for t in split[False] for w in words_of(t)} - words.keys()
-        asked = count_runs(map(words_of, split[False])).keys() - runs.keys()
-        n_words = len(words) + len(others)
+        asked = np.setdiff1d(count_runs(map(words_of, split[False]))[0], runs, assume_unique=True)
+        n_words, n_runs = len(words) + len(others), len(runs) + len(asked)
         return pa.table(
             {
-                "block": pa.array([table.column("block")[0].as_py()] * (n_words + len(runs) + len(asked)), pa.int32()),
-                "word": pa.array([*words, *others, *[None] * (len(runs) + len(asked))], pa.binary()),
-                "run": pa.array([*[None] * n_words, *runs, *asked], pa.int64()),
-                "n": pa.array([*words.values(), *[0] * len(others), *runs.values(), *[0] * len(asked)], pa.int64()),
+                "block": pa.repeat(table.column("block")[0], n_words + n_runs),
+                "word": pa.chunked_array([pa.array([*words, *others], pa.binary()), pa.nulls(n_runs, pa.binary())]),
+                "run": pa.chunked_array([pa.nulls(n_words, pa.int64()), runs, asked]),
+                "n": pa.chunked_array([pa.array([*words.values(), *[0] * len(others)], pa.int64()), times, np.zeros(len(asked), np.int64)]),
             }
         )
 
@@ -162,20 +175,20 @@ def score_texts(
         place = dict(zip(of_words.column("word").to_pylist(), range(len(counts))))
         keys = of_runs.column("run").to_numpy()
         order = np.argsort(keys)
-        keys, logs = keys[order], np.log10(of_runs.column("p").to_numpy()[order])
+        keys, logs = keys[order], np.log10([of_runs.column(c).to_numpy()[order] for c in ("p", "lift")])
         lengths, in_training, base, scores = [], [], [], []
         for data, texts in byte_streams(map(words_of, table.column("text").to_pylist())):
             sizes = [len(t) for t in texts]
             seen = counts[np.fromiter((place[w] for t in texts for w in t), np.int64, sum(sizes))]
             begins = np.cumsum([0, *sizes[:-1]])
-            spelt = spelling(data, keys, logs)
+            spelt, lift = spelling(data, keys, logs)
             lengths += sizes
             in_training += np.add.reduceat((seen > 0).astype(np.int64), begins).tolist()
             base += np.add.reduceat(np.log10((seen + 1) / (n + distinct + 1)), begins).tolist()
             # A word's count is smoothed with its spelling, as a context is with the next shorter one.
-            known_word = (seen + distinct * 10**spelt) / max(n + distinct, 1)
+            known_word = (seen + distinct * 10 ** (spelt - lift)) / max(n + distinct, 1)
             each = np.where(seen > 0, np.log10(np.maximum(known_word, 1e-300)) + np.log10(1 - new or 1), np.log10(new) if n else spelt)
-            scores += np.add.reduceat(each, begins).tolist()
+            scores += np.add.reduceat(each + lift, begins).tolist()
         return pa.table(
             {
                 "doc_id": table.column("doc_id"), "learned": table.column("learned"),
@@ -187,22 +200,24 @@ def score_texts(
 
     none = F.lit(None)
     back = words.select("block", "word").join(totals, "word").select(
-        "block", "word", "total", none.cast("long").alias("run"), none.cast("double").alias("p")
+        "block", "word", "total", none.cast("long").alias("run"), none.cast("double").alias("p"), none.cast("double").alias("lift")
     )
     back = back.unionByName(
-        runs.select("block", "run").join(tree, "run").select("block", none.cast("binary").alias("word"), none.cast("long").alias("total"), "run", "p")
+        runs.select("block", "run").join(tree, "run").select(
+            "block", none.cast("binary").alias("word"), none.cast("long").alias("total"), "run", "p", "lift"
+        )
     )
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return rows.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(score, schema)
 
 
 def spelling(data: np.ndarray, runs: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token of a byte stream, from those of its bytes (``runs`` ascending)."""
+    """Each row of ``logs``, which has a value per run (``runs`` ascending), added up over the bytes of each token of a byte stream."""
     symbols, before = data[DEPTH:], data[DEPTH - 1 : -1]
     real = symbols != 0xFF
-    each = np.zeros(len(symbols))
-    each[real] = logs[np.searchsorted(runs, runs_of(data)[real])]
-    return np.add.reduceat(each, np.flatnonzero(real & ((before == 0x20) | (before == 0xFF))))
+    each = np.zeros((len(logs), len(symbols)))
+    each[:, real] = logs[:, np.searchsorted(runs, runs_of(data)[real])]
+    return np.add.reduceat(each, np.flatnonzero(real & ((before == 0x20) | (before == 0xFF))), axis=1)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
