@@ -9,6 +9,7 @@ folder, and returns what the sinks hold afterwards.  In production the same
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from ordertide.streaming.runs import await_query, records_read, trigger_for
 
 STORED_DOCUMENTS = "topic string, partition int, offset long, _id string, doc string"
 LEDGER = "topic string, partition int, offset long, route string, table_order_id string, stored_as_document boolean"
-# Files of the log that one micro-batch takes at most: each batch is cached while its sinks are written.
-BATCH_FILES = 500
+# Stored bytes of the log that one micro-batch takes at most for each core: a batch is cached
+# while its sinks are written, as several times what its files take.
+BATCH_BYTES_PER_CORE = 32 << 20
 
 PAYLOADS = "topic string, partition int, offset long, value binary, timestamp timestamp"
 
@@ -52,6 +54,19 @@ def _cores(spark: SparkSession, data_dir: str) -> int | None:
     return cores if splits < cores else None
 
 
+def _in_batches(spark: SparkSession, data_dir: str) -> tuple[TopicLog, int]:
+    """The log, read in micro-batches of bounded size, and the tasks to spread each of them over.
+
+    Every batch is spread, since it may consist of fewer files or row groups than there
+    are cores. A file is never divided between batches, so a large one gets more tasks.
+    A task's share thus stays the same however large the log is.
+    """
+    log = topic_log(data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    largest = spark.read.format("binaryFile").load(log.path).agg(F.max("length")).first()[0] or 0
+    return replace(log, batch_bytes=cores * BATCH_BYTES_PER_CORE), max(cores, -(-largest // BATCH_BYTES_PER_CORE))
+
+
 def _folders(spark: SparkSession, label: str, *names: str) -> list[str]:
     root = work_dir(spark, label)
     return [f"{root}/{n}" for n in names]
@@ -88,10 +103,10 @@ SELECT count(*) AS rows_stored, count(*) AS records_read FROM topic_messages WHE
 def ingest_to_documents(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Stream the topic into a new document collection (orders only) and quarantine."""
     docs, quarantine, checkpoint = _folders(spark, "ingest-docs", "documents", "quarantine", "checkpoint")
+    log, tasks = _in_batches(spark, data_dir)
     await_query(
         ingest.start_document_ingest(
-            spark, topic_log(data_dir), docs, quarantine, checkpoint, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
+            spark, log, docs, quarantine, checkpoint, topic=topic, once=True, parallelism=tasks,
         )
     )
     return read_stored(spark, docs, STORED_DOCUMENTS)
@@ -102,10 +117,10 @@ def ingest_both_paths(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
     table, docs, quarantine, ledger, checkpoint = _folders(
         spark, "ingest-both", "table", "documents", "quarantine", "ledger", "checkpoint"
     )
+    log, tasks = _in_batches(spark, data_dir)
     await_query(
         ingest.start_both_paths(
-            spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
+            spark, log, table, docs, quarantine, ledger, checkpoint, topic=topic, once=True, parallelism=tasks,
         )
     )
     return read_stored(spark, ledger, LEDGER)
@@ -182,13 +197,12 @@ def resume_table_ingest(
     spark: SparkSession, data_dir: str, group: str = TABLE_GROUP, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Restart the table ingest from the group's committed positions; the rows it appended."""
-    log = topic_log(data_dir)
+    log, tasks = _in_batches(spark, data_dir)
     positions = group_state(commits(spark, data_dir), group, [topic])
     table, new_commits, checkpoint = _folders(spark, "resume-table", "table", "commits", "checkpoint")
     await_query(
         resume.start_resumed_table_ingest(
-            spark, log, positions, table, new_commits, checkpoint, group=group, topic=topic, once=True,
-            parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
+            spark, log, positions, table, new_commits, checkpoint, group=group, topic=topic, once=True, parallelism=tasks,
         )
     )
     return read_order_table(spark, table, missing_ok=True).select(*INGESTED_COLUMNS)
@@ -222,10 +236,11 @@ def _consume(spark: SparkSession, data_dir: str, group: str, topics: Sequence[st
     docs, quarantine, new_commits, checkpoint = _folders(
         spark, "resume-docs", "documents", "quarantine", "commits", "checkpoint"
     )
+    log, tasks = _in_batches(spark, data_dir)
     await_query(
         resume.start_resumed_document_ingest(
-            spark, topic_log(data_dir), positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topics,
-            once=True, parallelism=_cores(spark, data_dir), max_per_trigger=BATCH_FILES,
+            spark, log, positions, docs, quarantine, new_commits, checkpoint, group=group, topic=topics,
+            once=True, parallelism=tasks,
         )
     )
     return docs, quarantine, new_commits, positions
@@ -267,11 +282,11 @@ def consume_subscribed_topics(
 def relay_orders_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Republish the topic while it is read: orders to a clean topic, everything else to a dead-letter topic."""
     target, progress, checkpoint = _folders(spark, "relay", "topics", "progress", "checkpoint")
+    source, tasks = _in_batches(spark, data_dir)
     log = TopicLog(path=target)
     await_query(
         relay.start_relay(
-            spark, topic_log(data_dir), log, progress, checkpoint, topic=topic, once=True, parallelism=_cores(spark, data_dir),
-            max_per_trigger=BATCH_FILES,
+            spark, source, log, progress, checkpoint, topic=topic, once=True, parallelism=tasks,
         )
     )
     return relay.read_relayed(spark, log)

@@ -68,10 +68,13 @@ class TopicLog:
 
     ``path`` may be a folder or a single Parquet file.  ``kafka`` holds the
     options of ``kafka_options`` (plus any others the connector accepts).
+    ``batch_bytes`` bounds the stored size of the files that one micro-batch
+    of a stream takes, unless their number is bounded.
     """
 
     path: str | None = None
     kafka: dict[str, str] | None = field(default=None)
+    batch_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if (self.path is None) == (self.kafka is None):
@@ -157,7 +160,8 @@ class TopicLog:
                 reader = reader.option("minPartitions", str(parallelism))
             return reader.load().select(*ENVELOPE_COLUMNS)
         df = stream_parquet(
-            spark, self.path, ENVELOPE_SCHEMA, max_files=max_per_trigger, tolerate_missing=tolerate_missing
+            spark, self.path, ENVELOPE_SCHEMA, max_files=max_per_trigger, max_bytes=self.batch_bytes,
+            tolerate_missing=tolerate_missing,
         )
         if topics:
             df = df.where(F.col("topic").isin(list(topics)))
@@ -198,7 +202,8 @@ def log_at(path: str) -> TopicLog:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, *, max_files: int | None = None, tolerate_missing: bool = True
+    spark: SparkSession, path: str, schema: StructType, *, max_files: int | None = None, max_bytes: int | None = None,
+    tolerate_missing: bool = True,
 ) -> DataFrame:
     """New Parquet files at ``path`` as a stream, whether it is one file or a folder of them.
 
@@ -213,6 +218,8 @@ def stream_parquet(
         path = place.getParent().toString()
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     return reader.option("ignoreMissingFiles", "true" if tolerate_missing else "false").load(path)
 
 

@@ -120,6 +120,21 @@ def test_stream_progress_reports_route_counts(spark, sf_small):
     assert sum(r["order"] + r["not_order"] + r["tombstone"] + r["invalid_utf8"] + r["invalid_json"] + r["non_object"] for r in report) == total
 
 
+def test_micro_batches_of_a_large_log_stay_small(spark, tmp_path, monkeypatch):
+    log = str(tmp_path / "topic_messages.parquet")
+    for i in range(4):
+        rows = _rows([_order(i * 50 + k) for k in range(50)], i * 50)
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    size = max(f.stat().st_size for f in (tmp_path / "topic_messages.parquet").glob("*.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(stream_jobs, "BATCH_BYTES_PER_CORE", size // cores + 1)
+    ledger = stream_jobs.ingest_both_paths(spark, str(tmp_path))
+    assert sorted(r["offset"] for r in ledger.collect()) == list(range(200))
+    # A file too large for one batch's tasks is spread over more of them.
+    monkeypatch.setattr(stream_jobs, "BATCH_BYTES_PER_CORE", size // (3 * cores))
+    assert stream_jobs._in_batches(spark, str(tmp_path))[1] >= 3 * cores
+
+
 def test_interval_trigger_stops_on_timeout(spark, sf_tiny):
     out = stream_jobs.stream_trigger(spark, sf_tiny, once=False, timeout_seconds=25).first()
     assert out["rows_stored"] == out["records_read"] == topic_jobs.message_count(spark, sf_tiny).first()["messages"]
