@@ -131,9 +131,10 @@ def stream_progress(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     table, docs, quarantine, ledger, checkpoint = _folders(
         spark, "progress", "table", "documents", "quarantine", "ledger", "checkpoint"
     )
+    log, tasks = _in_batches(spark, data_dir)
     q = ingest.start_both_paths(
-        spark, topic_log(data_dir), table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
-        parallelism=_cores(spark, data_dir),
+        spark, log, table, docs, quarantine, ledger, checkpoint, topic=topic, once=True,
+        parallelism=tasks,
     )
     await_query(q)
     return ingest.batch_reports(spark, ledger).select(F.lit(str(q.id)).alias("query_id"), "*")

@@ -128,6 +128,7 @@ def test_micro_batches_of_a_large_log_stay_small(spark, tmp_path, monkeypatch):
     size = max(f.stat().st_size for f in (tmp_path / "topic_messages.parquet").glob("*.parquet"))
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(stream_jobs, "BATCH_BYTES_PER_CORE", size // cores + 1)
+    assert [r["messages"] for r in stream_jobs.stream_progress(spark, str(tmp_path)).collect()] == [50] * 4
     ledger = stream_jobs.ingest_both_paths(spark, str(tmp_path))
     assert sorted(r["offset"] for r in ledger.collect()) == list(range(200))
     # A file too large for one batch's tasks is spread over more of them.
